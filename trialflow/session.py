@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "16g", **conf
+) -> SparkSession:
     """A session with the settings these jobs assume: UTC, AQE and no UI.
 
     On a cluster, pass the cluster master and a larger ``shuffle_partitions``
@@ -22,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in conf.items():
@@ -30,20 +34,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables.
+    """The cluster's shared folder for checkpoints and stored tables.
 
-    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder).
-    Jobs never fall back to a machine-local folder: on a cluster that would
-    not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
+    folder).  Only a local-mode session without that setting gets a fresh
+    scratch folder of its own; on a cluster a machine-local folder would not
+    survive the loss of an executor, so the setting is required there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs that store tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(HDFS or an object store) before running jobs that store tables"
+            )
+        root = tempfile.mkdtemp(prefix="trialflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
