@@ -22,6 +22,7 @@ from trialflow.functions.values import micros, utc_format
 from trialflow.operators.ordered import carry_last, number_rows
 from trialflow.operators import signals as SG
 from trialflow.schema import SAMPLE_COLUMNS
+from trialflow.session import ensure_checkpoint_dir
 
 TAIL_S = 11.0
 JOIN_BUCKET_S = 60.0
@@ -87,21 +88,22 @@ def clock_segments(signals: DataFrame, tail_s: float = TAIL_S) -> DataFrame:
     ``seg_end_us`` is null for the last piece of a run that never stopped."""
     tail_us = int(round(tail_s * 1e6))
     eff = effective_signals(signals, tail_s)
-    runs = run_intervals(signals, tail_s)
-    starts = eff.filter(F.col("signal") == "START")
-    stops = eff.filter(F.col("signal") == "STOP").select(
-        "acq_id", "stops_before", (F.col("effective_us") + F.lit(tail_us)).alias("_close_us")
-    )
-    w = Window.partitionBy("acq_id", "stops_before").orderBy("effective_us", "ts", "seq")
-    segs = (
-        starts.join(stops, on=["acq_id", "stops_before"], how="left")
-        .withColumn("seg_start_us", F.col("effective_us"))
-        .withColumn("seg_end_us", F.coalesce(F.lead("effective_us").over(w), F.col("_close_us")))
-        .withColumn("_open_us", F.min("effective_us").over(Window.partitionBy("acq_id", "stops_before")))
+    cycle = Window.partitionBy("acq_id", "stops_before")
+    start = F.col("signal") == "START"
+    eff = eff.withColumn("_open_us", F.min(F.when(start, F.col("effective_us"))).over(cycle)).withColumn(
+        "_stop_us", F.max(F.when(~start, F.col("effective_us"))).over(cycle)
     )
-    run_keys = runs.select("acq_id", "run_id", micros("opened_at").alias("_open_us"), "stop_at", "closed_at")
-    return segs.join(run_keys, on=["acq_id", "_open_us"]).select(
-        "acq_id", "run_id", "seg_start_us", "seg_end_us", "stop_at", "closed_at"
+    starts = eff.filter(start)
+    w = cycle.orderBy("effective_us", "ts", "seq")
+    close_us = F.col("_stop_us") + F.lit(tail_us)
+    opened = F.timestamp_micros("_open_us")
+    return starts.select(
+        "acq_id",
+        F.concat(F.col("acq_id"), F.lit("_output_"), utc_format(opened, "yyyyMMdd_HHmmss")).alias("run_id"),
+        F.col("effective_us").alias("seg_start_us"),
+        F.coalesce(F.lead("effective_us").over(w), close_us).alias("seg_end_us"),
+        F.timestamp_micros("_stop_us").alias("stop_at"),
+        F.timestamp_micros(close_us).alias("closed_at"),
     )
 
 
@@ -181,57 +183,73 @@ def feed_latch(force: DataFrame, feed: DataFrame, bucket_s: float = SCAN_BUCKET_
     )
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a table that several branches read: it is written
+    once to the shared checkpoint folder, so branches neither recompute it
+    nor depend on executors that may be lost."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def sample_rows(
     readings: DataFrame,
     acquisitions: DataFrame,
-    layout: str,
+    layouts=("A", "B"),
     tail_s: float = TAIL_S,
     join_bucket_s: float = JOIN_BUCKET_S,
     scan_bucket_s: float = SCAN_BUCKET_S,
 ) -> DataFrame:
-    """Run sample rows as the logger of ``layout`` writes them.
+    """Run sample rows as the loggers of ``layouts`` write them.
 
     Force rows (calibrated against the session tare), temperature rows and a
     marker row at each STOP, on the run clock, numbered from 0 by time, then
     reading seq, with a marker after readings at the same time.  Sessions
     are picked by their layout in ``acquisitions`` (missing sessions count as
-    A); a session with a rejected tare gives nothing; repeated readings
-    count once.
+    A).  Layout B adds the consume-once feed rate on force rows, starts its
+    clock at the first force reading after a START and drops temperatures
+    before it.  A session with a rejected tare gives nothing; repeated
+    readings count once.
     """
-    acq = acquisitions.select("acq_id", "layout", "cohort")
+    acq = acquisitions.select("acq_id", F.coalesce(F.col("layout"), F.lit("A")).alias("layout"), "cohort")
     rows = SG.distinct_readings(readings).filter(F.col("ts").isNotNull())
-    rows = rows.join(acq.select("acq_id", "layout"), on="acq_id", how="left")
-    rows = rows.filter(F.coalesce(F.col("layout"), F.lit("A")) == layout).drop("layout")
-    tares = SG.acquisition_tares(rows)
-    rejected = tares.filter(F.col("status") == "rejected").select("acq_id")
-    rows = rows.join(rejected, on="acq_id", how="left_anti")
-
-    signals = SG.control_signals(rows)
-    segments = clock_segments(signals, tail_s)
+    rows = rows.join(acq.select("acq_id", "layout"), on="acq_id", how="left").withColumn(
+        "layout", F.coalesce(F.col("layout"), F.lit("A"))
+    )
+    rows = rows.filter(F.col("layout").isin(*layouts))
+    tares = _materialize(SG.acquisition_tares(rows))
+    rows = rows.join(tares.filter(F.col("status") == "rejected").select("acq_id"), on="acq_id", how="left_anti")
+
+    segments = _materialize(clock_segments(SG.control_signals(rows), tail_s))
     assigned = assign_runs(rows, segments, join_bucket_s)
-    clocked = with_clock(assigned, acq.select("acq_id", "layout"))
+    origins = _materialize(first_force_origins(assigned))
+    clocked = assigned.join(origins, on=["run_id", "seg_start_us"], how="left")
+    origin = F.when(F.col("layout") == "B", F.col("origin_us")).otherwise(F.col("seg_start_us"))
+    clocked = clocked.withColumn("origin_us", origin).withColumn(
+        "t_s", F.when(F.col("_us") >= F.col("origin_us"), (F.col("_us") - F.col("origin_us")) / F.lit(1e6))
+    )
+    clocked = _materialize(
+        clocked.select("acq_id", "seq", "run_id", "layout", "kind", "_us", "t_s", "counts", "temps", "payload")
+    )
 
-    good = SG.accepted_tares(tares)
     force = (
         clocked.filter((F.col("kind") == "force") & SG.has_axial())
-        .join(good, on="acq_id")
+        .join(SG.accepted_tares(tares), on="acq_id")
         .filter(F.col("seq") != F.col("tare_seq"))
         .withColumn(
             "force_n",
             (F.col("tare_z") - F.get(F.col("counts"), SG.AXIAL)).cast("double") / F.lit(SG.COUNTS_PER_N),
         )
     )
-    if layout == "B":
-        feed = clocked.filter(F.col("kind") == "feed").filter(F.length("payload") == 4)
-        feed = feed.select("run_id", "seq", "_us", SG.nan_to_null(SG.float32_be("payload")).alias("feed_mm_s"))
-        latch = feed_latch(force, feed.filter(F.col("feed_mm_s").isNotNull()), scan_bucket_s)
-        force = force.join(latch, on=["run_id", "seq"], how="left")
-    else:
-        force = force.withColumn("feed_mm_s", F.lit(None).cast("double"))
-
-    temps = clocked.filter(F.col("kind") == "temp")
-    if layout == "B":
-        temps = temps.filter(F.col("t_s").isNotNull())
+    feed = clocked.filter((F.col("kind") == "feed") & (F.col("layout") == "B") & (F.length("payload") == 4))
+    feed = feed.select("run_id", "seq", "_us", SG.nan_to_null(SG.float32_be("payload")).alias("feed_mm_s"))
+    latch = feed_latch(
+        force.filter(F.col("layout") == "B"), feed.filter(F.col("feed_mm_s").isNotNull()), scan_bucket_s
+    )
+    force = force.join(latch, on=["run_id", "seq"], how="left")
+
+    temps = clocked.filter(F.col("kind") == "temp").filter(
+        (F.col("layout") != "B") | F.col("t_s").isNotNull()
+    )
 
     def slot(i):
         return SG.nan_to_null(F.get(F.col("temps"), i).cast("double"))
@@ -253,17 +271,15 @@ def sample_rows(
         .withColumn("_last", F.max("seg_start_us").over(last_piece))
         .filter(F.col("seg_start_us") == F.col("_last"))
         .withColumn("_us", micros("stop_at"))
+        .join(acq.select("acq_id", "layout"), on="acq_id", how="left")
+        .join(origins, on=["run_id", "seg_start_us"], how="left")
     )
-    pieces = pieces.join(acq.select("acq_id", "layout"), on="acq_id", how="left")
-    origins = first_force_origins(assigned)
-    pieces = pieces.join(origins, on=["run_id", "seg_start_us"], how="left")
-    if layout == "B":
-        marker_t = F.when(
-            F.col("origin_us").isNotNull() & (F.col("origin_us") <= F.col("_us")),
-            (F.col("_us") - F.col("origin_us")) / F.lit(1e6),
-        ).otherwise(F.lit(0.0))
-    else:
-        marker_t = (F.col("_us") - F.col("seg_start_us")) / F.lit(1e6)
+    b_clock = F.when(
+        F.col("origin_us").isNotNull() & (F.col("origin_us") <= F.col("_us")),
+        (F.col("_us") - F.col("origin_us")) / F.lit(1e6),
+    ).otherwise(F.lit(0.0))
+    a_clock = (F.col("_us") - F.col("seg_start_us")) / F.lit(1e6)
+    marker_t = F.when(F.col("layout") == "B", b_clock).otherwise(a_clock)
     marker_rows = pieces.select(
         "acq_id", "run_id", "_us", F.lit(0).cast("bigint").alias("seq"), F.lit(1).alias("_marker"),
         marker_t.cast("double").alias("t_s"), null.alias("force_n"), null.alias("feed_mm_s"),

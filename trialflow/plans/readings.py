@@ -101,14 +101,12 @@ def idle_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_samples(readings: DataFrame, acquisitions: DataFrame) -> DataFrame:
     """Sample rows of both logger layouts (layout A also for unknown sessions)."""
-    return SE.sample_rows(readings, acquisitions, "A").unionByName(
-        SE.sample_rows(readings, acquisitions, "B")
-    )
+    return SE.sample_rows(readings, acquisitions, ("A", "B"))
 
 
 def _ingest(spark, root, layout, out):
     out = out or work_dir(spark, f"samples-{layout}")
-    samples = SE.sample_rows(_readings(spark, root), _acq(spark, root), layout)
+    samples = SE.sample_rows(_readings(spark, root), _acq(spark, root), (layout,))
     store.write_samples(samples, out)
     return store.read_samples(spark, out)
 
