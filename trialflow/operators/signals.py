@@ -146,16 +146,15 @@ def classify(readings: DataFrame) -> DataFrame:
     return distinct_readings(readings).withColumn("reason", failure_reason())
 
 
-def thin(readings: DataFrame, layouts: DataFrame | None = None, fast_us: int = 10_000, slow_temp_us: int = 100_000) -> DataFrame:
-    """At most one reading per session, source and sampling period.
+def thinning_window(rows: DataFrame, layouts: DataFrame | None = None, fast_us: int = 10_000, slow_temp_us: int = 100_000) -> DataFrame:
+    """Add ``_w``, the sampling period a reading falls in.
 
     Force and feed use ``fast_us``; temperatures use ``fast_us`` on layout A
     sessions (or unknown ones) and ``slow_temp_us`` on layout B.  Control
-    readings are never thinned.  Periods are aligned to the epoch and the
-    latest reading by (ts, seq) of each period is kept.  ``layouts`` holds
-    ``acq_id, layout``.
+    readings are never thinned: each keeps a period of its own.  Periods are
+    aligned to the epoch.  ``layouts`` holds ``acq_id, layout``.
     """
-    rows = distinct_readings(readings).filter(F.col("ts").isNotNull() & F.col("kind").isin(*KINDS))
+    rows = rows.filter(F.col("ts").isNotNull() & F.col("kind").isin(*KINDS))
     if layouts is not None:
         rows = rows.join(layouts.select("acq_id", "layout"), on="acq_id", how="left")
     else:
@@ -165,13 +164,20 @@ def thin(readings: DataFrame, layouts: DataFrame | None = None, fast_us: int = 1
         .when((F.col("kind") == "temp") & (F.col("layout") == "B"), F.lit(slow_temp_us))
         .otherwise(F.lit(fast_us))
     )
-    us = micros("ts")
-    # Control readings keep a window of their own (their seq), so they pass unthinned.
-    window = F.when(period.isNull(), -1 - F.col("seq")).otherwise(F.floor(us / period))
-    keyed = rows.withColumn("_w", window)
-    kept = keyed.groupBy("acq_id", "kind", "_w").agg(
-        F.max_by(F.struct(*READING_COLUMNS), F.struct("ts", "seq")).alias("_r")
-    )
+    window = F.when(period.isNull(), -1 - F.col("seq")).otherwise(F.floor(micros("ts") / period))
+    return rows.withColumn("_w", window).drop("layout")
+
+
+def latest_in_window():
+    """The latest reading by (ts, seq), as a struct of all reading columns."""
+    return F.max_by(F.struct(*READING_COLUMNS), F.struct("ts", "seq")).alias("_r")
+
+
+def thin(readings: DataFrame, layouts: DataFrame | None = None, fast_us: int = 10_000, slow_temp_us: int = 100_000) -> DataFrame:
+    """At most one reading per session, source and sampling period: the
+    latest by (ts, seq).  Copies of a reading collapse in the same period."""
+    keyed = thinning_window(readings, layouts, fast_us, slow_temp_us)
+    kept = keyed.groupBy("acq_id", "kind", "_w").agg(latest_in_window())
     return kept.select(*[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
 
 

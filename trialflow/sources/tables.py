@@ -30,12 +30,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_readings(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_readings(spark: SparkSession, path: str, streaming: bool = False, files_per_batch: int | None = None) -> DataFrame:
     """Captured force, temperature, feed and control readings of many rigs.
 
-    With ``streaming=True`` the same folder is read as a file stream, one
-    micro-batch per set of new files.
+    With ``streaming=True`` the readings are read as a file stream: ``path``
+    is a folder that new files land in, or a single file (its folder is
+    watched for that name only).  ``files_per_batch`` caps each micro-batch.
     """
-    if streaming:
-        return spark.readStream.schema(S.READINGS).option("maxFilesPerTrigger", 1).parquet(path)
-    return spark.read.schema(S.READINGS).parquet(path)
+    if not streaming:
+        return spark.read.schema(S.READINGS).parquet(path)
+    reader = spark.readStream.schema(S.READINGS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())

@@ -1,0 +1,73 @@
+"""Per-session control-loop state for the streaming run tracker.
+
+This module is shipped to executors by value (it needs nothing but pandas),
+so the stateful function runs even where the package is not installed.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+import pandas as pd
+
+
+def fold_signals(us, starts, tail_us: int):
+    """The logger's control loop over signals in (ts, seq) order: returns
+    ``[(open_us, stop_us or None, n_starts)]``."""
+    runs, prev_e, prev_stop, current = [], None, False, None
+    for t, is_start in zip(us, starts):
+        e = t if prev_e is None else max(t, prev_e + (tail_us if prev_stop else 0))
+        if is_start:
+            if current is None:
+                current = [e, None, 1]
+                runs.append(current)
+            else:
+                current[2] += 1
+        elif current is not None:
+            current[1] = e
+            current = None
+        prev_e, prev_stop = e, not is_start
+    return runs
+
+
+def _run_name(acq_id: str, open_us: int) -> str:
+    stamp = datetime.fromtimestamp(open_us / 1e6, tz=timezone.utc).strftime("%Y%m%d_%H%M%S")
+    return f"{acq_id}_output_{stamp}"
+
+
+def session_runs(tail_us: int, columns):
+    """The ``applyInPandasWithState`` function: merge a session's new signals
+    into its state and emit all of its runs, plus one row without a run that
+    marks the session's new version."""
+
+    def fn(key, batches, state):
+        acq_id = key[0]
+        if state.exists:
+            seqs, us, starts = state.get
+            known = dict(zip(seqs, zip(us, starts)))
+        else:
+            known = {}
+        for pdf in batches:
+            for s, u, st in zip(pdf["seq"], pdf["us"], pdf["is_start"]):
+                known[int(s)] = (int(u), bool(st))
+        order = sorted(known.items(), key=lambda kv: (kv[1][0], kv[0]))
+        state.update(([k for k, _ in order], [v[0] for _, v in order], [v[1] for _, v in order]))
+        runs = fold_signals([v[0] for _, v in order], [v[1] for _, v in order], tail_us)
+        rows = [(acq_id, _run_name(acq_id, o), o, st, n) for o, st, n in runs]
+        rows.append((acq_id, None, None, None, None))
+        yield pd.DataFrame(rows, columns=columns)
+
+    return fn
+
+
+
+
+def _ship_by_value() -> None:
+    from pyspark import cloudpickle
+
+    import trialflow.streaming.signal_state as this
+
+    cloudpickle.register_pickle_by_value(this)
+
+
+_ship_by_value()
