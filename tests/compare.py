@@ -30,9 +30,11 @@ def _norm(v):
         return v.to_pydatetime()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
-        return tuple(v) if isinstance(v, list) else v
-    if isinstance(v, list):
-        return tuple(v)
+        return tuple(_norm(x) for x in v) if isinstance(v, list) else v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bytearray):
+        return bytes(v)
     return v
 
 
