@@ -32,8 +32,12 @@ def write_run_csv(spark: SparkSession, samples: DataFrame, layouts: DataFrame, o
     headers = layouts.select("cohort", "run_id", F.lit(-1).cast("bigint").alias("_order"), header_line().alias("line"))
     body = lines.select("cohort", "run_id", "_order", "line").unionByName(headers)
     encoded = body.withColumn("value", F.encode(F.col("line"), ENCODING).cast("string"))
+    # Shuffle on one key derived from the run: a union of inputs that are
+    # each hash-partitioned by (cohort, run_id) must not count as one
+    # co-partitioned input, since each file has to come from a single task.
+    file_key = F.concat_ws("/", F.col("cohort"), F.col("run_id"))
     (
-        encoded.repartition("cohort", "run_id")
+        encoded.repartition(file_key)
         .sortWithinPartitions("cohort", "run_id", "_order")
         .select("cohort", "run_id", "value")
         .write.mode("overwrite")
