@@ -183,7 +183,7 @@ def feed_latch(force: DataFrame, feed: DataFrame, bucket_s: float = SCAN_BUCKET_
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that several branches read: it is written
     once to the shared checkpoint folder, so branches neither recompute it
     nor depend on executors that may be lost."""
@@ -215,21 +215,27 @@ def sample_rows(
     rows = rows.join(acq.select("acq_id", "layout"), on="acq_id", how="left").withColumn(
         "layout", F.coalesce(F.col("layout"), F.lit("A"))
     )
-    rows = rows.filter(F.col("layout").isin(*layouts))
-    tares = _materialize(SG.acquisition_tares(rows))
+    # The de-duplicated readings feed every branch below: write them once.
+    rows = materialize(rows.filter(F.col("layout").isin(*layouts)))
+    # Small per-session and per-run tables, each read by several branches.
+    tares = materialize(SG.acquisition_tares(rows))
     rows = rows.join(tares.filter(F.col("status") == "rejected").select("acq_id"), on="acq_id", how="left_anti")
+    segments = materialize(clock_segments(SG.control_signals(rows), tail_s))
 
-    segments = _materialize(clock_segments(SG.control_signals(rows), tail_s))
     assigned = assign_runs(rows, segments, join_bucket_s)
-    origins = _materialize(first_force_origins(assigned))
-    clocked = assigned.join(origins, on=["run_id", "seg_start_us"], how="left")
-    origin = F.when(F.col("layout") == "B", F.col("origin_us")).otherwise(F.col("seg_start_us"))
+    origins = first_force_origins(assigned)
+    clocked = assigned.join(origins.withColumnRenamed("origin_us", "_first_force_us"), on=["run_id", "seg_start_us"], how="left")
+    origin = F.when(F.col("layout") == "B", F.col("_first_force_us")).otherwise(F.col("seg_start_us"))
     clocked = clocked.withColumn("origin_us", origin).withColumn(
         "t_s", F.when(F.col("_us") >= F.col("origin_us"), (F.col("_us") - F.col("origin_us")) / F.lit(1e6))
     )
-    clocked = _materialize(
-        clocked.select("acq_id", "seq", "run_id", "layout", "kind", "_us", "t_s", "counts", "temps", "payload")
+    clocked = materialize(
+        clocked.select(
+            "acq_id", "seq", "run_id", "layout", "kind", "_us", "t_s", "counts", "temps", "payload",
+            "seg_start_us", "_first_force_us",
+        )
     )
+    origins = clocked.groupBy("run_id", "seg_start_us").agg(F.max("_first_force_us").alias("origin_us"))
 
     force = (
         clocked.filter((F.col("kind") == "force") & SG.has_axial())

@@ -61,8 +61,8 @@ def deferred_signals(spark: SparkSession, root: str) -> DataFrame:
     return SE.deferred_signals(_signals(spark, root))
 
 
-def _assigned(spark, root):
-    rows = _distinct(spark, root)
+def _assigned(spark, root, rows=None):
+    rows = _distinct(spark, root) if rows is None else rows
     segments = SE.clock_segments(SG.control_signals(rows))
     return SE.assign_runs(rows, segments)
 
@@ -79,8 +79,8 @@ def run_clock(spark: SparkSession, root: str) -> DataFrame:
 def force_feed_join(spark: SparkSession, root: str) -> DataFrame:
     """Each calibrated force reading of a run with the feed value received
     since the previous force reading (each value used at most once)."""
-    rows = _distinct(spark, root)
-    assigned = _assigned(spark, root)
+    rows = SE.materialize(_distinct(spark, root))
+    assigned = _assigned(spark, root, rows)
     force = SG.calibrated_force(rows).join(
         assigned.select("acq_id", "seq", "run_id", "_us"), on=["acq_id", "seq"]
     )
