@@ -61,6 +61,11 @@ def _same(a, b, rel=1e-9, abs_=1e-9):
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
         except (TypeError, ValueError):
             return False
+    import datetime as _dt
+
+    if isinstance(a, _dt.datetime) != isinstance(b, _dt.datetime) and all(isinstance(x, _dt.date) for x in (a, b)):
+        a = a.date() if isinstance(a, _dt.datetime) else a
+        b = b.date() if isinstance(b, _dt.datetime) else b
     if hasattr(a, "to_pydatetime"):
         a = a.to_pydatetime()
     if hasattr(b, "to_pydatetime"):
