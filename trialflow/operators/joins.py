@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension table (trial series, for example) is broadcast only while it
+# holds at most this many rows.
+DIMENSION_ROW_LIMIT = 100_000
+
+
+def dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint once its size is checked.
+
+    The check counts at most ``max_rows + 1`` rows of the (small) table.
+    Above the limit no hint is given, and adaptive execution keeps a shuffle
+    join (or broadcasts at run time if the filtered side turns out small).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

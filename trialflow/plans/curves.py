@@ -10,6 +10,7 @@ from trialflow.operators import series
 from trialflow.operators.metrics import clean_samples
 from trialflow.schema import RUN, SAMPLE_COLUMNS
 from trialflow.sources.tables import read_table
+from trialflow.operators.joins import dimension
 
 DEFAULT_SETPOINT_N = 40.0
 
@@ -50,7 +51,7 @@ def label_runs(spark: SparkSession, root: str) -> DataFrame:
 def _profile(spark, root, layout, channels, separate: bool, setpoint: bool) -> DataFrame:
     cohorts = read_table(spark, root, "cohorts").filter(F.col("layout") == layout)
     cohorts = cohorts.select("cohort", "setpoint_n")
-    samples = clean_samples(_samples(spark, root)).join(F.broadcast(cohorts.select("cohort")), on="cohort")
+    samples = clean_samples(_samples(spark, root)).join(dimension(cohorts.select("cohort")), on="cohort")
     trimmed = series.trim_to_horizon(samples)
     ranges = series.value_envelope(trimmed)
     if separate:
@@ -71,7 +72,7 @@ def _profile(spark, root, layout, channels, separate: bool, setpoint: bool) -> D
     )
     cols = [*RUN, "channel", "seq", "t_s", "value", "breakthrough_s"]
     if setpoint:
-        out = out.join(F.broadcast(cohorts), on="cohort").withColumn(
+        out = out.join(dimension(cohorts), on="cohort").withColumn(
             "setpoint_n", F.coalesce(F.col("setpoint_n"), F.lit(DEFAULT_SETPOINT_N))
         )
         cols.append("setpoint_n")

@@ -241,3 +241,10 @@ def rig_daily_activity(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("n_runs"), F.lit(0)).cast("bigint").alias("n_runs"),
         F.coalesce(F.col("drilling_s"), F.lit(0.0)).cast("double").alias("drilling_s"),
     )
+
+
+def ingested_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-run metrics of the runs ingested from raw readings, with the same
+    rules as for stored runs, so live-rig runs and stored runs compare."""
+    samples = ingest_samples(_readings(spark, root), _acq(spark, root))
+    return run_metrics(samples)
