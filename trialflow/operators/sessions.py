@@ -191,6 +191,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def session_rows(readings: DataFrame, acquisitions: DataFrame, layouts=("A", "B")) -> DataFrame:
+    """Distinct timed readings of the sessions whose layout is in ``layouts``
+    (sessions missing from ``acquisitions`` count as A), with ``layout``."""
+    acq = acquisitions.select("acq_id", F.coalesce(F.col("layout"), F.lit("A")).alias("layout"))
+    rows = SG.distinct_readings(readings).filter(F.col("ts").isNotNull())
+    rows = rows.join(acq, on="acq_id", how="left").withColumn("layout", F.coalesce(F.col("layout"), F.lit("A")))
+    return rows.filter(F.col("layout").isin(*layouts))
+
+
 def sample_rows(
     readings: DataFrame,
     acquisitions: DataFrame,
@@ -210,18 +219,28 @@ def sample_rows(
     before it.  A session with a rejected tare gives nothing; repeated
     readings count once.
     """
-    acq = acquisitions.select("acq_id", F.coalesce(F.col("layout"), F.lit("A")).alias("layout"), "cohort")
-    rows = SG.distinct_readings(readings).filter(F.col("ts").isNotNull())
-    rows = rows.join(acq.select("acq_id", "layout"), on="acq_id", how="left").withColumn(
-        "layout", F.coalesce(F.col("layout"), F.lit("A"))
-    )
     # The de-duplicated readings feed every branch below: write them once.
-    rows = materialize(rows.filter(F.col("layout").isin(*layouts)))
+    rows = materialize(session_rows(readings, acquisitions, layouts))
     # Small per-session and per-run tables, each read by several branches.
     tares = materialize(SG.acquisition_tares(rows))
     rows = rows.join(tares.filter(F.col("status") == "rejected").select("acq_id"), on="acq_id", how="left_anti")
     segments = materialize(clock_segments(SG.control_signals(rows), tail_s))
+    samples = assemble_samples(rows, tares, segments, acquisitions, join_bucket_s, scan_bucket_s)
+    return samples.select(*SAMPLE_COLUMNS)
+
 
+def assemble_samples(
+    rows: DataFrame,
+    tares: DataFrame,
+    segments: DataFrame,
+    acquisitions: DataFrame,
+    join_bucket_s: float = JOIN_BUCKET_S,
+    scan_bucket_s: float = SCAN_BUCKET_S,
+) -> DataFrame:
+    """Sample rows of the runs in ``segments`` from session readings ``rows``
+    (distinct, timed, with ``layout``; rejected sessions already removed) and
+    the sessions' ``tares``.  Returns the samples columns plus ``acq_id``."""
+    acq = acquisitions.select("acq_id", F.coalesce(F.col("layout"), F.lit("A")).alias("layout"), "cohort")
     assigned = assign_runs(rows, segments, join_bucket_s)
     origins = first_force_origins(assigned)
     clocked = assigned.join(origins.withColumnRenamed("origin_us", "_first_force_us"), on=["run_id", "seg_start_us"], how="left")
@@ -297,6 +316,7 @@ def sample_rows(
     numbered = number_rows(allrows, ["run_id"], "_b", ["_us", "_marker", "seq"], "_row")
     numbered = numbered.join(acq.select("acq_id", F.col("cohort").alias("_cohort")), on="acq_id", how="left")
     return numbered.select(
+        "acq_id",
         F.coalesce(F.col("_cohort"), F.col("acq_id")).alias("cohort"),
         "run_id",
         F.col("_row").alias("seq"),
@@ -306,4 +326,4 @@ def sample_rows(
         "temp_ch1_c",
         "temp_ch2_c",
         (F.col("_marker") == 1).alias("is_stop"),
-    ).select(*SAMPLE_COLUMNS)
+    )
