@@ -38,6 +38,20 @@ def split_input(data_root):
     return root, staged
 
 
+@pytest.fixture(scope="module")
+def chronological_input(data_root):
+    """The dirty readings cut by time: later files only touch later runs."""
+    root = os.path.join(data_root, "odd")
+    table = pq.read_table(os.path.join(root, "readings.parquet"))
+    frame = table.to_pandas()
+    order = np.argsort(frame["ts"].fillna(frame["ts"].min()).values, kind="stable")
+    parts = np.array_split(order, N_FILES)
+    staged = tempfile.mkdtemp(prefix="trialflow-chrono-")
+    for i, idx in enumerate(parts):
+        pq.write_table(table.take(pa.array(idx)), os.path.join(staged, f"part-{i}.parquet"))
+    return root, staged
+
+
 def _run_twice(job, spark, root, staged):
     """Run ``job`` on the first files, then restart it after the rest arrive."""
     source = tempfile.mkdtemp(prefix="trialflow-source-")
@@ -76,6 +90,12 @@ def test_stream_ingest_equals_batch(spark, split_input):
     _check(_run_twice(jobs.stream_ingest, spark, root, staged), want, 3)
 
 
+def test_stream_ingest_in_time_order_equals_batch(spark, chronological_input):
+    root, staged = chronological_input
+    want = batch.ingest_samples(read_table(spark, root, "readings"), read_table(spark, root, "acquisitions"))
+    _check(_run_twice(jobs.stream_ingest, spark, root, staged), want, 3)
+
+
 def test_stream_run_metrics_equals_batch(spark, split_input):
     root, staged = split_input
     want = RV.closed_run_metrics(read_table(spark, root, "readings"), read_table(spark, root, "acquisitions"))
@@ -113,3 +133,34 @@ def test_stream_minute_counts_equals_batch(spark, split_input):
         F.count(F.when(~F.coalesce(kind.isin("force", "temp", "feed", "control"), F.lit(False)), 1)).alias("n_other"),
     )
     _check(_run_twice(jobs.stream_rig_minute_counts, spark, root, staged), want, 2)
+
+
+def test_stream_ingest_keeps_untouched_runs(spark, data_root):
+    """A session whose later run arrives in a later batch: the earlier run's
+    rows are kept from the first batch, and the result equals the batch ingest."""
+    root = os.path.join(data_root, "sf0.01")
+    runs = batch.run_intervals(spark, root)
+    session = runs.groupBy("acq_id").count().orderBy(F.col("count").desc(), "acq_id").first()["acq_id"]
+    second_open = runs.filter(F.col("acq_id") == session).orderBy("opened_at").collect()[1]["opened_at"]
+    readings = pq.read_table(os.path.join(root, "readings.parquet")).to_pandas()
+    readings = readings[readings["acq_id"] == session]
+    cut = pd.Timestamp(second_open).tz_localize("UTC")
+    early = readings[readings["ts"].isna() | (readings["ts"] < cut)]
+    late = readings[readings["ts"].notna() & (readings["ts"] >= cut)]
+    staged = tempfile.mkdtemp(prefix="trialflow-twoparts-")
+    for i, part in enumerate([early, late]):
+        pq.write_table(pa.Table.from_pandas(part, preserve_index=False), os.path.join(staged, f"part-{i}.parquet"))
+    source = tempfile.mkdtemp(prefix="trialflow-source-")
+    out = tempfile.mkdtemp(prefix="trialflow-out-")
+    shutil.copy(os.path.join(staged, "part-0.parquet"), source)
+    jobs.stream_ingest(spark, root, out=out, source=source, files_per_batch=1)
+    shutil.copy(os.path.join(staged, "part-1.parquet"), source)
+    got = jobs.stream_ingest(spark, root, out=out, source=source, files_per_batch=1)
+    one = read_table(spark, root, "readings").filter(F.col("acq_id") == session)
+    want = batch.ingest_samples(one, read_table(spark, root, "acquisitions"))
+    _check(got, want, 3)
+    from trialflow.streaming import run_ingest, versioned
+
+    pointers = versioned.read_versions(spark, f"{out}/pointers", run_ingest.POINTERS)
+    latest = pointers.filter((F.col("batch_id") == 1) & F.col("run_id").isNotNull())
+    assert latest.filter(F.col("stored_batch") == 0).count() >= 1

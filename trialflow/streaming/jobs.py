@@ -26,7 +26,7 @@ from trialflow.operators import sessions as SE
 from trialflow.operators import signals as SG
 from trialflow.session import work_dir
 from trialflow.sources.tables import read_readings, read_table, table_path
-from trialflow.streaming import signal_state
+from trialflow.streaming import run_ingest, signal_state
 from trialflow.streaming import versioned as V
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -333,20 +333,21 @@ def _landing_job(spark, root, out, source, files_per_batch, derive, derived_sche
     ).drop("batch_id")
 
 
-def _samples_with_session(readings: DataFrame, acquisitions: DataFrame) -> DataFrame:
-    samples = SE.sample_rows(readings, acquisitions, ("A", "B"))
-    return samples.withColumn("acq_id", F.regexp_extract("run_id", r"^(.*)_output_\d{8}_\d{6}$", 1))
-
-
 def stream_ingest(
     spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Ingest live readings of both layouts into stored run samples; the
-    stored rows equal the batch ingest of everything received."""
+    stored rows equal the batch ingest of everything received, and each
+    micro-batch rebuilds only the runs it affects."""
+    _prepare(spark)
     out = out or work_dir(spark, "stream-ingest")
-    schema = T.StructType(list(S.SAMPLES.fields) + [T.StructField("acq_id", T.StringType())])
-    rows = _landing_job(spark, root, out, source, files_per_batch, _samples_with_session, schema)
-    return rows.select(*S.SAMPLE_COLUMNS)
+    acquisitions = read_table(spark, root, "acquisitions")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        run_ingest.process_batch(spark, batch, batch_id, out, acquisitions)
+
+    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    return run_ingest.stored_samples(spark, out)
 
 
 _METRICS_SCHEMA = T.StructType(
