@@ -25,10 +25,20 @@ def closed_run_metrics(readings: DataFrame, acquisitions: DataFrame, tail_s: flo
     by (ts, seq) that has a specimen value.
     """
     rows = SG.distinct_readings(readings).filter(F.col("ts").isNotNull())
-    signals = SG.control_signals(rows)
-    runs = SE.run_intervals(signals, tail_s).filter(F.col("closed_at").isNotNull())
-    assigned = SE.assign_runs(rows, SE.clock_segments(signals, tail_s)).select("acq_id", "seq", "run_id")
-    force = SG.calibrated_force(rows).join(assigned, on=["acq_id", "seq"])
+    segments = SE.clock_segments(SG.control_signals(rows), tail_s)
+    return run_metrics_of(rows, SG.acquisition_tares(rows), segments, acquisitions)
+
+
+def run_metrics_of(rows: DataFrame, tares: DataFrame, segments: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """``closed_run_metrics`` for the closed runs among ``segments``, from
+    distinct timed readings ``rows`` and the sessions' ``tares``."""
+    runs = segments.groupBy("acq_id", "run_id").agg(
+        F.timestamp_micros(F.min("seg_start_us")).alias("opened_at"),
+        F.max("stop_at").alias("stop_at"),
+        F.max("closed_at").alias("closed_at"),
+    ).filter(F.col("closed_at").isNotNull())
+    assigned = SE.assign_runs(rows, segments).select("acq_id", "seq", "run_id")
+    force = SG.calibrated_force(rows, tares).join(assigned, on=["acq_id", "seq"])
     above = F.col("force_n") > F.lit(CONTACT_THRESHOLD_N)
     per_force = force.groupBy("run_id").agg(
         F.max("force_n").alias("peak_force"),
@@ -40,11 +50,11 @@ def closed_run_metrics(readings: DataFrame, acquisitions: DataFrame, tail_s: flo
         F.max(ch1).alias("peak_temp"),
         F.min_by(ch1, F.when(ch1.isNotNull(), F.struct("ts", "seq"))).alias("_first"),
     )
-    acq = acquisitions.select("acq_id", "cohort")
+    acq = acquisitions.select("acq_id", F.col("cohort").alias("_cohort"))
     out = (
         runs.join(per_force, on="run_id", how="left")
         .join(per_temp, on="run_id", how="left")
-        .join(acq.withColumnRenamed("cohort", "_cohort"), on="acq_id", how="left")
+        .join(acq, on="acq_id", how="left")
     )
     onset = F.col("_onset.ts")
     drill = F.when(onset.isNotNull() & (onset <= F.col("stop_at")), (micros("stop_at") - micros(onset)) / F.lit(1e6))

@@ -4,11 +4,11 @@ Stateless and aggregating jobs use Spark's own streaming operators
 (``dropDuplicates``, streaming aggregation with state in the checkpoint,
 ``applyInPandasWithState`` for the per-session signal state machine) and
 a batch-versioned sink.  Jobs whose rows depend on the whole order of a
-session (ingest and per-run metrics: a late reading can move the tare, the
-run boundaries or the numbering of a run) keep the session's readings in a
-durable landing table and recompute only the sessions touched by each
-micro-batch with the batch operators, so the stored rows always equal the
-batch ingest over everything seen so far.
+run (ingest and per-run metrics: a late reading can move the tare, the run
+boundaries or the numbering of a run) keep readings in a durable landing
+table plus per-session signal and tare state, and rebuild only the runs a
+micro-batch affects with the batch operators (``run_ingest``), so the
+stored rows always equal the batch result over everything seen so far.
 """
 
 from __future__ import annotations
@@ -296,41 +296,7 @@ def stream_run_intervals(
     )
 
 
-# --- session recompute: ingest, run metrics, cohort report ----------------------
-
-_VERSION_SCHEMA = T.StructType([T.StructField("acq_id", T.StringType())])
-# Landing files hold the reading columns; batch and session are folder names.
-_LANDING = T.StructType(
-    [f for f in S.READINGS.fields if f.name != "acq_id"]
-    + [T.StructField("batch_id", T.LongType()), T.StructField("acq_id", T.StringType())]
-)
-
-
-def _landing_job(spark, root, out, source, files_per_batch, derive, derived_schema):
-    """Run the landing stream: store each micro-batch's readings per session,
-    then recompute ``derive(readings, acquisitions)`` for the sessions the
-    batch touched and store it as their new version."""
-    _prepare(spark)
-    acquisitions = read_table(spark, root, "acquisitions")
-    landing = f"{out}/landing"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        V.write_version(batch, landing, batch_id, partition_by=["acq_id"])
-        touched = batch.select("acq_id").distinct()
-        seen = spark.read.schema(_LANDING).parquet(landing).join(touched, on="acq_id", how="left_semi")
-        seen = seen.select(*S.READING_COLUMNS)
-        result = derive(seen, acquisitions)
-        V.write_version(result, f"{out}/derived", batch_id)
-        V.write_version(touched, f"{out}/versions", batch_id)
-
-    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
-    versions = V.latest_by_key(
-        V.read_versions(spark, f"{out}/versions", _VERSION_SCHEMA).withColumn("_v", F.col("batch_id")), ["acq_id"]
-    )
-    derived = V.read_versions(spark, f"{out}/derived", derived_schema)
-    return derived.join(
-        versions.select("acq_id", F.col("_v").alias("batch_id")), on=["acq_id", "batch_id"], how="left_semi"
-    ).drop("batch_id")
+# --- run recompute: ingest, run metrics, cohort report ----------------------------
 
 
 def stream_ingest(
@@ -368,11 +334,20 @@ _METRICS_SCHEMA = T.StructType(
 def stream_run_metrics(
     spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Metrics of each run once it has closed, kept current as readings arrive."""
+    """Metrics of each run once it has closed, kept current as readings
+    arrive; each micro-batch recomputes only the runs it affects."""
+    _prepare(spark)
     out = out or work_dir(spark, "stream-run-metrics")
-    return _landing_job(spark, root, out, source, files_per_batch, RV.closed_run_metrics, _METRICS_SCHEMA).select(
-        *[f.name for f in _METRICS_SCHEMA.fields]
-    )
+    acquisitions = read_table(spark, root, "acquisitions")
+
+    def build(rows, tares, wanted, acq):
+        return RV.run_metrics_of(rows, tares, wanted, acq)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        run_ingest.process_batch(spark, batch, batch_id, out, acquisitions, build=build, drop_rejected=False)
+
+    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    return run_ingest.stored_rows(spark, out, _METRICS_SCHEMA).select(*[f.name for f in _METRICS_SCHEMA.fields])
 
 
 def stream_cohort_report(

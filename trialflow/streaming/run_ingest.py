@@ -68,8 +68,25 @@ def _signature(segments: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, acquisitions: DataFrame) -> None:
-    """Land one micro-batch and bring the stored runs of its sessions up to date."""
+def build_samples(rows: DataFrame, tares: DataFrame, wanted: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Sample rows (with ``acq_id``) of the runs in ``wanted``."""
+    return SE.assemble_samples(rows, tares, wanted, acquisitions).select(*SAMPLES_WITH_SESSION.fieldNames())
+
+
+def process_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    out: str,
+    acquisitions: DataFrame,
+    build=build_samples,
+    drop_rejected: bool = True,
+) -> None:
+    """Land one micro-batch and bring the stored runs of its sessions up to date.
+
+    ``build(rows, tares, segments, acquisitions)`` turns the readings of the
+    runs to rebuild into stored rows keyed by ``acq_id`` and ``run_id``.
+    With ``drop_rejected`` a session whose tare is rejected has no runs."""
     landing = f"{out}/landing"
     V.write_version(batch, landing, batch_id, partition_by=["acq_id"])
     fresh = SE.materialize(SG.distinct_readings(batch).filter(F.col("ts").isNotNull()))
@@ -109,6 +126,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
         F.when(SG.has_axial("tare_counts"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
     )
     rejected = tares.filter(F.col("status") == "rejected").select("acq_id")
+    if not drop_rejected:
+        rejected = rejected.limit(0)
 
     # Which runs must be rebuilt.
     runs = _signature(segments).join(rejected, on="acq_id", how="left_anti")
@@ -140,8 +159,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
         landed = landed.filter(micros("ts") >= F.lit(earliest)).select(*S.READING_COLUMNS)
         rows = SE.session_rows(landed, acquisitions).join(rejected, on="acq_id", how="left_anti")
         rows = SE.materialize(rows)
-        samples = SE.assemble_samples(rows, tares, wanted, acquisitions)
-        V.write_version(samples.select(*SAMPLES_WITH_SESSION.fieldNames()), f"{out}/derived", batch_id)
+        V.write_version(build(rows, tares, wanted, acquisitions), f"{out}/derived", batch_id)
 
     pointers = stale.select(
         "acq_id",
@@ -159,10 +177,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     V.write_version(pointers.unionByName(marks), f"{out}/pointers", batch_id)
 
 
-def stored_samples(spark: SparkSession, out: str) -> DataFrame:
-    """The current sample rows: for each run the latest pointer names the
+def stored_rows(spark: SparkSession, out: str, schema: T.StructType = SAMPLES_WITH_SESSION) -> DataFrame:
+    """The current stored rows: for each run the latest pointer names the
     batch that holds its rows."""
     pointers = V.latest_by_key(V.read_versions(spark, f"{out}/pointers", POINTERS), ["acq_id"])
     pointers = pointers.filter(F.col("run_id").isNotNull()).select("run_id", F.col("stored_batch").alias("batch_id"))
-    derived = V.read_versions(spark, f"{out}/derived", SAMPLES_WITH_SESSION)
-    return derived.join(pointers, on=["run_id", "batch_id"], how="left_semi").select(*S.SAMPLE_COLUMNS)
+    derived = V.read_versions(spark, f"{out}/derived", schema)
+    return derived.join(pointers, on=["run_id", "batch_id"], how="left_semi").drop("batch_id")
+
+
+def stored_samples(spark: SparkSession, out: str) -> DataFrame:
+    return stored_rows(spark, out).select(*S.SAMPLE_COLUMNS)
