@@ -80,7 +80,7 @@ def force_feed_join(spark: SparkSession, root: str) -> DataFrame:
     """Each calibrated force reading of a run with the feed value received
     since the previous force reading (each value used at most once)."""
     rows = SE.materialize(_distinct(spark, root))
-    assigned = _assigned(spark, root, rows)
+    assigned = SE.materialize(_assigned(spark, root, rows).select("acq_id", "seq", "run_id", "_us"))
     force = SG.calibrated_force(rows).join(
         assigned.select("acq_id", "seq", "run_id", "_us"), on=["acq_id", "seq"]
     )
