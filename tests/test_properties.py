@@ -16,10 +16,18 @@ from trialflow.operators import signals as SG
 from trialflow.streaming.signal_state import fold_signals
 
 BASE = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
 
+# Signals cluster around hour borders, where per-hour running values meet.
 signal_lists = st.lists(
-    st.tuples(st.integers(min_value=0, max_value=120_000_000), st.booleans()), min_size=1, max_size=14
+    st.builds(
+        lambda hour, offset, start: ((hour + 1) * 3_600_000_000 + offset, start),
+        st.integers(min_value=0, max_value=3),
+        st.integers(min_value=-30_000_000, max_value=30_000_000),
+        st.booleans(),
+    ),
+    min_size=1,
+    max_size=14,
 )
 
 

@@ -29,17 +29,43 @@ JOIN_BUCKET_S = 60.0
 SCAN_BUCKET_S = 600.0
 
 
-def effective_signals(signals: DataFrame, tail_s: float = TAIL_S) -> DataFrame:
+SIGNAL_BUCKET_S = 3600.0
+
+
+def effective_signals(signals: DataFrame, tail_s: float = TAIL_S, bucket_s: float = SIGNAL_BUCKET_S) -> DataFrame:
     """Signals with ``effective_us`` and ``stops_before`` (the number of
-    earlier STOPs, which also numbers the idle/open cycles)."""
+    earlier STOPs, which also numbers the idle/open cycles).
+
+    Both running values are computed per (session, hour of signals) and
+    carried across hours through small per-hour summaries, so a session that
+    runs for months is not sorted in one task."""
     tail_us = int(round(tail_s * 1e6))
-    w = Window.partitionBy("acq_id").orderBy("ts", "seq")
+    bucket_us = int(round(bucket_s * 1e6))
+    keys = ["acq_id", "_b"]
+    rows = signals.withColumn("_us", micros("ts")).withColumn(
+        "_b", F.floor(F.col("_us") / F.lit(bucket_us)).cast("bigint")
+    )
     is_stop = (F.col("signal") == "STOP").cast("bigint")
-    stops_before = F.coalesce(F.sum(is_stop).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rows = signals.withColumn("_us", micros("ts")).withColumn("stops_before", stops_before)
-    c = F.col("stops_before") * F.lit(tail_us)
-    shifted = F.max(F.col("_us") - c).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.withColumn("effective_us", c + shifted).drop("_us")
+    inside = Window.partitionBy(*keys).orderBy("ts", "seq")
+    across = Window.partitionBy("acq_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+
+    # STOPs before each signal: earlier hours' counts plus earlier ones in its hour.
+    hours = rows.groupBy(*keys).agg(F.sum(is_stop).alias("_n"))
+    offsets = hours.select(*keys, F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_offset"))
+    local = F.coalesce(F.sum(is_stop).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = rows.join(offsets, on=keys).withColumn("stops_before", (F.col("_offset") + local).cast("bigint"))
+
+    # e = c + running max of (ts - c), with c = tail * stops_before.
+    shifted = F.col("_us") - F.col("stops_before") * F.lit(tail_us)
+    rows = rows.withColumn("_shifted", shifted)
+    peaks = rows.groupBy(*keys).agg(F.max("_shifted").alias("_m"))
+    carried = peaks.select(*keys, F.max("_m").over(across).alias("_carry"))
+    running = F.max("_shifted").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.join(carried, on=keys).withColumn(
+        "effective_us",
+        F.col("stops_before") * F.lit(tail_us) + F.greatest(running, F.col("_carry")),
+    )
+    return rows.drop("_us", "_b", "_offset", "_shifted", "_carry")
 
 
 def run_intervals(signals: DataFrame, tail_s: float = TAIL_S) -> DataFrame:
