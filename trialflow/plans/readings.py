@@ -9,7 +9,7 @@ from trialflow.functions.values import micros
 from trialflow.operators import sessions as SE
 from trialflow.operators import signals as SG
 from trialflow.operators.metrics import cohort_averages, run_metrics
-from trialflow.schema import READING_COLUMNS, SAMPLE_COLUMNS
+from trialflow.schema import READING_COLUMNS
 from trialflow.session import work_dir
 from trialflow.sources import store
 from trialflow.sources.tables import read_table
