@@ -34,11 +34,13 @@ def _signals(spark, root):
 
 
 def acquisition_tares(spark: SparkSession, root: str) -> DataFrame:
-    return SG.acquisition_tares(_distinct(spark, root))
+    # Copies of a reading cannot change which reading comes first, so the
+    # tare needs no de-duplication shuffle.
+    return SG.acquisition_tares(_readings(spark, root))
 
 
 def calibrated_force(spark: SparkSession, root: str) -> DataFrame:
-    return SG.calibrated_force(_distinct(spark, root))
+    return SG.calibrated_force(_distinct(spark, root), SG.acquisition_tares(_readings(spark, root)))
 
 
 def thermocouple_readings(spark: SparkSession, root: str) -> DataFrame:
