@@ -7,8 +7,9 @@ WITH r AS (SELECT DISTINCT * FROM readings), c AS (
          WHEN kind = 'temp' AND (temps IS NULL OR len(temps) < 3) THEN 'temp_short'
          WHEN kind = 'temp' AND (isnan(temps[2]) OR isnan(temps[3])) THEN 'temp_nan'
          WHEN kind = 'feed' AND (payload IS NULL OR octet_length(payload) <> 4) THEN 'feed_length'
-         WHEN kind = 'feed' AND substr(hex(payload), 2, 3) IN ('F80', 'F81', 'F82', 'F83', 'F84', 'F85', 'F86', 'F87', 'F88', 'F89', 'F8A', 'F8B', 'F8C', 'F8D', 'F8E', 'F8F')
-              AND substr(hex(payload), 1, 1) IN ('7', 'F') THEN 'feed_nan'
+         -- exponent bits all set (NaN or infinity): first hex digit 7 or F, then F and 8..F
+         WHEN kind = 'feed' AND substr(hex(payload), 1, 1) IN ('7', 'F')
+              AND substr(hex(payload), 2, 2) IN ('F8', 'F9', 'FA', 'FB', 'FC', 'FD', 'FE', 'FF') THEN 'feed_nan'
          WHEN kind = 'control' AND (payload IS NULL OR hex(payload) NOT IN ('0100', '0000')) THEN 'control_frame'
     END AS reason
   FROM r
