@@ -192,3 +192,28 @@ def test_export_reads_back_to_the_same_rows(spark, f1_f2, tmp_path):
     assert got == want
     raw = open(os.path.join(out, "f2", "run_r.csv"), "rb").read()
     assert raw.startswith(HEADER_B.encode("iso-8859-1") + b"\r\n")
+
+
+def test_validation_reasons_in_order(spark):
+    def frame(h):
+        return bytearray(bytes.fromhex(h))
+
+    rows = [
+        ("s", 0, None, "force", [0, 0, 1], None, None),
+        ("s", 1, _t(1), "heartbeat", None, None, None),
+        ("s", 2, _t(2), "force", [1, 2], None, None),
+        ("s", 3, _t(3), "temp", None, [20.0], None),
+        ("s", 4, _t(4), "temp", None, [20.0, float("nan"), 21.0], None),
+        ("s", 5, _t(5), "feed", None, None, frame("3FC000")),
+        ("s", 6, _t(6), "feed", None, None, frame("7FC00000")),
+        ("s", 7, _t(7), "feed", None, None, frame("FF800000")),
+        ("s", 8, _t(8), "control", None, None, frame("0001")),
+        ("s", 9, _t(9), "control", None, None, frame("0100")),
+        ("s", 10, _t(10), "feed", None, None, frame("3FC00000")),
+        ("s", 10, _t(10), "feed", None, None, frame("3FC00000")),
+    ]
+    got = {r.seq: r.reason for r in SG.classify(_readings(spark, rows)).collect()}
+    assert got == {
+        0: "null_ts", 1: "unknown_kind", 2: "force_short", 3: "temp_short", 4: "temp_nan",
+        5: "feed_length", 6: "feed_nan", 7: "feed_nan", 8: "control_frame", 9: None, 10: None,
+    }
