@@ -83,3 +83,40 @@ def test_feed_latch_uses_each_value_at_most_once(spark, kinds, parts):
     assert got == want
     used = [v for v in got.values() if v is not None]
     assert len(used) == len(set(used))
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["a", "b"]),
+            st.integers(min_value=0, max_value=40),
+            st.one_of(st.none(), st.integers(min_value=-5, max_value=5)),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
+    bucket=st.integers(min_value=1, max_value=15),
+)
+def test_bucketed_scans_equal_plain_scans(spark, rows, bucket):
+    """Row numbers, last-value carries and running maxima computed per
+    (key, bucket) with carried summaries equal a plain ordered walk."""
+    from trialflow.operators.ordered import carry_last, number_rows, running_max
+
+    data = [(k, t, i, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, t bigint, i bigint, v bigint").withColumn(
+        "_b", (F.col("t") / bucket).cast("bigint")
+    )
+    df = number_rows(df, ["k"], "_b", ["t", "i"], "pos")
+    df = carry_last(df, ["k"], "_b", ["t", "i"], "v", "prev")
+    df = carry_last(df, ["k"], "_b", ["t", "i"], "v", "next", reverse=True)
+    df = running_max(df, ["k"], "_b", ["t", "i"], "v", "mx")
+    got = {r.i: (r.pos, r.prev, r.next, r.mx) for r in df.collect()}
+    want = {}
+    for key in {"a", "b"}:
+        seq = sorted((t, i, v) for k, t, i, v in data if k == key)
+        for pos, (t, i, v) in enumerate(seq):
+            before = [x[2] for x in seq[:pos] if x[2] is not None]
+            after = [x[2] for x in seq[pos + 1 :] if x[2] is not None]
+            want[i] = (pos, before[-1] if before else None, after[0] if after else None, max(before) if before else None)
+    assert got == want
