@@ -20,22 +20,27 @@ def _samples(spark, root):
 
 
 def channel_series(spark: SparkSession, root: str) -> DataFrame:
+    """One long-form row per non-null value of each channel of every sample row."""
     return series.channel_series(_samples(spark, root))
 
 
 def trimmed_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's rows up to its common temperature horizon (runs with an empty temperature channel give none)."""
     return series.trim_to_horizon(_samples(spark, root))
 
 
 def cut_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's rows up to its first stop marker; runs without a marker stay whole."""
     return series.cut_at_breakthrough(_samples(spark, root))
 
 
 def align_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Each force row with the latest specimen and room temperature known at its time."""
     return series.align_channels(_samples(spark, root))
 
 
 def force_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Holes of more than 0.1 s between consecutive force samples of a run."""
     return series.force_gaps(_samples(spark, root))
 
 
@@ -45,6 +50,7 @@ def run_value_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Existing runs with each of their distinct materials and their row counts."""
     return L.label_runs(_samples(spark, root), read_table(spark, root, "run_materials"))
 
 
@@ -108,13 +114,16 @@ def compare_force(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_force_cut(spark: SparkSession, root: str) -> DataFrame:
+    """Force curves of labelled runs by material, each cut at its first stop marker."""
     return _compare(spark, root, "force_n", cut=True)
 
 
 def compare_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Specimen temperature curves of labelled runs stacked by material, whole runs."""
     return _compare(spark, root, "temp_ch1_c", cut=False)
 
 
 def compare_temperature_cut(spark: SparkSession, root: str) -> DataFrame:
+    """Specimen temperature curves of labelled runs by material, each cut at its first stop marker."""
     return _compare(spark, root, "temp_ch1_c", cut=True)
 

@@ -36,30 +36,37 @@ def _signals(spark, root):
 def acquisition_tares(spark: SparkSession, root: str) -> DataFrame:
     # Copies of a reading cannot change which reading comes first, so the
     # tare needs no de-duplication shuffle.
+    """Each session's tare: its first force reading, accepted when it has an axial count."""
     return SG.acquisition_tares(_readings(spark, root))
 
 
 def calibrated_force(spark: SparkSession, root: str) -> DataFrame:
+    """Axial force in newtons of every force reading against its session's tare."""
     return SG.calibrated_force(_distinct(spark, root), SG.acquisition_tares(_readings(spark, root)))
 
 
 def thermocouple_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Specimen and room temperature of every thermocouple reading."""
     return SG.thermocouple_readings(_distinct(spark, root))
 
 
 def control_signals(spark: SparkSession, root: str) -> DataFrame:
+    """START and STOP events decoded from control frames."""
     return _signals(spark, root)
 
 
 def feed_rate_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rate in mm/s decoded from 4-byte controller frames."""
     return SG.feed_rate_frames(_distinct(spark, root))
 
 
 def run_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of every session: opening, stop, closing time and number of STARTs."""
     return SE.run_intervals(_signals(spark, root))
 
 
 def deferred_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Control signals whose effect waited for a run's logging tail."""
     return SE.deferred_signals(_signals(spark, root))
 
 
@@ -70,10 +77,12 @@ def _assigned(spark, root, rows=None):
 
 
 def run_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading inside a run, tagged with that run."""
     return _assigned(spark, root).select("acq_id", "seq", "ts", "kind", "run_id")
 
 
 def run_clock(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed time on the run clock of every reading inside a run, per logger layout."""
     clocked = SE.with_clock(_assigned(spark, root), _acq(spark, root))
     return clocked.select("acq_id", "seq", "run_id", "kind", "t_s")
 
@@ -95,6 +104,7 @@ def force_feed_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def idle_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings captured while no run was open, counted per session and kind."""
     rows = SG.timed(_distinct(spark, root))
     inside = _assigned(spark, root).select("acq_id", "seq")
     idle = rows.join(inside, on=["acq_id", "seq"], how="left_anti")
@@ -135,6 +145,7 @@ def readings_cohort_report(spark: SparkSession, root: str, out: str | None = Non
 
 
 def thin_readings(spark: SparkSession, root: str) -> DataFrame:
+    """At most one reading per session, source and sampling period."""
     return SG.thin(_readings(spark, root), _acq(spark, root)).select(*READING_COLUMNS)
 
 
@@ -160,14 +171,17 @@ def quarantine_readings(spark: SparkSession, root: str, out: str | None = None)
 
 
 def readings_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: readings, replayed copies, missing times, late arrivals and invalid readings."""
     return SG.quality_report(_readings(spark, root))
 
 
 def late_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings stamped more than a second before a reading that arrived earlier."""
     return SG.late_readings(_readings(spark, root))
 
 
 def acquisition_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Observed logging rate of each source per session."""
     return SG.acquisition_rates(_readings(spark, root))
 
 

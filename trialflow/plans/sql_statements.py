@@ -12,4 +12,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def statements() -> dict[str, str]:
+    """The DuckDB statements by job name."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
