@@ -10,12 +10,13 @@ from trialflow import schema as S
 def write_samples(samples: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store sample rows as Parquet, one folder per run.
 
-    Rows arrive hash-partitioned by run from the numbering step, so each task
-    writes files only for the runs it holds; sorting inside the partition
-    keeps one open file per task.
+    A rebalance on the run lets adaptive execution pack small runs together
+    and split a very large run over several tasks, so the table gets few,
+    evenly sized files; sorting inside each task keeps one open file.
     """
     (
-        samples.sortWithinPartitions("run_id", "seq")
+        samples.hint("rebalance", "run_id")
+        .sortWithinPartitions("run_id", "seq")
         .write.mode(mode)
         .partitionBy("run_id")
         .parquet(path)
