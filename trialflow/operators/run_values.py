@@ -25,7 +25,7 @@ def closed_run_metrics(readings: DataFrame, acquisitions: DataFrame, tail_s: flo
     by (ts, seq) that has a specimen value.
     """
     rows = SG.distinct_readings(readings).filter(F.col("ts").isNotNull())
-    segments = SE.clock_segments(SG.control_signals(rows), tail_s)
+    segments = SE.clock_segments(SG.control_signals(rows, assume_distinct=True), tail_s)
     return run_metrics_of(rows, SG.acquisition_tares(rows), segments, acquisitions)
 
 
@@ -38,13 +38,13 @@ def run_metrics_of(rows: DataFrame, tares: DataFrame, segments: DataFrame, acqui
         F.max("closed_at").alias("closed_at"),
     ).filter(F.col("closed_at").isNotNull())
     assigned = SE.assign_runs(rows, segments).select("acq_id", "seq", "run_id")
-    force = SG.calibrated_force(rows, tares).join(assigned, on=["acq_id", "seq"])
+    force = SG.calibrated_force(rows, tares, assume_distinct=True).join(assigned, on=["acq_id", "seq"])
     above = F.col("force_n") > F.lit(CONTACT_THRESHOLD_N)
     per_force = force.groupBy("run_id").agg(
         F.max("force_n").alias("peak_force"),
         F.min(F.when(above, F.struct("ts", "seq"))).alias("_onset"),
     )
-    temps = SG.thermocouple_readings(rows).join(assigned, on=["acq_id", "seq"])
+    temps = SG.thermocouple_readings(rows, assume_distinct=True).join(assigned, on=["acq_id", "seq"])
     ch1 = F.col("temp_ch1_c")
     per_temp = temps.groupBy("run_id").agg(
         F.max(ch1).alias("peak_temp"),

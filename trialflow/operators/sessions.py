@@ -250,7 +250,7 @@ def sample_rows(
     # Small per-session and per-run tables, each read by several branches.
     tares = materialize(SG.acquisition_tares(rows))
     rows = rows.join(tares.filter(F.col("status") == "rejected").select("acq_id"), on="acq_id", how="left_anti")
-    segments = materialize(clock_segments(SG.control_signals(rows), tail_s))
+    segments = materialize(clock_segments(SG.control_signals(rows, assume_distinct=True), tail_s))
     samples = assemble_samples(rows, tares, segments, acquisitions, join_bucket_s, scan_bucket_s)
     return samples.select(*SAMPLE_COLUMNS)
 

@@ -34,6 +34,14 @@ def timed(readings: DataFrame, kind: str | None = None) -> DataFrame:
     return out
 
 
+def distinct_of_kind(readings: DataFrame, kind: str, assume_distinct: bool = False) -> DataFrame:
+    """Distinct timed readings of one kind.  Filtering before removing copies
+    keeps the de-duplication shuffle to that kind's rows; input that is
+    already free of copies skips it."""
+    rows = timed(readings, kind)
+    return rows if assume_distinct else distinct_readings(rows)
+
+
 def has_axial(counts="counts"):
     return F.coalesce(F.size(F.col(counts)) >= 3, F.lit(False))
 
@@ -59,12 +67,12 @@ def accepted_tares(tares: DataFrame) -> DataFrame:
     return tares.filter(F.col("status") == "accepted").select("acq_id", "tare_seq", "tare_z")
 
 
-def calibrated_force(readings: DataFrame, tares: DataFrame | None = None) -> DataFrame:
+def calibrated_force(readings: DataFrame, tares: DataFrame | None = None, assume_distinct: bool = False) -> DataFrame:
     """Axial force in newtons: ``(tare_z - counts[2]) / 1e6``; negative values
     are kept.  The tare reading itself and readings without an axial count
     give no row; sessions with a rejected tare give nothing."""
     tares = acquisition_tares(readings) if tares is None else tares
-    force = timed(readings, "force").filter(has_axial())
+    force = distinct_of_kind(readings, "force", assume_distinct).filter(has_axial())
     return (
         force.join(accepted_tares(tares), on="acq_id")
         .filter(F.col("seq") != F.col("tare_seq"))
@@ -79,9 +87,9 @@ def calibrated_force(readings: DataFrame, tares: DataFrame | None = None) -> Dat
     )
 
 
-def thermocouple_readings(readings: DataFrame) -> DataFrame:
+def thermocouple_readings(readings: DataFrame, assume_distinct: bool = False) -> DataFrame:
     """Specimen (slot 1) and room (slot 2) temperature of each reading."""
-    temps = timed(readings, "temp")
+    temps = distinct_of_kind(readings, "temp", assume_distinct)
 
     def slot(i):
         return nan_to_null(F.get(F.col("temps"), i).cast("double"))
@@ -91,19 +99,19 @@ def thermocouple_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def control_signals(readings: DataFrame) -> DataFrame:
+def control_signals(readings: DataFrame, assume_distinct: bool = False) -> DataFrame:
     """START and STOP events from two-byte control frames; others dropped."""
     return (
-        timed(readings, "control")
+        distinct_of_kind(readings, "control", assume_distinct)
         .select("acq_id", "seq", "ts", control_signal("payload").alias("signal"))
         .filter(F.col("signal").isNotNull())
     )
 
 
-def feed_rate_frames(readings: DataFrame) -> DataFrame:
+def feed_rate_frames(readings: DataFrame, assume_distinct: bool = False) -> DataFrame:
     """Feed rate in mm/s from 4-byte big-endian float frames.  A NaN frame
     gives a null value; frames of other lengths give no row."""
-    feed = timed(readings, "feed").filter(F.length("payload") == 4)
+    feed = distinct_of_kind(readings, "feed", assume_distinct).filter(F.length("payload") == 4)
     return feed.select("acq_id", "seq", "ts", nan_to_null(float32_be("payload")).alias("feed_mm_s"))
 
 

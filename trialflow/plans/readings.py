@@ -30,7 +30,7 @@ def _acq(spark, root):
 
 
 def _signals(spark, root):
-    return SG.control_signals(_distinct(spark, root))
+    return SG.control_signals(_readings(spark, root))
 
 
 def acquisition_tares(spark: SparkSession, root: str) -> DataFrame:
@@ -42,12 +42,12 @@ def acquisition_tares(spark: SparkSession, root: str) -> DataFrame:
 
 def calibrated_force(spark: SparkSession, root: str) -> DataFrame:
     """Axial force in newtons of every force reading against its session's tare."""
-    return SG.calibrated_force(_distinct(spark, root), SG.acquisition_tares(_readings(spark, root)))
+    return SG.calibrated_force(_readings(spark, root))
 
 
 def thermocouple_readings(spark: SparkSession, root: str) -> DataFrame:
     """Specimen and room temperature of every thermocouple reading."""
-    return SG.thermocouple_readings(_distinct(spark, root))
+    return SG.thermocouple_readings(_readings(spark, root))
 
 
 def control_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +57,7 @@ def control_signals(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_rate_frames(spark: SparkSession, root: str) -> DataFrame:
     """Feed rate in mm/s decoded from 4-byte controller frames."""
-    return SG.feed_rate_frames(_distinct(spark, root))
+    return SG.feed_rate_frames(_readings(spark, root))
 
 
 def run_intervals(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +71,9 @@ def deferred_signals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _assigned(spark, root, rows=None):
+    """Distinct readings inside runs (``rows`` if given, already distinct)."""
     rows = _distinct(spark, root) if rows is None else rows
-    segments = SE.clock_segments(SG.control_signals(rows))
+    segments = SE.clock_segments(SG.control_signals(_readings(spark, root)))
     return SE.assign_runs(rows, segments)
 
 
@@ -92,10 +93,10 @@ def force_feed_join(spark: SparkSession, root: str) -> DataFrame:
     since the previous force reading (each value used at most once)."""
     rows = SE.materialize(_distinct(spark, root))
     assigned = SE.materialize(_assigned(spark, root, rows).select("acq_id", "seq", "run_id", "_us"))
-    force = SG.calibrated_force(rows).join(
+    force = SG.calibrated_force(rows, assume_distinct=True).join(
         assigned.select("acq_id", "seq", "run_id", "_us"), on=["acq_id", "seq"]
     )
-    feed = SG.feed_rate_frames(rows).filter(F.col("feed_mm_s").isNotNull())
+    feed = SG.feed_rate_frames(rows, assume_distinct=True).filter(F.col("feed_mm_s").isNotNull())
     feed = feed.join(assigned.select("acq_id", "seq", "run_id", "_us"), on=["acq_id", "seq"])
     latch = SE.feed_latch(force, feed)
     return force.join(latch, on=["run_id", "seq"], how="left").select(
@@ -188,7 +189,7 @@ def acquisition_rates(spark: SparkSession, root: str) -> DataFrame:
 def tare_history(spark: SparkSession, root: str) -> DataFrame:
     """Accepted tares per rig across sessions, with the change from the
     rig's previous session."""
-    tares = SG.accepted_tares(SG.acquisition_tares(_distinct(spark, root)))
+    tares = SG.accepted_tares(SG.acquisition_tares(_readings(spark, root)))
     acq = _acq(spark, root).select("acq_id", "rig", "opened_at")
     rows = tares.join(acq, on="acq_id")
     # One row per session: the window orders a rig's sessions, not its readings.

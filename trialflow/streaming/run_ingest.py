@@ -93,7 +93,7 @@ def process_batch(
     touched = SE.materialize(batch.select("acq_id").distinct())
 
     # Control signals so far (small): the batch's, plus those already kept.
-    V.write_version(SG.control_signals(fresh), f"{out}/signals", batch_id)
+    V.write_version(SG.control_signals(fresh, assume_distinct=True), f"{out}/signals", batch_id)
     signals = (
         V.read_versions(spark, f"{out}/signals", SIGNALS)
         .join(touched, on="acq_id", how="left_semi")
