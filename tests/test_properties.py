@@ -120,3 +120,18 @@ def test_bucketed_scans_equal_plain_scans(spark, rows, bucket):
             after = [x[2] for x in seq[pos + 1 :] if x[2] is not None]
             want[i] = (pos, before[-1] if before else None, after[0] if after else None, max(before) if before else None)
     assert got == want
+
+
+def test_run_metrics_ignore_input_order_and_partitioning(spark, data_root):
+    """Per-run metrics depend on seq, not on how rows arrive or are split."""
+    import os
+
+    from tests.compare import assert_same_rows, spark_rows
+    from trialflow.operators.metrics import run_metrics
+    from trialflow.sources.tables import read_table
+
+    samples = read_table(spark, os.path.join(data_root, "odd"), "trial_samples")
+    plain = run_metrics(samples)
+    shuffled = run_metrics(samples.orderBy(F.rand(5)).repartition(7))
+    cols = plain.columns
+    assert_same_rows(spark_rows(shuffled, cols), spark_rows(plain, cols), key_len=2)
