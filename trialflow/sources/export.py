@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def write_run_csv(spark: SparkSession, samples: DataFrame, layouts: DataFrame, out: str, staging: str) -> DataFrame:
+def write_run_csv(
+    spark: SparkSession, samples: DataFrame, layouts: DataFrame, out: str, staging: str, rename_threads: int = 8
+) -> DataFrame:
     """Write each run of ``samples`` to ``<out>/<cohort>/<run_id>.csv``.
 
     ``layouts`` holds ``cohort, run_id, layout``.  A run is one file, so its
@@ -47,7 +50,8 @@ def write_run_csv(spark: SparkSession, samples: DataFrame, layouts: DataFrame, o
     )
     fs, jvm = _hadoop_fs(spark, staging)
     hpath = jvm.org.apache.hadoop.fs.Path
-    for status in fs.globStatus(hpath(f"{staging}/cohort=*/run_id=*/part-*")):
+
+    def place(status) -> None:
         src = status.getPath()
         run_dir = src.getParent()
         cohort = unquote(run_dir.getParent().getName().split("=", 1)[1])
@@ -55,6 +59,10 @@ def write_run_csv(spark: SparkSession, samples: DataFrame, layouts: DataFrame, o
         dest = hpath(f"{out}/{cohort}/{run_id}.csv")
         fs.mkdirs(dest.getParent())
         fs.rename(src, dest)
+
+    # Renames are metadata calls on the file system; a few run in parallel.
+    with ThreadPoolExecutor(max_workers=rename_threads) as pool:
+        list(pool.map(place, fs.globStatus(hpath(f"{staging}/cohort=*/run_id=*/part-*"))))
     counts = samples.groupBy("cohort", "run_id").agg(F.count(F.lit(1)).alias("n_lines"))
     path = F.concat(F.lit(f"{out.rstrip('/')}/"), F.col("cohort"), F.lit("/"), F.col("run_id"), F.lit(".csv"))
     return layouts.join(counts, on=["cohort", "run_id"], how="left").select(
