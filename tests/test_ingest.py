@@ -7,7 +7,6 @@ import pytest
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.sequential_logger import ingest as sequential_ingest
-from trialflow.operators.sessions import sample_rows
 from trialflow.plans.readings import ingest_samples
 from trialflow.schema import SAMPLE_COLUMNS
 from trialflow.sources.tables import read_table

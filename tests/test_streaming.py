@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, spark_rows
 from trialflow.functions.values import micros
 from trialflow.operators import run_values as RV
-from trialflow.operators import sessions as SE
 from trialflow.operators import signals as SG
 from trialflow.plans import readings as batch
 from trialflow.sources.tables import read_table
