@@ -56,8 +56,8 @@ def label_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def _profile(spark, root, layout, channels, separate: bool, setpoint: bool) -> DataFrame:
     cohorts = read_table(spark, root, "cohorts").filter(F.col("layout") == layout)
-    cohorts = cohorts.select("cohort", "setpoint_n")
-    samples = clean_samples(_samples(spark, root)).join(dimension(cohorts.select("cohort")), on="cohort")
+    cohorts = dimension(cohorts.select("cohort", "setpoint_n"))
+    samples = clean_samples(_samples(spark, root)).join(cohorts.select("cohort"), on="cohort")
     trimmed = series.trim_to_horizon(samples)
     ranges = series.value_envelope(trimmed)
     if separate:
@@ -78,7 +78,7 @@ def _profile(spark, root, layout, channels, separate: bool, setpoint: bool) -> D
     )
     cols = [*RUN, "channel", "seq", "t_s", "value", "breakthrough_s"]
     if setpoint:
-        out = out.join(dimension(cohorts), on="cohort").withColumn(
+        out = out.join(cohorts, on="cohort").withColumn(
             "setpoint_n", F.coalesce(F.col("setpoint_n"), F.lit(DEFAULT_SETPOINT_N))
         )
         cols.append("setpoint_n")
