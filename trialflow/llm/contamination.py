@@ -16,15 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import stored
+from trialflow.llm.tables import BITMAP_BITS, FILTER_BITS, stored
 from trialflow.llm.text import split_words, window_hashes, word_hashes
 
 #: Words of the shortest tile, and the share of an item that counts as a leak.
 WORDS = 5
 COVERAGE = 0.8
-#: Bits of the window filter (16 MB); a fuller filter only lets more through.
-FILTER_BITS = 1 << 27
-_BUCKET = 32_768  # bits of one bitmap of Spark's bitmap functions
 
 
 def tiles(a: np.ndarray, b: np.ndarray, least: int = WORDS) -> list[tuple[int, int, int]]:
@@ -75,11 +72,11 @@ def tiles(a: np.ndarray, b: np.ndarray, least: int = WORDS) -> list[tuple[int, i
 def _window_filter(windows: DataFrame) -> np.ndarray:
     """Bitmap of all window hashes; its size is fixed by ``FILTER_BITS``."""
     bit = F.pmod("seed", F.lit(FILTER_BITS))
-    parts = windows.groupBy(F.floor(bit / _BUCKET).alias("part")).agg(F.bitmap_construct_agg(F.pmod(bit, F.lit(_BUCKET))).alias("bits"))
+    parts = windows.groupBy(F.floor(bit / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(F.pmod(bit, F.lit(BITMAP_BITS))).alias("bits"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in parts.toLocalIterator():
-        at = row["part"] * _BUCKET // 8
-        bits[at : at + _BUCKET // 8] = np.frombuffer(row["bits"], np.uint8)
+        at = row["part"] * BITMAP_BITS // 8
+        bits[at : at + BITMAP_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 

@@ -314,8 +314,7 @@ def katz_scores(docs: DataFrame, train: str, text: str = "text", key: str = "doc
         total = counts.of(contexts).astype(float)
         below = _denominator(total, kept)
         weight = (below - kept) / below / np.maximum(1 - seen, 1e-300)
-        # One sortable number per pair: contexts by place, then the next word.
-        place = np.searchsorted(contexts, before)
+        find = _finder(np.searchsorted(contexts, before), after)
         out = []
         for ask in asks.itertuples():
             b, a = _unpacked(ask.before, np.int64), _unpacked(ask.after, np.int64)
@@ -324,7 +323,7 @@ def katz_scores(docs: DataFrame, train: str, text: str = "text", key: str = "doc
             p = counts.probability(a)
             if len(contexts):
                 p = np.where(has, p * weight[at], p)
-                hit = _find(place, after, at, a)
+                hit = find(at, a)
                 yes = has & (hit >= 0)
                 p[yes] = _discounted(n[hit[yes]], factor) / below[at[yes]]
             out.append((ask.block, ask.bucket, _packed(np.log10(p).astype(np.float64))))
@@ -371,11 +370,15 @@ def katz_scores(docs: DataFrame, train: str, text: str = "text", key: str = "doc
     return out.withColumnRenamed("id", key)
 
 
-def _find(place: np.ndarray, after: np.ndarray, at: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Row of each wanted (context place, next word) in the sorted pairs, or -1."""
-    values = np.unique(after)
-    column = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-    keys = place.astype(np.int64) * len(values) + np.searchsorted(values, after)
-    sought = at.astype(np.int64) * len(values) + column
-    row = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
-    return np.where((values[column] == wanted) & (keys[row] == sought), row, -1)
+def _finder(place: np.ndarray, after: np.ndarray):
+    """Lookup of the row, or -1, of (context place, next word) in sorted pairs."""
+    values, column = np.unique(after, return_inverse=True)
+    keys = place.astype(np.int64) * len(values) + column
+
+    def find(at: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        column = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+        sought = at.astype(np.int64) * len(values) + column
+        row = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+        return np.where((values[column] == wanted) & (keys[row] == sought), row, -1)
+
+    return find

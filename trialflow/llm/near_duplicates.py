@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import stored
+from trialflow.llm.tables import keep_likely, stored
 from trialflow.llm.text import mix, split_words, window_hashes, word_hashes
 
 WORDS = 5
@@ -105,7 +105,7 @@ def _read_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compare_with_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs (leader, member) whose signatures look alike, group by group.
+    """Each member with the leader of its group that it resembles most.
 
     Rows come sorted by group.  The first text of a group that resembles no
     earlier leader becomes one itself, and all others are compared with it.
@@ -115,20 +115,25 @@ def _compare_with_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         group = np.cumsum(np.concatenate([[0], (np.diff(rows["bucket"]) != 0) | (np.diff(rows["piece"]) != 0)]))
         signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
         node, bucket, pieces = (rows[c].to_numpy() for c in ("node", "bucket", "pieces"))
-        alone, todo, out = np.ones(len(rows), bool), np.arange(len(rows)), []
+        alone, todo, leaders = np.ones(len(rows), bool), np.arange(len(rows)), []
+        best, nearest = np.zeros(len(rows)), np.full(len(rows), -1)
         while len(todo):
             free = todo[alone[todo]]
-            lead_groups, at = np.unique(group[free], return_index=True)
-            todo = todo[np.isin(group[todo], lead_groups)]
-            leader = free[at][np.searchsorted(lead_groups, group[todo])]
-            alike = ((signature[todo] == signature[leader]).mean(axis=1) >= ALIKE) & (todo != leader)
+            groups, at = np.unique(group[free], return_index=True)
+            leaders.append(free[at])
+            todo = todo[np.isin(group[todo], groups)]
+            leader = free[at][np.searchsorted(groups, group[todo])]
+            same = np.where(todo == leader, 0, (signature[todo] == signature[leader]).mean(axis=1))
             alone[free[at]] = False
-            alone[todo[alike]] = False
-            out.append(pd.DataFrame({"bucket": bucket[todo[alike]], "a": node[leader[alike]], "b": node[todo[alike]]}))
-            many = free[at][pieces[free[at]] > 1]
-            out.append(pd.DataFrame({"bucket": bucket[many], "a": node[many], "b": None}))
+            alone[todo[same >= ALIKE]] = False
+            nearer = (same >= ALIKE) & (same > best[todo])
+            best[todo[nearer]], nearest[todo[nearer]] = same[nearer], leader[nearer]
             todo = todo[np.isin(group[todo], group[todo[alone[todo]]])]
-        return pd.concat(out)
+        led = np.flatnonzero(nearest >= 0)
+        lone = np.concatenate(leaders)
+        lone = lone[pieces[lone] > 1]
+        pairs = pd.DataFrame({"bucket": bucket[led], "a": node[nearest[led]], "b": node[led]})
+        return pd.concat([pairs, pd.DataFrame({"bucket": bucket[lone], "a": node[lone], "b": None})])
 
     yield from map(link, _whole_groups(batches))
 
@@ -168,10 +173,9 @@ def _compare_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             yield pd.concat(out)
 
 
-def _bridges(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def _bridges(members: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs of nodes that look alike but belong to different components."""
-    named = nodes.select("node", "bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = named.select("node", "root", F.explode("bands").alias("bucket"))
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
     pieces = F.ceil(F.col("size") / PIECE).cast("int")
     rows = members.join(mixed, "bucket").join(nodes.select("node", "signature"), "node")
@@ -181,9 +185,8 @@ def _bridges(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Distinct pairs of nodes that look alike in some band."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
     pairs = None
     while True:
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -219,13 +222,10 @@ def _overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
 
-def _checked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The pairs of nodes whose bags of windows are similar enough."""
-    pairs = stored(pairs, "alike-pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    bags = stored(rows.select("node", "bag").join(wanted, "node").groupBy("node").agg(F.first("bag").alias("bag")), "alike-bags")
-    both = pairs.join(bags.select(F.col("node").alias("b"), F.col("bag").alias("y")), "b")
-    both = both.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("x")), "a")
+    both = pairs.join(bags.select(F.col("node").alias("b"), F.col("bag").alias("y")).hint("merge"), "b")
+    both = both.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("x")).hint("merge"), "a")
     return both.select("a", "b", "x", "y").mapInPandas(_overlap, "a binary, b binary")
 
 
@@ -262,10 +262,24 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     rows = stored(rows.mapInPandas(_read_texts, f"key {kind}, node binary, bands array<long>, signature binary, bag binary"), "bags")
     nodes = rows.groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("size"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     nodes = stored(nodes, "bag-nodes")
-    links = stored(_checked(_candidates(nodes), rows), "links")
+
+    # Only texts that share a band with another one matter from here on.
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    crowded = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    banded = stored(banded.join(crowded, "bucket"), "bands")
+    mates = banded.select("node").distinct()
+    bags = keep_likely(rows.select("node", "bag"), "node", mates).join(mates.hint("merge"), "node")
+    bags = stored(bags.groupBy("node").agg(F.first("bag").alias("bag")), "alike-bags")
+
+    tried = stored(_candidates(banded, nodes), "alike-pairs")
+    links = stored(_similar(tried, bags), "links")
     roots = connected_components(links)
-    while not (more := stored(_checked(_bridges(nodes, roots), rows), "links")).isEmpty():
-        links = links.union(more)
+    while True:
+        new = stored(_bridges(banded, nodes, roots).join(tried, ["a", "b"], "left_anti"), "alike-pairs")
+        more = stored(_similar(new, bags), "links")
+        if more.isEmpty():
+            break
+        tried, links = tried.union(new), links.union(more)
         roots = connected_components(links)
     members = nodes.select("node", "least", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = members.groupBy("root").agg(F.min("least").alias("group_id"), F.sum("size").alias("n")).where("n > 1")

@@ -1,8 +1,9 @@
-"""Tables that an operator stores between its steps."""
+"""Tables that an operator stores between its steps, and a filter before joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trialflow.session import work_dir
 
@@ -17,3 +18,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Bits of the filter (16 MB at most), and those in one of Spark's bitmaps.
+FILTER_BITS = 1 << 27
+BITMAP_BITS = 32_768
+
+
+def keep_likely(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` may be in the only column of ``wanted``.
+
+    The filter has a fixed size, drops no row that is wanted, and lets more
+    others through as it fills.  It spares wide rows a shuffle before a join.
+    """
+    bit = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+    part = lambda name: F.floor(bit(name) / BITMAP_BITS)
+    bits = wanted.groupBy(part(wanted.columns[0]).alias("_part")).agg(
+        F.bitmap_construct_agg(F.pmod(bit(wanted.columns[0]), F.lit(BITMAP_BITS))).alias("_bits")
+    )
+    at = F.pmod(bit(column), F.lit(BITMAP_BITS)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    return df.withColumn("_part", part(column)).join(F.broadcast(bits), "_part").where(held).select(*df.columns)
