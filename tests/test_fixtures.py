@@ -105,6 +105,14 @@ def test_audit_reports_missing_columns_and_header_only(spark):
     assert {r.run_id for r in RF.audit_run_files(files, on_error="skip").collect()} == {"ok"}
 
 
+def test_audit_in_fail_mode_stops_every_action(spark, tmp_path):
+    bad = _files_df(spark, [("/lab/trials/f1/a.csv", _file(HEADER_A, RUN_A)), ("/lab/trials/f1/b.csv", _file("Vrijeme (s)", ["0.0"]))])
+    audit = RF.audit_run_files(bad, on_error="fail")
+    for action in (audit.count, audit.collect, lambda: audit.select("cohort").write.parquet(str(tmp_path / "audit"))):
+        with pytest.raises(Exception, match="bad run file: /lab/trials/f1/b.csv"):
+            action()
+
+
 def test_cells_bind_by_header_name_and_bad_cells_are_null(spark):
     lines = ["0.0,nan,,,", "0.5,abc,,,", "1.0,2.0,,", "1.5,3.0,,,False Signal Received"]
     files = _files_df(spark, [("/lab/trials/c/r.csv", _file(HEADER_A.replace("Signal OFF Received", "Signal Received Time"), lines))])

@@ -324,6 +324,8 @@ def assemble_samples(
         .withColumn("_us", micros("stop_at"))
         .join(acq.select("acq_id", "layout"), on="acq_id", how="left")
         .join(origins, on=["run_id", "seg_start_us"], how="left")
+        # STARTs that waited in one tail open pieces at the same moment.
+        .dropDuplicates(["run_id"])
     )
     b_clock = F.when(
         F.col("origin_us").isNotNull() & (F.col("origin_us") <= F.col("_us")),

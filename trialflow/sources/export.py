@@ -58,7 +58,8 @@ def write_run_csv(
         run_id = unquote(run_dir.getName().split("=", 1)[1])
         dest = hpath(f"{out}/{cohort}/{run_id}.csv")
         fs.mkdirs(dest.getParent())
-        fs.rename(src, dest)
+        if not fs.rename(src, dest):
+            raise FileExistsError(f"run file could not be placed at {dest}")
 
     # Renames are metadata calls on the file system; a few run in parallel.
     with ThreadPoolExecutor(max_workers=rename_threads) as pool:

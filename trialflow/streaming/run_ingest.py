@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialflow import schema as S
-from trialflow.functions.values import micros
 from trialflow.operators import sessions as SE
 from trialflow.operators import signals as SG
 from trialflow.streaming import versioned as V
@@ -55,8 +54,13 @@ LANDING = T.StructType(
 )
 
 
-def _latest(spark, table, schema, keys, touched):
-    rows = V.read_versions(spark, table, schema).join(touched, on="acq_id", how="left_semi")
+def _latest(spark, table, schema, keys, touched, batch_id):
+    """Latest rows of the touched sessions from before this micro-batch.
+
+    A replayed batch must not see what its failed attempt left behind, nor read
+    files that it is about to overwrite."""
+    rows = V.read_versions(spark, table, schema).filter(F.col("batch_id") < batch_id)
+    rows = rows.join(touched, on="acq_id", how="left_semi")
     return V.latest_by_key(rows, keys)
 
 
@@ -103,7 +107,7 @@ def process_batch(
     segments = SE.materialize(SE.clock_segments(signals))
 
     # Tare: the earliest force reading so far.
-    previous_tare = _latest(spark, f"{out}/tares", TARES, ["acq_id"], touched).drop("batch_id")
+    previous_tare = _latest(spark, f"{out}/tares", TARES, ["acq_id"], touched, batch_id).drop("batch_id")
     batch_tare = SG.timed(fresh, "force").groupBy("acq_id").agg(
         F.min_by(F.struct("ts", "seq", "counts"), F.struct("ts", "seq")).alias("_t")
     ).select("acq_id", F.col("_t.ts").alias("tare_ts"), F.col("_t.seq").alias("tare_seq"), F.col("_t.counts").alias("tare_counts"))
@@ -131,7 +135,7 @@ def process_batch(
 
     # Which runs must be rebuilt.
     runs = _signature(segments).join(rejected, on="acq_id", how="left_anti")
-    previous = _latest(spark, f"{out}/pointers", POINTERS, ["acq_id"], touched).drop("batch_id")
+    previous = _latest(spark, f"{out}/pointers", POINTERS, ["acq_id"], touched, batch_id).drop("batch_id")
     previous = previous.filter(F.col("run_id").isNotNull())
     hit = SE.assign_runs(fresh, segments).select("run_id").distinct()
     compared = runs.join(
@@ -156,7 +160,7 @@ def process_batch(
     earliest = wanted.agg(F.min("seg_start_us")).first()[0]
     if earliest is not None:
         landed = spark.read.schema(LANDING).parquet(landing).join(touched, on="acq_id", how="left_semi")
-        landed = landed.filter(micros("ts") >= F.lit(earliest)).select(*S.READING_COLUMNS)
+        landed = landed.filter(F.col("ts") >= F.timestamp_micros(F.lit(earliest))).select(*S.READING_COLUMNS)
         rows = SE.session_rows(landed, acquisitions).join(rejected, on="acq_id", how="left_anti")
         rows = SE.materialize(rows)
         V.write_version(build(rows, tares, wanted, acquisitions), f"{out}/derived", batch_id)

@@ -42,9 +42,3 @@ def latest_by_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     newest = versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return versions.join(newest, on=keys + ["batch_id"], how="left_semi").drop("batch_id")
-
-
-def merge_partials(versions: DataFrame, keys: Sequence[str], merge) -> DataFrame:
-    """Combine per-batch partial aggregates of each key with ``merge`` (a list
-    of aggregate columns over the stored partial columns)."""
-    return versions.groupBy(*keys).agg(*merge)
