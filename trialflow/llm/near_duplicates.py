@@ -32,6 +32,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 #: Texts of a band that one task compares with its leaders at a time.
 PIECE = 2_000
+#: Texts of other components that a text is checked against per band and pass.
+PARTNERS = 3
 #: Agreement of signatures from which a pair is checked: four standard deviations
 #: of the estimate below the threshold.
 ALIKE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
@@ -154,7 +156,7 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compare_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For any two components that meet in a group, their most alike pairs."""
+    """Each text with those of other components in its group most like it."""
     for rows in _whole_groups(batches):
         signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
         node, root = rows["node"].to_numpy(), pd.factorize(rows["root"])[0]
@@ -165,10 +167,12 @@ def _compare_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             same = np.zeros((len(at), len(at)), np.uint8)
             for place in places:
                 same += place[:, None] == place
-            i, j = np.nonzero((same >= ALIKE * len(places)) & (names[:, None] < names))
+            same[names[:, None] == names] = 0
+            # Each text with the few it resembles most, so pairs grow with the texts.
+            near = np.argsort(-same.astype(np.int16), axis=1, kind="stable")[:, :PARTNERS]
+            i, j = np.nonzero(np.take_along_axis(same, near, axis=1) >= ALIKE * len(places))
             if len(i):
-                found = pd.DataFrame({"x": names[i], "y": names[j], "same": same[i, j], "a": node[at[i]], "b": node[at[j]]})
-                out.append(found.sort_values("same", ascending=False).groupby(["x", "y"]).head(3)[["a", "b"]])
+                out.append(pd.DataFrame({"a": node[at[i]], "b": node[at[near[i, j]]]}))
         if out:
             yield pd.concat(out)
 
@@ -224,8 +228,9 @@ def _overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The pairs of nodes whose bags of windows are similar enough."""
-    both = pairs.join(bags.select(F.col("node").alias("b"), F.col("bag").alias("y")).hint("merge"), "b")
-    both = both.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("x")).hint("merge"), "a")
+    left = keep_likely(bags, "node", pairs.select("a")).select(F.col("node").alias("a"), F.col("bag").alias("x"))
+    right = keep_likely(bags, "node", pairs.select("b")).select(F.col("node").alias("b"), F.col("bag").alias("y"))
+    both = pairs.join(right, "b").join(left, "a")
     return both.select("a", "b", "x", "y").mapInPandas(_overlap, "a binary, b binary")
 
 
