@@ -177,25 +177,25 @@ def _compare_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             yield pd.concat(out)
 
 
-def _bridges(members: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def _bridges(members: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs of nodes that look alike but belong to different components."""
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
     pieces = F.ceil(F.col("size") / PIECE).cast("int")
-    rows = members.join(mixed, "bucket").join(nodes.select("node", "signature"), "node")
+    rows = members.join(mixed, "bucket").join(signatures, "node")
     rows = rows.select("bucket", F.pmod(F.xxhash64("node", "bucket"), pieces).cast("int").alias("piece"), "node", "root", "signature")
     rows = rows.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece")
     pairs = rows.mapInPandas(_compare_components, "a binary, b binary")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _candidates(members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """Distinct pairs of nodes that look alike in some band."""
     pairs = None
     while True:
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         pieces = F.ceil(F.col("size") / PIECE).cast("int")
-        rows = members.join(sizes, "bucket").join(nodes.select("node", "signature"), "node")
+        rows = members.join(sizes, "bucket").join(signatures, "node")
         rows = rows.select("bucket", pieces.alias("pieces"), F.pmod(F.xxhash64("node", "bucket"), pieces).cast("int").alias("piece"), "node", "signature")
         # Every other bucket counts from the far end, which gives other leaders.
         turn = F.when(F.col("bucket") % 2 == 0, F.xxhash64("node")).otherwise(-F.xxhash64("node"))
@@ -270,17 +270,18 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     # Only texts that share a band with another one matter from here on.
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    crowded = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    banded = stored(banded.join(crowded, "bucket"), "bands")
+    crowded = stored(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "crowded-bands")
+    banded = stored(keep_likely(banded, "bucket", crowded).join(crowded, "bucket"), "bands")
     mates = banded.select("node").distinct()
+    signatures = stored(keep_likely(nodes.select("node", "signature"), "node", mates), "alike-signatures")
     bags = keep_likely(rows.select("node", "bag"), "node", mates).join(mates.hint("merge"), "node")
     bags = stored(bags.groupBy("node").agg(F.first("bag").alias("bag")), "alike-bags")
 
-    tried = stored(_candidates(banded, nodes), "alike-pairs")
+    tried = stored(_candidates(banded, signatures), "alike-pairs")
     links = stored(_similar(tried, bags), "links")
     roots = connected_components(links)
     while True:
-        new = stored(_bridges(banded, nodes, roots).join(tried, ["a", "b"], "left_anti"), "alike-pairs")
+        new = stored(_bridges(banded, signatures, roots).join(tried, ["a", "b"], "left_anti"), "alike-pairs")
         more = stored(_similar(new, bags), "links")
         if more.isEmpty():
             break
