@@ -2,6 +2,7 @@
 or single-partition (global) steps."""
 
 import os
+import re
 
 import pytest
 
@@ -37,3 +38,18 @@ def test_plan_has_no_forbidden_steps(spark, data_root, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [step for step in FORBIDDEN if step in plan]
     assert not found, found
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (summaries.run_metrics_report, 1),
+        (summaries.cohort_report, 1),
+        (curves.run_value_ranges, 2),
+        (curves.constant_feed_profile, 3),
+        (curves.regulated_profile, 3),
+    ],
+)
+def test_samples_are_scanned_no_more_than_needed(spark, data_root, job, scans):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^\]]*run_id#", plan)) == scans

@@ -3,7 +3,8 @@
 A run is ``(cohort, run_id)``; its rows are ordered by ``seq`` (file order),
 which can differ from time order.  All per-run values come from one
 ``groupBy`` with partial (map-side) aggregation, so a run with very many rows
-never has to sit in one task; only the few marker rows take a second pass.
+never has to sit in one task; only its marker rows, one per stop signal, are
+gathered.
 """
 
 from __future__ import annotations
@@ -49,18 +50,13 @@ def run_aggregates(samples: DataFrame, threshold_n: float = CONTACT_THRESHOLD_N)
         F.min_by(F.col("t_s"), F.when(F.col("is_stop"), F.col("seq"))).alias("breakthrough_s"),
         _last_t_of("temp_ch1_c").alias("last_ch1_s"),
         _last_t_of("temp_ch2_c").alias("last_ch2_s"),
+        F.collect_list(F.when(F.col("is_stop"), F.struct("seq", "t_s"))).alias("markers"),
     )
 
 
-def stop_after_onset(samples: DataFrame, per_run: DataFrame) -> DataFrame:
-    """Per run, t_s of the first marker row at or after the onset row."""
-    markers = samples.filter(F.col("is_stop")).select(*RUN, "seq", "t_s")
-    return (
-        markers.join(per_run.select(*RUN, "onset_seq"), on=RUN)
-        .filter(F.col("seq") >= F.col("onset_seq"))
-        .groupBy(*RUN)
-        .agg(F.min_by("t_s", "seq").alias("stop_s"))
-    )
+def stop_after_onset():
+    """t_s of a run's first marker row at or after its onset row."""
+    return F.array_min(F.filter("markers", lambda m: m["seq"] >= F.col("onset_seq")))["t_s"]
 
 
 def drill_time(onset, stop, corrected: bool = False):
@@ -84,11 +80,9 @@ def run_metrics(
 ) -> DataFrame:
     """Peaks, temperature rise, onset, stop after onset, drilling time,
     breakthrough and common temperature horizon, one row per run."""
-    samples = clean_samples(samples)
-    per_run = run_aggregates(samples, threshold_n)
-    stops = stop_after_onset(samples, per_run)
     return (
-        per_run.join(stops, on=RUN, how="left")
+        run_aggregates(clean_samples(samples), threshold_n)
+        .withColumn("stop_s", stop_after_onset())
         .withColumn("temp_rise", F.col("peak_temp") - F.col("first_temp"))
         .withColumn("drill_time_s", drill_time("onset_s", "stop_s", corrected))
         .withColumn("horizon_s", horizon())
@@ -143,5 +137,4 @@ def cohort_averages(
         cols.append(
             F.when(F.col("n_runs").isNull(), F.lit(0.0)).otherwise(mean).cast("double").alias(name)
         )
-    names = cohorts.select("cohort").unionByName(metrics.select("cohort")).distinct()
-    return names.join(per_cohort, on="cohort", how="left").select(*cols)
+    return per_cohort.join(cohorts.select("cohort").distinct(), on="cohort", how="full").select(*cols)

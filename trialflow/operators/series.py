@@ -57,11 +57,12 @@ def cut_at_breakthrough(samples: DataFrame) -> DataFrame:
     )
 
 
-def value_envelope(trimmed: DataFrame) -> DataFrame:
+def value_envelope(trimmed: DataFrame, keep=()) -> DataFrame:
     """Per run, the shared and the separate display ranges of force and
     temperature.  ``flN(x) = floor(x / N) * N``; the temperature range never
-    starts below 20; a bound is null when all of its values are."""
-    per_run = trimmed.groupBy(*RUN).agg(
+    starts below 20; a bound is null when all of its values are.  ``keep`` names
+    further columns, with one value per run, to return."""
+    per_run = trimmed.groupBy(*RUN, *keep).agg(
         F.min("force_n").alias("f_min"),
         F.max("force_n").alias("f_max"),
         F.least(F.min("temp_ch1_c"), F.min("temp_ch2_c")).alias("t_min"),
@@ -71,6 +72,7 @@ def value_envelope(trimmed: DataFrame) -> DataFrame:
     t_min = F.col("t_min")
     return per_run.select(
         *RUN,
+        *keep,
         floor_step("f_min", 10).alias("force_lo"),
         (floor_step(g, 10) + 10).alias("force_hi"),
         F.when(t_min.isNotNull(), F.greatest(F.lit(20.0), floor_step(t_min, 10))).alias("temp_lo"),

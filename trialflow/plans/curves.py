@@ -57,31 +57,20 @@ def _profile(spark, root, layout, channels, separate: bool, setpoint: bool) -> D
     cohorts = read_table(spark, root, "cohorts").filter(F.col("layout") == layout)
     cohorts = cohorts.select("cohort", "setpoint_n")
     samples = clean_samples(_samples(spark, root)).join(cohorts.select("cohort"), on="cohort")
-    trimmed = series.trim_to_horizon(samples)
-    ranges = series.value_envelope(trimmed)
-    if separate:
-        ranges = ranges.select(
-            *RUN,
-            F.col("sep_force_lo").alias("force_lo"),
-            F.col("sep_force_hi").alias("force_hi"),
-            F.col("sep_temp_lo").alias("temp_lo"),
-            F.col("sep_temp_hi").alias("temp_hi"),
-        )
-    else:
-        ranges = ranges.select(*RUN, "force_lo", "force_hi", "temp_lo", "temp_hi")
-    breakthrough = series.run_horizons(samples).select(*RUN, "breakthrough_s")
-    out = (
-        series.channel_series(trimmed, channels)
-        .join(breakthrough, on=RUN)
-        .join(ranges, on=RUN)
+    # Horizon, breakthrough and ranges are found per run and joined to its rows once.
+    within = F.col("t_s") <= F.col("horizon_s")
+    per_run = series.value_envelope(
+        samples.join(series.run_horizons(samples), on=RUN).filter(within), keep=["horizon_s", "breakthrough_s"]
     )
-    cols = [*RUN, "channel", "seq", "t_s", "value", "breakthrough_s"]
+    prefix = "sep_" if separate else ""
+    ranges = [F.col(f"{prefix}{c}").alias(c) for c in ("force_lo", "force_hi", "temp_lo", "temp_hi")]
+    per_run = per_run.select(*RUN, "horizon_s", "breakthrough_s", *ranges)
     if setpoint:
-        out = out.join(cohorts, on="cohort").withColumn(
-            "setpoint_n", F.coalesce(F.col("setpoint_n"), F.lit(DEFAULT_SETPOINT_N))
-        )
-        cols.append("setpoint_n")
-    return out.select(*cols, "force_lo", "force_hi", "temp_lo", "temp_hi")
+        setpoints = cohorts.withColumn("setpoint_n", F.coalesce(F.col("setpoint_n"), F.lit(DEFAULT_SETPOINT_N)))
+        per_run = per_run.join(setpoints, on="cohort")
+    extra = ["breakthrough_s", *(["setpoint_n"] if setpoint else []), "force_lo", "force_hi", "temp_lo", "temp_hi"]
+    rows = samples.join(per_run, on=RUN).filter(within).select(*RUN, "seq", "t_s", *channels, *extra)
+    return series.channel_series(rows, channels, extra)
 
 
 def constant_feed_profile(spark: SparkSession, root: str) -> DataFrame:
