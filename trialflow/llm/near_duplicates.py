@@ -171,8 +171,9 @@ def _compare_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             # Each text with the few it resembles most, so pairs grow with the texts.
             near = np.argsort(-same.astype(np.int16), axis=1, kind="stable")[:, :PARTNERS]
             i, j = np.nonzero(np.take_along_axis(same, near, axis=1) >= ALIKE * len(places))
-            if len(i):
-                out.append(pd.DataFrame({"a": node[at[i]], "b": node[at[near[i, j]]]}))
+            if len(i):  # two texts may have chosen each other
+                pairs = np.unique(np.sort(np.stack([i, near[i, j]]), axis=0), axis=1)
+                out.append(pd.DataFrame({"a": node[at[pairs[0]]], "b": node[at[pairs[1]]]}))
         if out:
             yield pd.concat(out)
 
