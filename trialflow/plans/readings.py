@@ -106,10 +106,10 @@ def force_feed_join(spark: SparkSession, root: str) -> DataFrame:
 
 def idle_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings captured while no run was open, counted per session and kind."""
-    rows = SG.timed(_distinct(spark, root))
-    inside = _assigned(spark, root).select("acq_id", "seq")
-    idle = rows.join(inside, on=["acq_id", "seq"], how="left_anti")
-    return idle.groupBy("acq_id", "kind").agg(F.count(F.lit(1)).alias("n_idle"))
+    captured = SG.timed(_distinct(spark, root)).select("acq_id", "kind", F.lit(1).alias("n"))
+    inside = _assigned(spark, root).select("acq_id", "kind", F.lit(-1).alias("n"))
+    idle = captured.unionByName(inside).groupBy("acq_id", "kind").agg(F.sum("n").alias("n_idle"))
+    return idle.filter(F.col("n_idle") > 0)
 
 
 def ingest_samples(readings: DataFrame, acquisitions: DataFrame) -> DataFrame:
