@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["readings", "acquisitions", "cohorts", "trial_files", "trial_samples", "run_materials"]
+TABLES = ["readings", "acquisitions", "cohorts", "trial_files", "trial_samples", "run_materials", "followup_samples", "followup_materials"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

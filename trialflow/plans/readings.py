@@ -158,6 +158,11 @@ def dedupe_readings(spark: SparkSession, root: str, out: str | None = None) -> D
     return store.read_back(spark, rows, out)
 
 
+def failing_readings(readings: DataFrame) -> DataFrame:
+    """Readings that fail validation, with the reason."""
+    return SG.classify(readings).filter(F.col("reason").isNotNull()).select("acq_id", "seq", "kind", "reason")
+
+
 def quarantine_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate readings: valid ones to ``<out>/clean``, failing ones with
     their reason to ``<out>/quarantine``; returns the quarantine table."""

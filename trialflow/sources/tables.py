@@ -14,6 +14,7 @@ from trialflow import schema as S
 _FIXED = {
     "readings": S.READINGS,
     "trial_samples": S.SAMPLES,
+    "followup_samples": S.SAMPLES,
     "trial_files": S.TRIAL_FILES,
 }
 
