@@ -9,7 +9,7 @@ Signatures meet in bands.  Within a band every text is first compared with a few
 leaders instead of with all others, and pairs that look alike are checked on
 the bags themselves.  The links found make connected components.  Bands that
 still hold texts of several components are then searched for the most alike
-pairs between these, until no further link joins any.  Equal texts are one node
+pairs between these, until no pair is left that could join any.  Equal texts are one node
 throughout, however many there are.
 """
 
@@ -32,11 +32,14 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 #: Texts of a band that one task compares with its leaders at a time.
 PIECE = 2_000
-#: Texts of other components that a text is checked against per band and pass.
+#: Pairs that lead out of a component and are checked first, per band and pass.
+#: Each further pass lets more through, until none is held back.
 PARTNERS = 3
 #: Agreement of signatures from which a pair is checked: four standard deviations
 #: of the estimate below the threshold.
 ALIKE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
+#: Bins of the finer sketch that tells which of the alike pairs to check.
+BINS = 512
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -155,38 +158,95 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held
 
 
-def _compare_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each text with those of other components in its group most like it."""
-    for rows in _whole_groups(batches):
-        signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-        node, root = rows["node"].to_numpy(), pd.factorize(rows["root"])[0]
-        cuts = np.flatnonzero((np.diff(rows["bucket"]) != 0) | (np.diff(rows["piece"]) != 0)) + 1
-        out = []
-        for at in np.split(np.arange(len(rows)), cuts):
-            places, names = signature[at].T, root[at]
-            same = np.zeros((len(at), len(at)), np.uint8)
-            for place in places:
-                same += place[:, None] == place
-            same[names[:, None] == names] = 0
-            # Each text with the few it resembles most, so pairs grow with the texts.
-            near = np.argsort(-same.astype(np.int16), axis=1, kind="stable")[:, :PARTNERS]
-            i, j = np.nonzero(np.take_along_axis(same, near, axis=1) >= ALIKE * len(places))
-            if len(i):  # two texts may have chosen each other
-                pairs = np.unique(np.sort(np.stack([i, near[i, j]]), axis=0), axis=1)
-                out.append(pd.DataFrame({"a": node[at[pairs[0]]], "b": node[at[pairs[1]]]}))
-        if out:
+def bin_sketch(bag: np.ndarray) -> np.ndarray:
+    """One byte per bin: the least of the bag's hashes that fall into it, 0 if none.
+
+    Repeats of a window count as further elements, so two sketches agree in about
+    as many of the bins in use as their bags overlap.
+    """
+    bag = np.sort(bag).astype(np.uint64)
+    first = np.flatnonzero(np.concatenate([[True], np.diff(bag) != 0])[: len(bag)])
+    copy = np.arange(len(bag)) - np.repeat(first, np.diff(np.append(first, len(bag))))
+    drawn = mix(bag + copy.astype(np.uint64) * _STEP)
+    least = np.full(BINS, np.iinfo(np.uint64).max)
+    np.minimum.at(least, (drawn % np.uint64(BINS)).astype(np.int64), drawn >> np.uint64(9))
+    return np.where(least == np.iinfo(np.uint64).max, 0, 1 + least % np.uint64(255)).astype(np.uint8)
+
+
+def _sketch_bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        bags = [np.frombuffer(b, np.uint32) for b in batch["bag"]]
+        sketches = [bin_sketch(b).tobytes() for b in bags]
+        yield batch[["node", "signature"]].assign(sketch=sketches, windows=[len(b) for b in bags])
+
+
+def likely_overlap(sketch: np.ndarray, windows: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Estimated overlap of the pairs (i, j); 0 where it is over four standard
+    deviations (and one bin) below the threshold."""
+    found = np.zeros(len(i))
+    for at in range(0, len(i), 10_000):
+        x, y = i[at : at + 10_000], j[at : at + 10_000]
+        used = np.count_nonzero(sketch[x] | sketch[y], axis=1)
+        share = (np.count_nonzero(sketch[x] == sketch[y], axis=1) - (BINS - used)) / used
+        # Bins in use are a sample of all windows of a pair at the threshold.
+        seen = np.minimum(used / ((windows[x] + windows[y]) / (1 + SIMILARITY)), 1)
+        error = 4 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / used * (1 - seen)) + 1 / used
+        found[at : at + 10_000] = np.where(share >= SIMILARITY - error, share, 0)
+    return found
+
+
+def strongest_pairs(i: np.ndarray, j: np.ndarray, overlap: np.ndarray, root: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The pairs among the ``width`` strongest of either component, and whether
+    any was held back."""
+    order = np.argsort(-overlap, kind="stable")[: np.count_nonzero(overlap)]
+    i, j = i[order], j[order]
+    ends = np.stack([root[i], root[j]], axis=1).ravel()
+    rank = pd.Series(ends).groupby(ends).cumcount().to_numpy().reshape(-1, 2).min(axis=1)
+    return i[rank < width], j[rank < width], bool((rank >= width).any())
+
+
+def _compare_components(width: int):
+    """Most alike pairs between the components of each group.  A null pair tells
+    that a group holds more pairs than ``width`` let through."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_groups(batches):
+            signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+            sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+            node, windows, root = rows["node"].to_numpy(), rows["windows"].to_numpy(), pd.factorize(rows["root"])[0]
+            cuts = np.flatnonzero((np.diff(rows["bucket"]) != 0) | (np.diff(rows["piece"]) != 0)) + 1
+            out, more = [], False
+            for at in np.split(np.arange(len(rows)), cuts):
+                # Pairs within the largest component, often most of a group, are left out.
+                names, largest = root[at], np.bincount(root[at]).argmax()
+                rest = np.flatnonzero(names != largest)
+                same = np.zeros((len(rest), len(at)), np.uint8)
+                for place in signature[at].T:
+                    same += place[rest, None] == place
+                apart = (names == largest) | ((names[rest, None] != names) & (rest[:, None] < np.arange(len(at))))
+                i, j = np.nonzero((same >= ALIKE * signature.shape[1]) & apart)
+                i = rest[i]
+                overlap = likely_overlap(sketch[at], windows[at], i, j)
+                i, j, held = strongest_pairs(i, j, overlap, names, width)
+                out.append(pd.DataFrame({"a": node[at[i]], "b": node[at[j]]}))
+                more |= held
+            if more:
+                out.append(pd.DataFrame({"a": [None], "b": [None]}))
             yield pd.concat(out)
 
+    return compare
+
 
-def _bridges(members: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
+def _bridges(members: DataFrame, sketches: DataFrame, roots: DataFrame, width: int) -> DataFrame:
     """Pairs of nodes that look alike but belong to different components."""
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
     pieces = F.ceil(F.col("size") / PIECE).cast("int")
-    rows = members.join(mixed, "bucket").join(signatures, "node")
-    rows = rows.select("bucket", F.pmod(F.xxhash64("node", "bucket"), pieces).cast("int").alias("piece"), "node", "root", "signature")
+    rows = members.join(mixed, "bucket").join(sketches, "node")
+    rows = rows.select("bucket", F.pmod(F.xxhash64("node", "bucket"), pieces).cast("int").alias("piece"), "node", "root", "signature", "sketch", "windows")
     rows = rows.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece")
-    pairs = rows.mapInPandas(_compare_components, "a binary, b binary")
+    pairs = rows.mapInPandas(_compare_components(width), "a binary, b binary")
+    # F.least skips nulls, so a null pair stays one.
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -281,13 +341,19 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     tried = stored(_candidates(banded, signatures), "alike-pairs")
     links = stored(_similar(tried, bags), "links")
     roots = connected_components(links)
+    sketches = signatures.join(bags, "node").mapInPandas(_sketch_bags, "node binary, signature binary, sketch binary, windows int")
+    sketches = stored(sketches, "alike-sketches")
+    width = PARTNERS
     while True:
-        new = stored(_bridges(banded, signatures, roots).join(tried, ["a", "b"], "left_anti"), "alike-pairs")
+        found = stored(_bridges(banded, sketches, roots, width).join(tried, ["a", "b"], "left_anti"), "alike-pairs")
+        new = found.where("a is not null")
         more = stored(_similar(new, bags), "links")
-        if more.isEmpty():
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = connected_components(links)
+        if found.where("a is null").isEmpty():
             break
-        tried, links = tried.union(new), links.union(more)
-        roots = connected_components(links)
+        tried, width = tried.union(new), width * 16
     members = nodes.select("node", "least", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = members.groupBy("root").agg(F.min("least").alias("group_id"), F.sum("size").alias("n")).where("n > 1")
     shared = members.join(groups, "root").select("node", "group_id", F.lit(True).alias("shared"))
