@@ -38,6 +38,8 @@ PARTNERS = 3
 #: Agreement of signatures from which a pair is checked: four standard deviations
 #: of the estimate below the threshold.
 ALIKE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
+#: Characters of the texts read at a time, and windows that draw points together.
+BATCH_CHARS, SLICE = 1_000_000, 1 << 17
 #: Bins of the finer sketch that tells which of the alike pairs to check.
 BINS = 512
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -52,27 +54,31 @@ def bag_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, n
     they share.  Processes run until their next point cannot enter the
     signature any more.  Bags without elements keep zeros.
     """
+    best = np.full((n, places), np.inf)
+    for at in range(0, len(element), SLICE):
+        _draw_points(owner[at : at + SLICE], element[at : at + SLICE], weight[at : at + SLICE], best)
+    return np.where(np.isinf(best), np.uint64(0), mix(np.where(np.isinf(best), 0, best).view(np.uint64)))
+
+
+def _draw_points(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, best: np.ndarray) -> None:
+    """Enter the earliest points of the elements into ``best`` (bags x places)."""
+    places = best.shape[1]
     parts, k = [], 0
     while (has := weight >> k > 0).any():
         parts.append((owner[has], mix(element[has] + np.uint64(int(_STEP) * k % 2**64)), np.full(has.sum(), k), weight[has]))
         k += 1
-    if not parts:
-        return np.zeros((n, places), np.uint64)
     own, seed, power, limit = (np.concatenate(x) for x in zip(*parts, strict=True))
     time = np.zeros(len(own))
-    best = np.full(n * places, np.inf)
     while len(own):
         seed = mix(seed + _STEP)
         time = time - np.log(((seed >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / (1 << power)
-        live = time < best.reshape(n, places).max(axis=1)[own]
+        live = time < best.max(axis=1)[own]
         own, seed, power, limit, time = own[live], seed[live], power[live], limit[live], time[live]
         draw = mix(seed ^ _STEP)
         level = (1 << power) + ((draw >> np.uint64(32)) % (np.uint64(1) << power.astype(np.uint64))).astype(np.int64)
         counts = level <= limit
         place = own * places + (draw % np.uint64(places)).astype(np.int64)
-        np.minimum.at(best, place[counts], time[counts])
-    best = best.reshape(n, places)
-    return np.where(np.isinf(best), np.uint64(0), mix(np.where(np.isinf(best), 0, best).view(np.uint64)))
+        np.minimum.at(best.reshape(-1), place[counts], time[counts])
 
 
 def _windows(text: str | None) -> tuple[bytes, np.ndarray]:
@@ -86,7 +92,9 @@ def _windows(text: str | None) -> tuple[bytes, np.ndarray]:
 
 def _read_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for whole in batches:
-        for batch in (whole.iloc[i : i + 500] for i in range(0, len(whole), 500)):
+        # Long texts are read in smaller batches.
+        part = np.cumsum([len(text or "") for text in whole["text"]]) // BATCH_CHARS
+        for _, batch in whole.groupby(part):
             digests, bags = zip(*map(_windows, batch["text"]), strict=True)
             owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
             flat = np.concatenate(bags)
