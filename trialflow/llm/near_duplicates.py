@@ -9,7 +9,8 @@ Signatures meet in bands.  Within a band every text is first compared with a few
 leaders instead of with all others, and pairs that look alike are checked on
 the bags themselves.  The links found make connected components.  Bands that
 still hold texts of several components are then searched for the most alike
-pairs between these, until no pair is left that could join any.  Equal texts are one node
+pairs between these, until no pair is left that could join any.  A large band is
+searched in blocks that together hold every such pair.  Equal texts are one node
 throughout, however many there are.
 """
 
@@ -30,7 +31,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Bands of signature places: a pair at the threshold shares one in 99.997 %.
 BANDS, ROWS = 20, 4
-#: Texts of a band that one task compares with its leaders at a time.
+#: Texts of a band that are compared with their leaders at a time, and texts on
+#: either side of a block.
 PIECE = 2_000
 #: Pairs that lead out of a component and are checked first, per band and pass.
 #: Each further pass lets more through, until none is held back.
@@ -214,26 +216,28 @@ def strongest_pairs(i: np.ndarray, j: np.ndarray, overlap: np.ndarray, root: np.
 
 
 def _compare_components(width: int):
-    """Most alike pairs between the components of each group.  A null pair tells
-    that a group holds more pairs than ``width`` let through."""
+    """Most alike pairs between the components of each group: texts that ``seek``
+    against those ``sought``.  A null pair tells that a group holds more pairs
+    than ``width`` let through."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(batches):
             signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
             sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
             node, windows, root = rows["node"].to_numpy(), rows["windows"].to_numpy(), pd.factorize(rows["root"])[0]
+            seek, sought, largest = (rows[c].to_numpy(bool) for c in ("seek", "sought", "largest"))
             cuts = np.flatnonzero((np.diff(rows["bucket"]) != 0) | (np.diff(rows["piece"]) != 0)) + 1
             out, more = [], False
             for at in np.split(np.arange(len(rows)), cuts):
-                # Pairs within the largest component, often most of a group, are left out.
-                names, largest = root[at], np.bincount(root[at]).argmax()
-                rest = np.flatnonzero(names != largest)
-                same = np.zeros((len(rest), len(at)), np.uint8)
+                x, y = np.flatnonzero(seek[at]), np.flatnonzero(sought[at])
+                same = np.zeros((len(x), len(y)), np.uint8)
                 for place in signature[at].T:
-                    same += place[rest, None] == place
-                apart = (names == largest) | ((names[rest, None] != names) & (rest[:, None] < np.arange(len(at))))
+                    same += place[x, None] == place[y]
+                # Two texts that both seek meet twice; the lesser one's search counts.
+                names, order = root[at], np.argsort(np.argsort(node[at]))
+                apart = (names[x, None] != names[y]) & (largest[at[y]] | (order[x, None] < order[y]))
                 i, j = np.nonzero((same >= ALIKE * signature.shape[1]) & apart)
-                i = rest[i]
+                i, j = x[i], y[j]
                 overlap = likely_overlap(sketch[at], windows[at], i, j)
                 i, j, held = strongest_pairs(i, j, overlap, names, width)
                 out.append(pd.DataFrame({"a": node[at[i]], "b": node[at[j]]}))
@@ -245,21 +249,43 @@ def _compare_components(width: int):
     return compare
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """Members (bucket, node, root) of buckets with several components, dealt to blocks.
+
+    Pairs within the largest component, often most of a bucket, need no search.
+    Its other texts seek, and all are sought.  Either side is cut into parts of
+    about ``PIECE``, and every part of one meets every part of the other in a block
+    (``piece``).  While few texts seek, the rows stay below twice the members.
+    """
+    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("top")).where("top.n < size")
+    mixed = mixed.select(
+        "bucket",
+        F.col("top.root").alias("top"),
+        F.ceil((F.col("size") - F.col("top.n")) / PIECE).alias("across"),
+        F.ceil(F.col("size") / PIECE).alias("down"),
+    )
+    rows = members.join(mixed, "bucket").withColumn("largest", F.col("root") == F.col("top"))
+    rows = rows.withColumn("i", F.pmod(F.xxhash64("node", "bucket"), "across")).withColumn("j", F.pmod(F.xxhash64("bucket", "node"), "down"))
+    block = lambda i, j, seek, sought: F.struct((i * F.col("down") + j).alias("piece"), seek.alias("seek"), sought.alias("sought"))
+    as_sought = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda i: block(i, F.col("j"), ~F.col("largest") & (i == F.col("i")), F.lit(True)))
+    elsewhere = F.filter(F.sequence(F.lit(0), F.col("down") - 1), lambda j: ~F.col("largest") & (j != F.col("j")))
+    as_seeking = F.transform(elsewhere, lambda j: block(F.col("i"), j, F.lit(True), F.lit(False)))
+    return rows.select("bucket", "node", "root", "largest", F.explode(F.concat(as_sought, as_seeking)).alias("at")).select("bucket", "node", "root", "largest", "at.*")
+
+
 def _bridges(members: DataFrame, sketches: DataFrame, roots: DataFrame, width: int) -> DataFrame:
     """Pairs of nodes that look alike but belong to different components."""
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    pieces = F.ceil(F.col("size") / PIECE).cast("int")
-    rows = members.join(mixed, "bucket").join(sketches, "node")
-    rows = rows.select("bucket", F.pmod(F.xxhash64("node", "bucket"), pieces).cast("int").alias("piece"), "node", "root", "signature", "sketch", "windows")
-    rows = rows.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece")
+    rows = _blocks(members).join(sketches, "node").repartition("bucket", "piece").sortWithinPartitions("bucket", "piece")
     pairs = rows.mapInPandas(_compare_components(width), "a binary, b binary")
     # F.least skips nulls, so a null pair stays one.
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _candidates(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Distinct pairs of nodes that look alike in some band."""
+    """Distinct pairs of nodes that look alike in some band: enough to link most
+    texts of a group, not all pairs there are."""
     pairs = None
     while True:
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
