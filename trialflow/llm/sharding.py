@@ -3,8 +3,8 @@
 Equal texts form groups that stay together.  Groups are hashed into a fixed
 number of parcels, and a parcel goes to the shard where the dot product of its
 (bytes, tokens, rows) with the capacity left is highest.  Only the parcels'
-sums reach the driver, as many at any input size.  A parcel that a very large
-group makes heavy is split into slices of rows, which are placed one by one.
+sums reach the driver, as many at any input size.  A very large group has a parcel
+of its own, split into slices of rows, which are placed one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from trialflow.operators.ordered import number_rows
 
 #: Parcels per shard; an average parcel holds 1/256 of a shard.
 PARCELS_PER_SHARD = 256
-#: Slices of a parcel: each of its rows has one by its key.
+#: Slices of a very large group: each of its rows has one by its key.
 SLICES = 64
 
 
@@ -55,21 +55,26 @@ def assign_shards(docs: DataFrame, shards: int = 16, text: str = "text", key: st
         (F.octet_length(body) + 1).cast("long").alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"),
         (F.length(body) - F.length(F.replace(body, F.lit(" "), F.lit(""))) + 1).cast("long").alias("tokens"),
-        F.pmod(F.xxhash64(body), F.lit(n_parcels)).cast("int").alias("parcel"),
-        F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(SLICES)).cast("int").alias("slice"),
+        F.xxhash64(body).alias("group"),
     )
     rows = stored(rows, "shard-rows")
-    sums = rows.groupBy("parcel", "slice").agg(F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
-    parts = sums.orderBy("parcel", "slice").toPandas()  # at most parcels x slices
-    vectors = parts[["bytes", "tokens", "rows"]].to_numpy(float)
-    # Parcels beyond an eighth of a shard are placed slice by slice.
-    whole = parts.groupby("parcel")[["bytes", "tokens", "rows"]].transform("sum").to_numpy(float)
-    heavy = (8 * whole > np.maximum(vectors.sum(axis=0), 1) / shards).any(axis=1) if len(parts) else np.zeros(0, bool)
-    unit = parts["parcel"] * (SLICES + 1) + np.where(heavy, parts["slice"] + 1, 0)
-    units, where = np.unique(unit, return_inverse=True)
-    totals = np.zeros((len(units), 3))
-    np.add.at(totals, where, vectors)
-    parts["shard"] = pack_vectors(totals, shards)[where] if len(parts) else np.zeros(0, np.int32)
+    size = [F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
+    total = rows.agg(*size).first()
+    # Groups beyond an eighth of a shard: at most eight per shard and dimension.
+    large = rows.groupBy("group").agg(*size).where(" or ".join(f"8D * {shards} * {c} > {total[c] or 0}" for c in ("bytes", "tokens", "rows")))
+    large = [(r["group"], n_parcels + i) for i, r in enumerate(large.select("group").collect())]
+    own = docs.sparkSession.createDataFrame(large, "group long, own int")
+    rows = rows.join(F.broadcast(own), "group", "left").select(
+        "key",
+        "size",
+        "text_crc32",
+        "tokens",
+        F.coalesce("own", F.pmod("group", F.lit(n_parcels)).cast("int")).alias("parcel"),
+        F.when(F.col("own").isNull(), 0).otherwise(F.pmod(F.xxhash64("key", F.lit(1)), F.lit(SLICES)).cast("int")).alias("slice"),
+    )
+    parts = rows.groupBy("parcel", "slice").agg(*size).orderBy("parcel", "slice").toPandas()  # bounded by the parameters
+    totals = parts[["bytes", "tokens", "rows"]].to_numpy(float)
+    parts["shard"] = pack_vectors(totals, shards) if len(parts) else np.zeros(0, np.int32)
     plan_type = T.StructType([T.StructField(c, T.IntegerType()) for c in ("parcel", "slice", "shard")])
     plan = docs.sparkSession.createDataFrame([tuple(map(int, r)) for r in parts[["parcel", "slice", "shard"]].to_numpy()], plan_type)
     placed = rows.join(F.broadcast(plan), ["parcel", "slice"])  # its size is fixed by the parameters
