@@ -142,7 +142,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", key: str =
     return best.select(F.col("doc").alias(key), F.col("item").alias(item_key), "coverage", "words")
 
 
-def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; rows without a key stay."""
-    leaks = find_leaks(docs, items, text, key, **options).select(key).distinct()
-    return docs.join(leaks, key, "left_anti")
+def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, whether they have a key or not."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-docs")
+    leaks = find_leaks(numbered, items, text, "_row", **options).select("_row").distinct()
+    return numbered.join(leaks, "_row", "left_anti").drop("_row")
