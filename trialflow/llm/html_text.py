@@ -157,6 +157,16 @@ def main_text(page: str | None) -> str:
     depth = 0
     while all(len(b.elements) > depth + 1 and b.elements[depth] == top.elements[depth] for b in near):
         depth += 1
+    # One long paragraph must not shut out the others: an enclosing article counts
+    # whole, and so does an element below the body with further content.
+    marked = [i for i, name in enumerate(top.path[:depth], 1) if name in ("article", "main")]
+    if marked:
+        depth = marked[-1]
+    else:
+        branch = next((i for i, name in enumerate(top.path[:depth], 1) if name not in ("html", "body")), depth)
+        inside = [b for b in content if b.elements[:branch] == top.elements[:branch]]
+        while depth > branch and any(b.elements[:depth] != top.elements[:depth] for b in inside):
+            depth -= 1
     article = top.elements[:depth]
     if set(top.path[:depth]) <= {"html", "body"}:  # no element of its own
         free = [b for b in free if b.path in chosen or b.path[-1:] == ("p",) or _HEADINGS & set(b.path)]
