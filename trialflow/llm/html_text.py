@@ -44,26 +44,29 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 class Block(NamedTuple):
     """One block of text: tag names of the block elements around it, which
-    elements of the page those are, and whether page furniture holds it."""
+    elements of the page those are, whether page furniture holds it, and which
+    elements around it have names that suggest furniture."""
 
     path: tuple[str, ...]
     elements: tuple[int, ...]
     furniture: bool
+    named: tuple[int, ...]
     text: str
 
 
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in page order, with character references decoded."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, int]] = []  # open elements: name, furniture, start
+    stack: list[tuple[str, bool, bool, int]] = []  # open elements: name, furniture, named like it, start
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            around = [(name, start) for name, _, start in stack if name not in _INLINE]
-            blocks.append(Block(tuple(n for n, _ in around), tuple(i for _, i in around), any(off for _, off, _ in stack), text))
+            around = [(name, start) for name, *_, start in stack if name not in _INLINE]
+            named = tuple(start for *_, named, start in stack if named)
+            blocks.append(Block(tuple(n for n, _ in around), tuple(i for _, i in around), any(off for _, off, *_ in stack), named, text))
 
     def close(upto: int) -> None:
         if any(name not in _INLINE for name, *_ in stack[upto:]):
@@ -106,12 +109,13 @@ def text_blocks(page: str) -> list[Block]:
             continue
         names = {w for m in _NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
         root = name in ("html", "body", "main", "article")
-        stack.append((name, name in _FURNITURE and not (name == "header" and _in_article(stack)) or not root and bool(names & _FURNITURE_NAMES), at))
+        own = {"header"} if _in_article(stack) else set()  # an article's header holds its headline
+        stack.append((name, name in _FURNITURE - own, not root and bool(names & _FURNITURE_NAMES - own), at))
     end_block()
     return blocks
 
 
-def _in_article(stack: list[tuple[str, bool, int]]) -> bool:
+def _in_article(stack: list[tuple[str, bool, bool, int]]) -> bool:
     return any(name in ("article", "main") for name, *_ in stack)
 
 
@@ -119,7 +123,7 @@ def path_ratios(blocks: list[Block]) -> np.ndarray:
     """Fused ratio of each block: text per node and punctuation per node of its
     path, each smoothed over the neighbouring blocks."""
     length, marks, nodes = {}, {}, {}
-    for path, _, _, text in blocks:
+    for path, *_, text in blocks:
         length[path] = length.get(path, 0) + len(text)
         marks[path] = marks.get(path, 0) + len(_PUNCTUATION.findall(text))
         nodes[path] = nodes.get(path, 0) + 1
@@ -131,6 +135,27 @@ def path_ratios(blocks: list[Block]) -> np.ndarray:
     return smooth(text_ratio) * (1 + smooth(mark_ratio))
 
 
+def _without_furniture(blocks: list[Block], ratios: np.ndarray) -> list[bool]:
+    """Whether each block is free of page furniture.
+
+    A name marks an element as furniture only if the page has content without it:
+    text of high ratio, and at least a tenth as much as the element holds.
+    """
+    held: dict[int, int] = {}
+    for b in blocks:
+        for element in () if b.furniture else b.named:
+            held[element] = held.get(element, 0) + len(b.text)
+    bar, kept = min(ratios.std(), ratios.max()) if len(blocks) else 0.0, set()
+    free = lambda: [not b.furniture and kept.issuperset(b.named) for b in blocks]
+    content = lambda: sum(len(b.text) for b, f, r in zip(blocks, free(), ratios, strict=True) if f and r >= bar)
+    left = content()
+    for element in sorted(held):  # outer elements first
+        if left * 10 < held[element]:
+            kept.add(element)
+            left = content()
+    return free()
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, joined by line feeds.
 
@@ -140,13 +165,16 @@ def main_text(page: str | None) -> str:
     never does.  Null, empty and text-free pages give an empty string.
     """
     blocks = text_blocks(page or "")
-    free = [b for b in blocks if not b.furniture]
-    if not free:
+    if not blocks:
         return ""
     ratios = path_ratios(blocks)
+    open_to = _without_furniture(blocks, ratios)
+    free = [b for b, is_free in zip(blocks, open_to, strict=True) if is_free]
+    if not free:
+        return ""
     best: dict[tuple[str, ...], float] = {}
-    for block, ratio in zip(blocks, ratios, strict=True):
-        if not block.furniture:
+    for block, ratio, is_free in zip(blocks, ratios, open_to, strict=True):
+        if is_free:
             best[block.path] = max(best.get(block.path, 0.0), float(ratio))
     bar = min(float(ratios.std()), max(best.values()))
     chosen = {path for path, ratio in best.items() if ratio >= bar and not _HEADINGS & set(path)} or set(best)
