@@ -9,14 +9,18 @@ scored by both, and those that read like a known format are reported too.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialflow.llm.tables import stored
+
 #: Kinds in reporting order, with the least length of the part that counts.
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -25,6 +29,8 @@ KINDS = ("assign", "access", "hex", "format")
 MIN_VALUE = 12
 #: Runs that the inferred formats are asked about.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Mean log2 probability of characters drawn evenly from 64: no format reads worse.
+RANDOM = -6.0
 #: Character classes that the automata read, with their number of characters.
 _CLASSES = {"0": 10, "a": 6, "g": 20, "A": 6, "G": 20}
 _CLASS_OF = str.maketrans(
@@ -131,12 +137,13 @@ class CredentialFormats:
     gives to nearly all of its own examples as the bar for new ones."""
 
     def __init__(self, credentials: list[str], ordinary: list[str]):
-        half = len(credentials) // 2
-        self.format = FormatAutomaton(credentials[:half]) if half >= 20 else None
+        self.format = FormatAutomaton(credentials) if credentials else None
         if self.format:
             self.ordinary = FormatAutomaton(ordinary)
-            own = sorted(map(self.format.score, credentials[half:]))
-            self.bar = own[len(own) // 50]
+            # Either half is scored by what the other one teaches.
+            halves = [credentials[::2], credentials[1::2] or credentials]
+            own = sorted(s for learn, ask in (halves, halves[::-1]) for s in map(FormatAutomaton(learn).score, ask))
+            self.bar = max(own[len(own) // 50], RANDOM)
 
     def matches(self, run: str) -> bool:
         if self.format is None or not any(c.isdigit() for c in run):
@@ -155,29 +162,33 @@ class CredentialFormats:
         return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-def learn_formats(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, examples: int = 400) -> CredentialFormats:
+def learn_formats(docs: DataFrame, text: str = "text", examples: int = 400) -> CredentialFormats:
     """Infer the credential formats of a corpus.
 
-    The examples come from at most about ``sample_docs`` texts, chosen by hash,
-    and at most ``examples`` different values of either class are used.
+    All texts are searched for examples.  Of the different values of either class,
+    the ``examples`` with the least hashes are used, or all if there are fewer.
     """
-    total = docs.count()
-    share = min(1.0, sample_docs / max(1, total))
-    chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else docs
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, plain = set(), set()
+        known, plain = {}, {}
+
+        def add(values: dict[str, int], new: Iterable[str]) -> None:
+            values.update((v, xxhash.xxh64_intdigest(v) >> 1) for v in new)
+            if len(values) > 20 * examples:
+                least = heapq.nsmallest(examples, values.items(), key=lambda x: (x[1], x[0]))
+                values.clear()
+                values.update(least)
+
         for batch in batches:
             for t in batch["text"]:
                 spans = fixed_spans(t or "")
-                known.update(ASSIGN.match(t, s)[2] if kind == "assign" else t[s:e] for s, kind, e in spans)
-                if len(plain) < 20 * examples:
-                    plain.update(m[0] for m in CANDIDATE.finditer(t or "") if not any(s < m.end() and m.start() < e for s, _, e in spans))
-        rows = [(v, True) for v in known] + [(v, False) for v in plain]
-        yield pd.DataFrame(rows, columns=["value", "secret"]).astype({"value": str, "secret": bool})
-
-    found = chosen.select(F.col(text).alias("text")).mapInPandas(collect, "value string, secret boolean").distinct()
-    pick = lambda secret: [r.value for r in found.where(F.col("secret") == secret).orderBy(F.xxhash64("value"), "value").limit(examples).collect()]
+                add(known, [ASSIGN.match(t, s)[2] if kind == "assign" else t[s:e] for s, kind, e in spans])
+                add(plain, [m[0] for m in CANDIDATE.finditer(t or "") if not any(s < m.end() and m.start() < e for s, _, e in spans)])
+        rows = [(v, h, secret) for values, secret in ((known, True), (plain, False)) for v, h in values.items()]
+        yield pd.DataFrame(rows, columns=["value", "hash", "secret"]).astype({"value": str, "hash": "int64", "secret": bool})
+
+    found = stored(docs.select(F.col(text).alias("text")).mapInPandas(collect, "value string, hash long, secret boolean"), "credential-examples")
+    pick = lambda secret: [r.value for r in found.where(F.col("secret") == secret).distinct().orderBy("hash", "value").limit(examples).collect()]
     return CredentialFormats(pick(True), pick(False))
 
 
