@@ -28,7 +28,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "format")
 MIN_VALUE = 12
 #: Runs that the inferred formats are asked about.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_VALUE},}}")
 #: Mean log2 probability of characters drawn evenly from 64: no format reads worse.
 RANDOM = -6.0
 #: Character classes that the automata read, with their number of characters.
