@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialflow.llm.bpe import encode_texts
@@ -17,11 +17,13 @@ from trialflow.llm.contamination import find_leaks
 from trialflow.llm.credentials import secret_spans
 from trialflow.llm.html_text import extract_text
 from trialflow.llm.katz import katz_scores
+from trialflow.llm.mixing import mix_sources
 from trialflow.llm.near_duplicates import near_duplicate_groups
 from trialflow.llm.neighbours import nearest_neighbours
 from trialflow.llm.sharding import assign_shards
 from trialflow.llm.toxicity import fit_toxicity, score_toxicity
 from trialflow.llm.warc import read_archives, write_archives
+from trialflow.llm.whitening import whiten_embeddings
 from trialflow.session import work_dir
 from trialflow.sources.tables import read_table
 
@@ -105,3 +107,21 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_archives(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every embedding, a row for each."""
+    white = whiten_embeddings(read_table(spark, root, "embeddings"))
+    return white.select(
+        "vec_id", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value"), "n", "deviation", "identity_error"
+    ).select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in a mix of all sources that has half as
+    many words again as all documents; sources weigh 3, 1, 2 and so on by name."""
+    docs = read_table(spark, root, "documents")
+    by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.row_number().over(by_name) - 1) % 3 + 1).alias("weight"))
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda words, piece: words + piece["words"])
+    return mix_sources(docs, weights, share=1.5).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
