@@ -78,15 +78,38 @@ def schedule(sources: DataFrame, slots: int) -> DataFrame:
     return number_rows(every, ["key"], "part", ["slot"], "rank").select("slot", "key", "rank")
 
 
-def _lay_out(rows: DataFrame) -> DataFrame:
-    """Add ``start``: the words before each document in its source's shuffled order."""
+def _lay_out(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the columns of ``plan`` (null for sources that it lacks) and ``start``: the words
+    before each document in its source's shuffled order."""
     rows = rows.withColumn("part", F.floor(F.pmod("mark", F.lit(1 << 40)) * PARTS / (1 << 40)))
     inside = Window.partitionBy("key", "part").orderBy(F.pmod("mark", F.lit(1 << 40)), "mark", "row").rowsBetween(Window.unboundedPreceding, -1)
     across = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("key", "part").agg(F.sum("size").alias("words"))
     offsets = parts.select("key", "part", F.coalesce(F.sum("words").over(across), F.lit(0)).alias("offset"))
     rows = rows.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    return rows.join(offsets, ["key", "part"]).withColumn("start", F.col("start") + F.col("offset")).drop("part", "offset")
+    return rows.join(offsets.join(plan, "key", "left"), ["key", "part"]).withColumn("start", F.col("start") + F.col("offset"))
+
+
+def _pieces() -> Column:
+    """Where a laid-out document meets the blocks of its source: ``rank, at, first_word, words``."""
+    length = F.col("words") / F.col("blocks")
+    edge = lambda block: F.when(block >= F.col("blocks"), F.col("words")).otherwise(F.floor(block * length))
+
+    def in_turn(turn: Column) -> Column:
+        begin = F.col("start") + turn * F.col("source_size")
+        end = F.least(begin + F.col("size"), F.col("words"))
+
+        def in_block(block: Column) -> Column:
+            left, right = F.greatest(begin, edge(block)), F.least(end, edge(block + 1))
+            return F.struct(block.alias("rank"), (left - edge(block)).alias("at"), (left - begin).alias("first_word"), (right - left).alias("words"))
+
+        # Blocks around both ends, in case of rounding; those without any word go.
+        first, last = F.floor(begin / length) - 1, F.floor(end / length) + 1
+        blocks = F.sequence(F.greatest(first, F.lit(0)), F.greatest(F.least(last, F.col("blocks") - 1), first, F.lit(0)))
+        return F.filter(F.transform(blocks, in_block), lambda piece: piece["words"] > 0)
+
+    turns = F.sequence(F.lit(0).cast("long"), F.floor((F.col("words") - 1) / F.col("source_size")))
+    return F.when((F.col("size") > 0) & (F.col("blocks") > 0), F.flatten(F.transform(turns, in_turn)))
 
 
 def mix_sources(
@@ -129,27 +152,15 @@ def mix_sources(
     total = plan.agg(F.sum("words")).first()[0] or 0
     slots = stored(schedule(plan, -(-total // block_words)), "mix-schedule")
 
-    plan = plan.join(slots.groupBy("key").agg(F.count("*").alias("blocks")), "key")
-    length = F.col("words") / F.col("blocks")
-    edge = lambda block: F.when(block >= F.col("blocks"), F.col("words")).otherwise(F.floor(block * length))
-    turns = F.sequence(F.lit(0).cast("long"), F.floor((F.col("words") - 1) / F.col("source_size")))
-    laid = _lay_out(rows).where("size > 0").join(plan, "key").withColumn("turn", F.explode(turns))
-    laid = laid.withColumn("begin", F.col("start") + F.col("turn") * F.col("source_size")).where("begin < words")
-    laid = laid.withColumn("end", F.least(F.col("begin") + F.col("size"), F.col("words")))
-    # Blocks around both ends, in case of rounding; those without any word go.
-    first, last = F.floor(F.col("begin") / length) - 1, F.floor(F.col("end") / length) + 1
-    laid = laid.withColumn("rank", F.explode(F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.col("blocks") - 1))))
-    left, right = F.greatest("begin", edge(F.col("rank"))), F.least("end", edge(F.col("rank") + 1))
-    pieces = laid.where(right > left).select(
-        "row", "key", "rank", (left - edge(F.col("rank"))).alias("at"), (left - F.col("begin")).alias("first_word"), (right - left).alias("words")
-    )
-    pieces = pieces.join(slots, ["key", "rank"]).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("slot", "at", "first_word", "words"))).alias("pieces"))
-    found = rows.join(pieces, "row", "left").join(sizes, "key").join(plan.select("key", "target"), "key", "left")
-    return found.select(
-        F.col("id").alias(id), "mark", "size", "source_size",
-        F.coalesce("target", F.lit(0.0)).alias("target"),
-        F.coalesce("pieces", F.array().cast(pieces.schema["pieces"].dataType)).alias("pieces"),
-    )
+    plan = plan.join(slots.groupBy("key").agg(F.count("*").alias("blocks")), "key", "left").select("key", "target", "words", "blocks")
+    laid = _lay_out(rows, sizes.join(plan, "key", "left"))
+    document = ["row", "id", "mark", "size", "source_size", "target"]
+    pieces = laid.select("key", *document, F.explode_outer(_pieces()).alias("piece"))
+    # Documents that the mix leaves out have no slot; ranks below 0 spread them over the tasks.
+    pieces = pieces.withColumn("rank", F.coalesce("piece.rank", -1 - F.col("row") % PARTS)).join(slots, ["key", "rank"], "left")
+    piece = F.when(F.col("slot").isNotNull(), F.struct("slot", "piece.at", "piece.first_word", "piece.words"))
+    found = pieces.groupBy(*document).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return found.select(F.col("id").alias(id), "mark", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "pieces")
 
 
 def mixed_blocks(docs: DataFrame, mix: DataFrame, seed: int = 0, text: str = "text", id: str = "doc_id") -> DataFrame:
