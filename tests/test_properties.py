@@ -13,7 +13,6 @@ from trialflow import schema as S
 from trialflow.functions.values import micros
 from trialflow.operators import sessions as SE
 from trialflow.operators import signals as SG
-from trialflow.streaming.signal_state import fold_signals
 
 BASE = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 SETTINGS = settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
@@ -39,6 +38,25 @@ def _control_rows(events):
     return rows
 
 
+def fold_signals(us, starts, tail_us: int):
+    """The logger's control loop over signals in (ts, seq) order: returns
+    ``[(open_us, stop_us or None, n_starts)]``."""
+    runs, prev_e, prev_stop, current = [], None, False, None
+    for t, is_start in zip(us, starts):
+        e = t if prev_e is None else max(t, prev_e + (tail_us if prev_stop else 0))
+        if is_start:
+            if current is None:
+                current = [e, None, 1]
+                runs.append(current)
+            else:
+                current[2] += 1
+        elif current is not None:
+            current[1] = e
+            current = None
+        prev_e, prev_stop = e, not is_start
+    return runs
+
+
 @SETTINGS
 @given(events=signal_lists, parts=st.integers(min_value=1, max_value=5))
 def test_run_intervals_equal_the_control_loop(spark, events, parts):

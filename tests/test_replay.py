@@ -9,7 +9,8 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from trialflow import schema as S
 from trialflow.operators import sessions as SE
-from trialflow.streaming import run_ingest
+from trialflow.sources.snapshots import SnapshotTable
+from trialflow.streaming import live_runs, run_ingest
 
 START, STOP = bytearray(b"\x01\x00"), bytearray(b"\x00\x00")
 
@@ -32,23 +33,27 @@ FIRST = [_force(2, 1, 0), _control(3, 2, START), _force(4, 3, -1_000_000), _cont
 SECOND = [_force(1, 0, 500_000), _force(6, 4, -2_000_000), _control(7, 30, START), _force(8, 31, -3_000_000), _control(9, 40, STOP)]
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3, 4, 5])
+@pytest.mark.parametrize("writes", [1, 2, 3, 4, 5, 6])
 def test_replayed_batch_equals_batch_ingest(spark, scratch_dir, monkeypatch, writes):
     frame = lambda rows: spark.createDataFrame(rows, S.READINGS)
     acquisitions = spark.createDataFrame([("s", "rig01", "c", "A", _t(0), None)], S.ACQUISITIONS)
     out = os.path.join(scratch_dir, "live")
     run_ingest.process_batch(spark, frame(FIRST), 0, out, acquisitions)
 
-    write, done = run_ingest.V.write_version, []
+    done = []
 
-    def stop_after(*args, **kwargs):
-        write(*args, **kwargs)
-        done.append(args)
-        if len(done) == writes:
-            raise RuntimeError("stopped")
+    def stopping(write):
+        def stop_after(*args, **kwargs):
+            write(*args, **kwargs)
+            done.append(args)
+            if len(done) == writes:
+                raise RuntimeError("stopped")
+
+        return stop_after
 
     with monkeypatch.context() as patch:
-        patch.setattr(run_ingest.V, "write_version", stop_after)
+        patch.setattr(SnapshotTable, "append", stopping(SnapshotTable.append))
+        patch.setattr(live_runs, "land", stopping(live_runs.land))
         with pytest.raises(RuntimeError, match="stopped"):
             run_ingest.process_batch(spark, frame(SECOND), 1, out, acquisitions)
     run_ingest.process_batch(spark, frame(SECOND), 1, out, acquisitions)

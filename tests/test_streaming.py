@@ -19,7 +19,7 @@ from trialflow.operators import run_values as RV
 from trialflow.operators import signals as SG
 from trialflow.plans import readings as batch
 from trialflow.sources.tables import read_table
-from trialflow.streaming import jobs
+from trialflow.streaming import jobs, run_ingest
 
 N_FILES = 3
 
@@ -158,8 +158,5 @@ def test_stream_ingest_keeps_untouched_runs(spark, data_root):
     one = read_table(spark, root, "readings").filter(F.col("acq_id") == session)
     want = batch.ingest_samples(one, read_table(spark, root, "acquisitions"))
     _check(got, want, 3)
-    from trialflow.streaming import run_ingest, versioned
-
-    pointers = versioned.read_versions(spark, f"{out}/pointers", run_ingest.POINTERS)
-    latest = pointers.filter((F.col("batch_id") == 1) & F.col("run_id").isNotNull())
-    assert latest.filter(F.col("stored_batch") == 0).count() >= 1
+    rebuilt = run_ingest.derived_table(spark, out).written(1).select("run_id").distinct()
+    assert 0 < rebuilt.count() < got.select("run_id").distinct().count()

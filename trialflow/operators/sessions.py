@@ -111,7 +111,8 @@ def deferred_signals(signals: DataFrame, tail_s: float = TAIL_S) -> DataFrame:
 def clock_segments(signals: DataFrame, tail_s: float = TAIL_S) -> DataFrame:
     """Runs split at every START: ``[seg_start_us, seg_end_us)`` pieces that
     tile ``[opened_at, closed_at)``; each piece's clock starts at its START.
-    ``seg_end_us`` is null for the last piece of a run that never stopped."""
+    ``seg_end_us`` is null for the last piece of a run that never stopped, and
+    ``signal_us`` is when the piece's START was sent."""
     tail_us = int(round(tail_s * 1e6))
     eff = effective_signals(signals, tail_s)
     cycle = Window.partitionBy("acq_id", "stops_before")
@@ -130,6 +131,7 @@ def clock_segments(signals: DataFrame, tail_s: float = TAIL_S) -> DataFrame:
         F.coalesce(F.lead("effective_us").over(w), close_us).alias("seg_end_us"),
         F.timestamp_micros("_stop_us").alias("stop_at"),
         F.timestamp_micros(close_us).alias("closed_at"),
+        micros("ts").alias("signal_us"),
     )
 
 

@@ -1,14 +1,16 @@
 """The streaming jobs.
 
-Stateless and aggregating jobs use Spark's own streaming operators
-(``dropDuplicates``, streaming aggregation with state in the checkpoint,
-``applyInPandasWithState`` for the per-session signal state machine) and
-a batch-versioned sink.  Jobs whose rows depend on the whole order of a
-run (ingest and per-run metrics: a late reading can move the tare, the run
-boundaries or the numbering of a run) keep readings in a durable landing
-table plus per-session signal and tare state, and rebuild only the runs a
-micro-batch affects with the batch operators (``run_ingest``), so the
-stored rows always equal the batch result over everything seen so far.
+Each job handles all readings that are there and returns the stored result.  With a
+``trigger`` (as for ``DataStreamWriter.trigger``, such as ``{"processingTime": "10
+seconds"}``) it keeps running instead, as one of ``spark.streams.active``, and its table
+changes with every micro-batch; the function named for the table reads it.
+
+Most jobs store partial results of each micro-batch in a snapshot table, which puts
+them together when it is read: their streams need no state, and every reading counts
+however late it arrives.  Jobs whose rows depend on the whole order of a run (a late
+reading can move the tare, the run's boundaries or its numbering) land the readings and
+rebuild only the runs that a micro-batch affects (``run_ingest``).  So the stored
+rows always equal the batch result over everything seen so far.
 """
 
 from __future__ import annotations
@@ -16,17 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trialflow import schema as S
-from trialflow.functions.frames import control_signal
-from trialflow.functions.values import micros
+from trialflow.functions.values import exact_decimal, half_even_2, micros
 from trialflow.operators import run_values as RV
 from trialflow.operators import sessions as SE
 from trialflow.operators import signals as SG
 from trialflow.session import work_dir
+from trialflow.sources.snapshots import SnapshotTable, added, greatest
 from trialflow.sources.tables import read_readings, read_table, table_path
-from trialflow.streaming import run_ingest, signal_state
+from trialflow.streaming import live_runs, run_ingest
 from trialflow.streaming import versioned as V
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,9 +42,10 @@ def _prepare(spark: SparkSession) -> None:
             pass
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(query_writer, checkpoint: str, trigger: dict | None = None) -> None:
+    q = query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    if not trigger:
+        q.awaitTermination()
 
 
 def _source(spark, root, source, files_per_batch):
@@ -52,30 +54,41 @@ def _source(spark, root, source, files_per_batch):
 
 # --- thinning ---------------------------------------------------------------
 
-THIN_KEYS = ["acq_id", "kind", "_w"]
+THINNED = T.StructType([T.StructField("_w", T.LongType()), *S.READINGS.fields])
+
+
+def _thinned_table(spark: SparkSession, out: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{out}/table", THINNED, greatest(["acq_id", "kind", "_w"], ["ts", "seq"]))
+
+
+def thinned_readings(spark: SparkSession, out: str) -> DataFrame:
+    """What ``stream_thinned_readings`` has stored in ``out`` so far."""
+    return _thinned_table(spark, out).read().select(*S.READING_COLUMNS)
 
 
 def stream_thinned_readings(
-    spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Thin a live readings stream to one reading per source and period.
 
-    A streaming aggregation keeps the latest reading of each (session, kind,
-    period) in state; each micro-batch writes the periods it changed."""
-    _prepare(spark)
+    Each micro-batch stores its latest reading of each (session, kind, period); the
+    latest of all is picked when the table is read."""
     out = out or work_dir(spark, "stream-thinned")
     layouts = read_table(spark, root, "acquisitions").select("acq_id", "layout")
-    keyed = SG.thinning_window(_source(spark, root, source, files_per_batch), layouts)
-    latest = keyed.groupBy(*THIN_KEYS).agg(SG.latest_in_window())
-    rows = latest.select("_w", *[F.col(f"_r.{c}").alias(c) for c in S.READING_COLUMNS])
+    table = _thinned_table(spark, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        V.write_version(batch, f"{out}/table", batch_id)
+        table.compact(batch_id)
+        latest = SG.thinning_window(batch, layouts).groupBy("acq_id", "kind", "_w").agg(SG.latest_in_window())
+        table.append(latest.select("_w", *[F.col(f"_r.{c}").alias(c) for c in S.READING_COLUMNS]), batch_id)
 
-    _run(rows.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    schema = T.StructType([T.StructField("_w", T.LongType())] + list(S.READINGS.fields))
-    stored = V.latest_by_key(V.read_versions(spark, f"{out}/table", schema), THIN_KEYS)
-    return stored.select(*S.READING_COLUMNS)
+    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    return thinned_readings(spark, out)
 
 
 # --- validation ---------------------------------------------------------------
@@ -164,6 +177,28 @@ def stream_rig_minute_counts(
 
 # --- force feed -----------------------------------------------------------------
 
+FEED = T.StructType(
+    [
+        T.StructField("acq_id", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("z", T.LongType()),
+        T.StructField("force_n", T.FloatType()),
+    ]
+)
+
+
+def _feed_table(spark: SparkSession, out: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{out}/feed", FEED, greatest(["acq_id", "window_start"], ["ts", "seq"]))
+
+
+def force_feed(spark: SparkSession, out: str) -> DataFrame:
+    """What ``stream_force_feed`` has stored in ``out`` so far."""
+    # The tare is a session's earliest reading, so it is the latest of its
+    # window only when it is alone there; such a window has no force value.
+    return _feed_table(spark, out).read().where("force_n is not null").select("acq_id", "window_start", "force_n")
+
 
 def stream_force_feed(
     spark: SparkSession,
@@ -172,86 +207,47 @@ def stream_force_feed(
     source: str | None = None,
     files_per_batch: int | None = None,
     period_us: int = 15_380,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Calibrated axial force at the controller's 65 Hz, per session.
 
-    Two streaming aggregations run over the stream: the session tare (the
-    first force reading by (ts, seq), which a late reading may still move)
-    and the latest axial reading of each 15,380 microsecond window.  The feed
-    combines the two, so it always uses the final tare."""
-    _prepare(spark)
+    Each session's tare (its first force reading by (ts, seq)) is kept between
+    micro-batches.  A micro-batch stores the calibrated force of the latest reading in
+    each 15,380 microsecond window that it has readings of.  If a late reading becomes
+    the tare, the session's stored values are calibrated again and stored with it."""
     out = out or work_dir(spark, "stream-force-feed")
-    force = _source(spark, root, source, files_per_batch).filter((F.col("kind") == "force") & F.col("ts").isNotNull())
-    tares = force.groupBy("acq_id").agg(
-        F.min_by(F.struct("seq", "counts"), F.struct("ts", "seq")).alias("_t")
-    ).select("acq_id", F.col("_t.seq").alias("tare_seq"), F.col("_t.counts").alias("tare_counts"))
-    window_start = F.floor(micros("ts") / F.lit(period_us)) * F.lit(period_us)
-    windows = (
-        force.filter(SG.has_axial())
-        .groupBy("acq_id", window_start.alias("_wus"))
-        .agg(F.max_by(F.struct("seq", F.get(F.col("counts"), SG.AXIAL).alias("z")), F.struct("ts", "seq")).alias("_r"))
-        .select("acq_id", "_wus", F.col("_r.seq").alias("seq"), F.col("_r.z").alias("z"))
-    )
-
-    def sink_for(table):
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            V.write_version(batch, table, batch_id)
-
-        return sink
+    table = _feed_table(spark, out)
 
-    _run(tares.writeStream.outputMode("update").foreachBatch(sink_for(f"{out}/tares")), f"{out}/_checkpoint_tares")
-    _run(windows.writeStream.outputMode("update").foreachBatch(sink_for(f"{out}/windows")), f"{out}/_checkpoint_windows")
-    tare_schema = T.StructType(
-        [
-            T.StructField("acq_id", T.StringType()),
-            T.StructField("tare_seq", T.LongType()),
-            T.StructField("tare_counts", T.ArrayType(T.LongType())),
-        ]
-    )
-    window_schema = T.StructType(
-        [
-            T.StructField("acq_id", T.StringType()),
-            T.StructField("_wus", T.LongType()),
-            T.StructField("seq", T.LongType()),
-            T.StructField("z", T.LongType()),
-        ]
-    )
-    tare_now = V.latest_by_key(V.read_versions(spark, f"{out}/tares", tare_schema), ["acq_id"])
-    tare_now = tare_now.filter(SG.has_axial("tare_counts")).select(
-        "acq_id", "tare_seq", F.get(F.col("tare_counts"), SG.AXIAL).alias("tare_z")
-    )
-    win_now = V.latest_by_key(V.read_versions(spark, f"{out}/windows", window_schema), ["acq_id", "_wus"])
-    # The tare is a session's earliest reading, so it is the latest of its
-    # window only when it is alone there; such a window has no force value.
-    return (
-        win_now.join(tare_now, on="acq_id")
-        .filter(F.col("seq") != F.col("tare_seq"))
-        .select(
-            "acq_id",
-            F.timestamp_micros("_wus").alias("window_start"),
-            ((F.col("tare_z") - F.col("z")).cast("double") / F.lit(SG.COUNTS_PER_N)).cast("float").alias("force_n"),
-        )
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.compact(batch_id)
+        force = SE.materialize(SG.timed(batch, "force").select("acq_id", "ts", "seq", "counts"))
+        tares, moved = run_ingest.update_tares(spark, force, batch_id, out)
+        start = F.timestamp_micros(F.floor(micros("ts") / F.lit(period_us)) * F.lit(period_us))
+        fresh = force.filter(SG.has_axial()).select("acq_id", start.alias("window_start"), "ts", "seq", F.get("counts", F.lit(SG.AXIAL)).alias("z"))
+        known = table.read(before=batch_id).join(moved, "acq_id", "left_semi").select(*fresh.columns)
+        latest = F.max(F.struct("ts", "seq", "z")).alias("latest")
+        windows = fresh.unionByName(known).groupBy("acq_id", "window_start").agg(latest).select("acq_id", "window_start", "latest.*")
+        newtons = ((F.col("tare_z") - F.col("z")).cast("double") / F.lit(SG.COUNTS_PER_N)).cast("float")
+        calibrated = windows.join(run_ingest.with_status(tares).drop("tare_ts"), "acq_id", "left")
+        table.append(calibrated.withColumn("force_n", F.when(F.col("seq") != F.col("tare_seq"), newtons)), batch_id)
+
+    rows = _source(spark, root, source, files_per_batch).filter((F.col("kind") == "force") & F.col("ts").isNotNull())
+    _run(rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    return force_feed(spark, out)
+
+
+# --- run intervals ----------------------------------------------------------------
+
+
+def live_run_intervals(spark: SparkSession, out: str) -> DataFrame:
+    """The runs that a live job has found so far, from the clock pieces in ``out``."""
+    runs = live_runs.current_segments(spark, out).groupBy("acq_id", "run_id").agg(
+        F.timestamp_micros(F.min("seg_start_us")).alias("opened_at"),
+        F.max("stop_at").alias("stop_at"),
+        F.max("closed_at").alias("closed_at"),
+        F.count("*").alias("n_starts"),
     )
-
-
-# --- run intervals (stateful per session) ---------------------------------------
-
-_SIGNAL_STATE = T.StructType(
-    [
-        T.StructField("seqs", T.ArrayType(T.LongType())),
-        T.StructField("us", T.ArrayType(T.LongType())),
-        T.StructField("starts", T.ArrayType(T.BooleanType())),
-    ]
-)
-_RUNS_OUT = T.StructType(
-    [
-        T.StructField("acq_id", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("open_us", T.LongType()),
-        T.StructField("stop_us", T.LongType()),
-        T.StructField("n_starts", T.LongType()),
-    ]
-)
+    return runs.select("acq_id", "run_id", "opened_at", "stop_at", "closed_at", "n_starts")
 
 
 def stream_run_intervals(
@@ -261,62 +257,48 @@ def stream_run_intervals(
     source: str | None = None,
     files_per_batch: int | None = None,
     tail_s: float = SE.TAIL_S,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Track run openings and closings per session from live control signals.
 
-    Each session's signals are kept in ``applyInPandasWithState`` state; a
-    micro-batch that brings new signals for a session re-runs the control
-    loop over them in (ts, seq) order and stores the session's runs."""
-    _prepare(spark)
+    New signals replay their session only from the last run before them that opened on
+    time (``live_runs``), however long the session has been running."""
     out = out or work_dir(spark, "stream-run-intervals")
-    tail_us = int(round(tail_s * 1e6))
-    signals = (
-        _source(spark, root, source, files_per_batch)
-        .filter((F.col("kind") == "control") & F.col("ts").isNotNull())
-        .withColumn("signal", control_signal("payload"))
-        .filter(F.col("signal").isNotNull())
-        .select("acq_id", "seq", micros("ts").alias("us"), (F.col("signal") == "START").alias("is_start"))
-    )
-    runs = signals.groupBy("acq_id").applyInPandasWithState(
-        signal_state.session_runs(tail_us, [f.name for f in _RUNS_OUT.fields]), _RUNS_OUT, _SIGNAL_STATE, "update", GroupStateTimeout.NoTimeout
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        V.write_version(batch, f"{out}/runs", batch_id)
-
-    _run(runs.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    stored = V.latest_by_key(V.read_versions(spark, f"{out}/runs", _RUNS_OUT), ["acq_id"])
-    return stored.filter(F.col("run_id").isNotNull()).select(
-        "acq_id",
-        "run_id",
-        F.timestamp_micros("open_us").alias("opened_at"),
-        F.timestamp_micros("stop_us").alias("stop_at"),
-        F.timestamp_micros(F.col("stop_us") + F.lit(tail_us)).alias("closed_at"),
-        "n_starts",
-    )
+        signals = SE.materialize(SG.control_signals(batch).select(*live_runs.SIGNALS.names))
+        live_runs.track_runs(spark, signals, batch_id, out, tail_s)
+
+    rows = _source(spark, root, source, files_per_batch).filter((F.col("kind") == "control") & F.col("ts").isNotNull())
+    _run(rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    return live_run_intervals(spark, out)
 
 
 # --- run recompute: ingest, run metrics, cohort report ----------------------------
 
 
 def stream_ingest(
-    spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Ingest live readings of both layouts into stored run samples; the
     stored rows equal the batch ingest of everything received, and each
     micro-batch rebuilds only the runs it affects."""
-    _prepare(spark)
     out = out or work_dir(spark, "stream-ingest")
     acquisitions = read_table(spark, root, "acquisitions")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         run_ingest.process_batch(spark, batch, batch_id, out, acquisitions)
 
-    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
     return run_ingest.stored_samples(spark, out)
 
 
-_METRICS_SCHEMA = T.StructType(
+METRICS = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
         T.StructField("acq_id", T.StringType()),
@@ -331,29 +313,84 @@ _METRICS_SCHEMA = T.StructType(
 )
 
 
+def closed_run_metrics(spark: SparkSession, out: str) -> DataFrame:
+    """The metrics of all closed runs that a live job has stored in ``out`` so far."""
+    return run_ingest.derived_table(spark, out, METRICS).read().where("stop_at is not null")
+
+
+def _update_metrics(spark: SparkSession, acquisitions: DataFrame, out: str):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        run_ingest.process_batch(spark, batch, batch_id, out, acquisitions, RV.run_metrics_of, METRICS, drop_rejected=False)
+
+    return sink
+
+
 def stream_run_metrics(
-    spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Metrics of each run once it has closed, kept current as readings
     arrive; each micro-batch recomputes only the runs it affects."""
-    _prepare(spark)
     out = out or work_dir(spark, "stream-run-metrics")
-    acquisitions = read_table(spark, root, "acquisitions")
+    sink = _update_metrics(spark, read_table(spark, root, "acquisitions"), out)
+    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    return closed_run_metrics(spark, out)
 
-    def build(rows, tares, wanted, acq):
-        return RV.run_metrics_of(rows, tares, wanted, acq)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        run_ingest.process_batch(spark, batch, batch_id, out, acquisitions, build=build, drop_rejected=False)
+#: Result column and the run value that it averages.
+AVERAGES = {"avg_max_force": "peak_force", "avg_temp_rise": "temp_rise", "avg_max_temp": "peak_temp", "avg_drill_time": "drill_s"}
+COHORT_SUMS = T.StructType(
+    [T.StructField("cohort", T.StringType()), T.StructField("n_runs", T.LongType())]
+    + [T.StructField(f"n_{c}", T.LongType()) for c in AVERAGES.values()]
+    + [T.StructField(f"sum_{c}", T.DecimalType(38, 18)) for c in AVERAGES.values()]
+)
+
+
+def _cohort_table(spark: SparkSession, out: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{out}/cohorts", COHORT_SUMS, added("cohort"))
+
 
-    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
-    return run_ingest.stored_rows(spark, out, _METRICS_SCHEMA).select(*[f.name for f in _METRICS_SCHEMA.fields])
+def live_cohort_report(spark: SparkSession, out: str) -> DataFrame:
+    """The summary that ``stream_cohort_report`` has stored in ``out`` so far."""
+    mean = lambda c: F.when(F.col(f"n_{c}") > 0, half_even_2(F.col(f"sum_{c}") / F.col(f"n_{c}")))
+    return _cohort_table(spark, out).read().where("n_runs > 0").select("cohort", "n_runs", *[mean(c).alias(name) for name, c in AVERAGES.items()])
+
+
+def _sums(runs: DataFrame, sign: int) -> DataFrame:
+    """Counts and sums per cohort, to add to the stored ones or to take from them."""
+    n = lambda c: (F.count(c) * sign).alias("n_runs" if c == "*" else f"n_{c}")
+    value = lambda c: exact_decimal(c) if sign > 0 else -exact_decimal(c)
+    total = lambda c: F.coalesce(F.sum(value(c)), F.lit(0)).cast("decimal(38,18)").alias(f"sum_{c}")
+    return runs.groupBy("cohort").agg(n("*"), *[n(c) for c in AVERAGES.values()], *[total(c) for c in AVERAGES.values()])
 
 
 def stream_cohort_report(
-    spark: SparkSession, root: str, out: str | None = None, source: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
-    """Live cohort summary over closed runs."""
-    return RV.cohort_means(stream_run_metrics(spark, root, out, source, files_per_batch)).select(
-        "cohort", "n_runs", "avg_max_force", "avg_temp_rise", "avg_max_temp", "avg_drill_time"
-    )
+    """Live cohort summary over closed runs.
+
+    Each micro-batch adds the values of the runs it closed or changed to the cohorts'
+    stored sums, and takes back what those runs had added before."""
+    out = out or work_dir(spark, "stream-cohort-report")
+    update = _update_metrics(spark, read_table(spark, root, "acquisitions"), out)
+    metrics, cohorts = run_ingest.derived_table(spark, out, METRICS), _cohort_table(spark, out)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        update(batch, batch_id)
+        cohorts.compact(batch_id)
+        now = metrics.written(batch_id)
+        before = metrics.read(before=batch_id).join(now, ["acq_id", "run_id"], "left_semi")
+        change = _sums(now.where("stop_at is not null"), 1).unionByName(_sums(before.where("stop_at is not null"), -1))
+        cohorts.append(added("cohort")(change), batch_id)
+
+    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    return live_cohort_report(spark, out)

@@ -1,15 +1,14 @@
 """Live ingest that recomputes only the runs a micro-batch affects.
 
-Per session the job keeps, as batch-versioned tables under its output
-folder: the landed readings (partitioned by batch and session), the control
-signals, the tare (the earliest force reading so far) and a pointer table
-naming, for each current run, the batch whose output holds its rows.
-
-A micro-batch recomputes a run when the run is new or its START/STOP
-pieces changed, when a reading of the batch falls inside it, or when the
-batch moved its session's tare.  Other runs keep their rows, so a long
-session costs each batch only the runs it touches, and the stored rows
-always equal the batch ingest of everything received.
+Readings and control signals are landed by day.  Snapshot tables hold each session's
+tare (its earliest force reading so far), the clock pieces of its runs, and the rows
+derived for each run.
+
+A micro-batch recomputes a run when its START/STOP pieces are new or changed, when a
+reading of the batch falls inside it, or when the batch moved its session's tare.  Only
+the days of those runs are read again.  Other runs keep their rows, so the stored
+rows always equal the batch ingest of everything received.  Each table leaves the
+rows of a failed attempt out when its micro-batch runs again.
 """
 
 from __future__ import annotations
@@ -21,16 +20,9 @@ from pyspark.sql import types as T
 from trialflow import schema as S
 from trialflow.operators import sessions as SE
 from trialflow.operators import signals as SG
-from trialflow.streaming import versioned as V
+from trialflow.sources.snapshots import SnapshotTable, newest
+from trialflow.streaming import live_runs as LR
 
-SIGNALS = T.StructType(
-    [
-        T.StructField("acq_id", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("signal", T.StringType()),
-    ]
-)
 TARES = T.StructType(
     [
         T.StructField("acq_id", T.StringType()),
@@ -39,42 +31,58 @@ TARES = T.StructType(
         T.StructField("tare_counts", T.ArrayType(T.LongType())),
     ]
 )
-POINTERS = T.StructType(
-    [
-        T.StructField("acq_id", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("signature", T.StringType()),
-        T.StructField("stored_batch", T.LongType()),
-    ]
-)
 SAMPLES_WITH_SESSION = T.StructType(list(S.SAMPLES.fields) + [T.StructField("acq_id", T.StringType())])
-LANDING = T.StructType(
-    [f for f in S.READINGS.fields if f.name != "acq_id"]
-    + [T.StructField("batch_id", T.LongType()), T.StructField("acq_id", T.StringType())]
-)
 
 
-def _latest(spark, table, schema, keys, touched, batch_id):
-    """Latest rows of the touched sessions from before this micro-batch.
+def build_samples(rows: DataFrame, tares: DataFrame, wanted: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Sample rows (with ``acq_id``) of the runs in ``wanted``."""
+    return SE.assemble_samples(rows, tares, wanted, acquisitions).select(*SAMPLES_WITH_SESSION.fieldNames())
+
+
+def derived_table(spark: SparkSession, out: str, schema: T.StructType = SAMPLES_WITH_SESSION) -> SnapshotTable:
+    """The rows derived for each run, and one row without values per run that has none."""
+    return SnapshotTable(spark, f"{out}/derived", schema, newest("acq_id", "run_id"))
 
-    A replayed batch must not see what its failed attempt left behind, nor read
-    files that it is about to overwrite."""
-    rows = V.read_versions(spark, table, schema).filter(F.col("batch_id") < batch_id)
-    rows = rows.join(touched, on="acq_id", how="left_semi")
-    return V.latest_by_key(rows, keys)
 
+def update_tares(spark: SparkSession, force: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """Keep each session's tare: its first force reading by (ts, seq).
 
-def _signature(segments: DataFrame) -> DataFrame:
-    """One row per run with a text signature of its clock pieces and stop."""
-    piece = F.concat_ws(":", F.col("seg_start_us").cast("string"), F.coalesce(F.col("seg_end_us").cast("string"), F.lit("")))
-    return segments.groupBy("acq_id", "run_id").agg(
-        F.concat_ws(",", F.array_sort(F.collect_list(piece))).alias("signature")
+    Returns the current tares of the sessions in ``force`` (timed force readings), and the
+    sessions whose tare is new or has moved to an earlier reading."""
+    table = SnapshotTable(spark, f"{out}/tares", TARES, newest("acq_id"))
+    table.compact(batch_id)
+    first = F.min(F.struct("ts", "seq", "counts")).alias("first")
+    found = force.groupBy("acq_id").agg(first).select(
+        "acq_id", F.col("first.ts").alias("tare_ts"), F.col("first.seq").alias("tare_seq"), F.col("first.counts").alias("tare_counts")
+    )
+    found = SE.materialize(found)
+    known = SE.materialize(table.read(before=batch_id).join(found, "acq_id", "left_semi"))
+    earliest = F.min(F.struct("tare_ts", "tare_seq", "tare_counts")).alias("first")
+    tares = SE.materialize(known.unionByName(found).groupBy("acq_id").agg(earliest).select("acq_id", "first.*"))
+    moved = tares.join(known, ["acq_id", "tare_seq"], "left_anti")
+    table.append(moved, batch_id)
+    return tares, moved.select("acq_id")
+
+
+def with_status(tares: DataFrame) -> DataFrame:
+    """Tares as ``operators.signals.acquisition_tares`` gives them."""
+    axial = SG.has_axial("tare_counts")
+    return tares.select(
+        "acq_id", "tare_seq", "tare_ts",
+        F.when(axial, F.get(F.col("tare_counts"), SG.AXIAL)).alias("tare_z"),
+        F.when(axial, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
     )
 
 
-def build_samples(rows: DataFrame, tares: DataFrame, wanted: DataFrame, acquisitions: DataFrame) -> DataFrame:
-    """Sample rows (with ``acq_id``) of the runs in ``wanted``."""
-    return SE.assemble_samples(rows, tares, wanted, acquisitions).select(*SAMPLES_WITH_SESSION.fieldNames())
+def _days(runs: DataFrame):
+    """Condition for the days on which any of the runs was open."""
+    spans = runs.select(
+        LR.day_of(F.col("seg_start_us")).alias("first"), LR.day_of(F.coalesce("seg_end_us", "seg_start_us")).alias("last"), F.col("seg_end_us").isNull().alias("open")
+    )
+    found = spans.select(F.explode(F.sequence("first", "last")).alias("day"), "open").groupBy("day").agg(F.max("open").alias("open")).collect()
+    still_open = min((r["day"] for r in found if r["open"]), default=None)
+    days = F.col("day").isin([r["day"] for r in found])
+    return days if still_open is None else days | (F.col("day") >= still_open)
 
 
 def process_batch(
@@ -84,6 +92,7 @@ def process_batch(
     out: str,
     acquisitions: DataFrame,
     build=build_samples,
+    schema: T.StructType = SAMPLES_WITH_SESSION,
     drop_rejected: bool = True,
 ) -> None:
     """Land one micro-batch and bring the stored runs of its sessions up to date.
@@ -91,104 +100,39 @@ def process_batch(
     ``build(rows, tares, segments, acquisitions)`` turns the readings of the
     runs to rebuild into stored rows keyed by ``acq_id`` and ``run_id``.
     With ``drop_rejected`` a session whose tare is rejected has no runs."""
-    landing = f"{out}/landing"
-    V.write_version(batch, landing, batch_id, partition_by=["acq_id"])
+    derived = derived_table(spark, out, schema)
+    derived.compact(batch_id)
     fresh = SE.materialize(SG.distinct_readings(batch).filter(F.col("ts").isNotNull()))
-    touched = SE.materialize(batch.select("acq_id").distinct())
-
-    # Control signals so far (small): the batch's, plus those already kept.
-    V.write_version(SG.control_signals(fresh, assume_distinct=True), f"{out}/signals", batch_id)
-    signals = (
-        V.read_versions(spark, f"{out}/signals", SIGNALS)
-        .join(touched, on="acq_id", how="left_semi")
-        .drop("batch_id")
-        .dropDuplicates(["acq_id", "seq"])
-    )
-    segments = SE.materialize(SE.clock_segments(signals))
-
-    # Tare: the earliest force reading so far.
-    previous_tare = _latest(spark, f"{out}/tares", TARES, ["acq_id"], touched, batch_id).drop("batch_id")
-    batch_tare = SG.timed(fresh, "force").groupBy("acq_id").agg(
-        F.min_by(F.struct("ts", "seq", "counts"), F.struct("ts", "seq")).alias("_t")
-    ).select("acq_id", F.col("_t.ts").alias("tare_ts"), F.col("_t.seq").alias("tare_seq"), F.col("_t.counts").alias("tare_counts"))
-    tare = (
-        previous_tare.unionByName(batch_tare)
-        .groupBy("acq_id")
-        .agg(F.min_by(F.struct("tare_ts", "tare_seq", "tare_counts"), F.struct("tare_ts", "tare_seq")).alias("_t"))
-        .select("acq_id", "_t.*")
-    )
-    tare = SE.materialize(tare)
-    V.write_version(tare, f"{out}/tares", batch_id)
-    moved = tare.join(previous_tare.select("acq_id", F.col("tare_seq").alias("_old")), on="acq_id", how="left").filter(
-        F.col("_old").isNull() | (F.col("_old") != F.col("tare_seq"))
-    ).select("acq_id")
-    tares = tare.select(
-        "acq_id",
-        "tare_seq",
-        F.col("tare_ts"),
-        F.when(SG.has_axial("tare_counts"), F.get(F.col("tare_counts"), SG.AXIAL)).alias("tare_z"),
-        F.when(SG.has_axial("tare_counts"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-    )
-    rejected = tares.filter(F.col("status") == "rejected").select("acq_id")
-    if not drop_rejected:
-        rejected = rejected.limit(0)
-
-    # Which runs must be rebuilt.
-    runs = _signature(segments).join(rejected, on="acq_id", how="left_anti")
-    previous = _latest(spark, f"{out}/pointers", POINTERS, ["acq_id"], touched, batch_id).drop("batch_id")
-    previous = previous.filter(F.col("run_id").isNotNull())
-    hit = SE.assign_runs(fresh, segments).select("run_id").distinct()
-    compared = runs.join(
-        previous.select("run_id", F.col("signature").alias("_old_sig"), "stored_batch"), on="run_id", how="left"
-    )
-    stale = (
-        compared.join(moved.withColumn("_moved", F.lit(True)), on="acq_id", how="left")
-        .join(hit.withColumn("_hit", F.lit(True)), on="run_id", how="left")
-        .withColumn(
-            "_rebuild",
-            F.col("_old_sig").isNull()
-            | (F.col("_old_sig") != F.col("signature"))
-            | F.coalesce(F.col("_moved"), F.lit(False))
-            | F.coalesce(F.col("_hit"), F.lit(False)),
-        )
-    )
-    stale = SE.materialize(stale)
-    rebuild = stale.filter(F.col("_rebuild")).select("acq_id", "run_id")
-
-    # Rebuild those runs from the landed readings of their sessions.
-    wanted = segments.join(rebuild, on=["acq_id", "run_id"], how="left_semi")
-    earliest = wanted.agg(F.min("seg_start_us")).first()[0]
-    if earliest is not None:
-        landed = spark.read.schema(LANDING).parquet(landing).join(touched, on="acq_id", how="left_semi")
-        landed = landed.filter(F.col("ts") >= F.timestamp_micros(F.lit(earliest))).select(*S.READING_COLUMNS)
-        rows = SE.session_rows(landed, acquisitions).join(rejected, on="acq_id", how="left_anti")
-        rows = SE.materialize(rows)
-        V.write_version(build(rows, tares, wanted, acquisitions), f"{out}/derived", batch_id)
-
-    pointers = stale.select(
-        "acq_id",
-        "run_id",
-        "signature",
-        F.when(F.col("_rebuild"), F.lit(batch_id)).otherwise(F.col("stored_batch")).cast("bigint").alias("stored_batch"),
-    )
-    # One row without a run marks each touched session's new version.
-    marks = touched.select(
-        "acq_id",
-        F.lit(None).cast("string").alias("run_id"),
-        F.lit(None).cast("string").alias("signature"),
-        F.lit(None).cast("bigint").alias("stored_batch"),
-    )
-    V.write_version(pointers.unionByName(marks), f"{out}/pointers", batch_id)
-
-
-def stored_rows(spark: SparkSession, out: str, schema: T.StructType = SAMPLES_WITH_SESSION) -> DataFrame:
-    """The current stored rows: for each run the latest pointer names the
-    batch that holds its rows."""
-    pointers = V.latest_by_key(V.read_versions(spark, f"{out}/pointers", POINTERS), ["acq_id"])
-    pointers = pointers.filter(F.col("run_id").isNotNull()).select("run_id", F.col("stored_batch").alias("batch_id"))
-    derived = V.read_versions(spark, f"{out}/derived", schema)
-    return derived.join(pointers, on=["run_id", "batch_id"], how="left_semi").drop("batch_id")
+    LR.land(fresh, f"{out}/landing")
+    changed = LR.track_runs(spark, SG.control_signals(fresh, assume_distinct=True), batch_id, out)
+    _, moved = update_tares(spark, SG.timed(fresh, "force"), batch_id, out)
+
+    # Runs to rebuild: changed ones, those a reading falls into, all of a moved tare.
+    touched = fresh.select("acq_id").distinct()
+    segments = SE.materialize(LR.current_segments(spark, out).join(touched, "acq_id", "left_semi"))
+    hit = SE.assign_runs(fresh, segments).select("acq_id", "run_id")
+    recalibrated = segments.join(moved, "acq_id", "left_semi").select("acq_id", "run_id")
+    stale = SE.materialize(changed.union(hit).union(recalibrated).distinct())
+    wanted = SE.materialize(segments.join(stale, ["acq_id", "run_id"], "left_semi"))
+
+    tares = SnapshotTable(spark, f"{out}/tares", TARES, newest("acq_id")).read().join(stale, "acq_id", "left_semi")
+    tares = SE.materialize(with_status(tares))
+    rows = landed_readings(spark, out, wanted)
+    if drop_rejected:
+        rejected = tares.filter(F.col("status") == "rejected").select("acq_id")
+        wanted, rows = (x.join(rejected, "acq_id", "left_anti") for x in (wanted, rows))
+    rows = SE.materialize(SE.session_rows(rows, acquisitions))
+    # Runs without rows now still replace what they had before.
+    built = stale.join(build(rows, tares, wanted, acquisitions), ["acq_id", "run_id"], "left")
+    derived.append(built, batch_id)
+
+
+def landed_readings(spark: SparkSession, out: str, runs: DataFrame) -> DataFrame:
+    """The readings of the runs' sessions on the days on which the runs were open."""
+    rows = LR.landed(spark, f"{out}/landing", S.READINGS, _days(runs))
+    return rows.join(runs.select("acq_id").distinct(), "acq_id", "left_semi")
 
 
 def stored_samples(spark: SparkSession, out: str) -> DataFrame:
-    return stored_rows(spark, out).select(*S.SAMPLE_COLUMNS)
+    """The sample rows of all runs as they are now."""
+    return derived_table(spark, out).read().where("seq is not null").select(*S.SAMPLE_COLUMNS)
