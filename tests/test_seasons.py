@@ -1,5 +1,6 @@
 """The run store takes every run whole from its first source."""
 
+import glob
 import os
 
 import pandas as pd
@@ -28,10 +29,17 @@ def test_run_store_takes_each_run_from_its_first_source(spark, sf001, scratch_di
         want |= {run: (source, n) for run, n in _sizes(rows).items()}
     assert {(r.cohort, r.run_id): (r.source, r.n_rows) for r in runs.itertuples()} == want
     assert len(runs) == len(want)
-    assert _sizes(spark.read.parquet(f"{out}/samples").select(*RUN).toPandas()) == {run: n for run, (_, n) in want.items()}
+    tables = seasons.run_store(spark, out)
+    assert _sizes(tables["samples"].read().select(*RUN).toPandas()) == {run: n for run, (_, n) in want.items()}
     bad = readings.quarantine_readings(spark, sf001)
-    assert spark.read.parquet(f"{out}/quarantine").count() == bad.count() > 0
-    assert "ok" not in set(spark.read.parquet(f"{out}/bad_files").toPandas()["status"])
+    assert tables["quarantine"].read().count() == bad.count() > 0
+    assert "ok" not in set(tables["bad_files"].read().toPandas()["status"])
+
+    # The same input again writes nothing.
+    stored = sorted(glob.glob(f"{out}/**", recursive=True))
+    again = seasons.refresh_run_store(spark, sf001, out).toPandas()
+    assert sorted(glob.glob(f"{out}/**", recursive=True)) == stored
+    assert again.sort_values(RUN).reset_index(drop=True).equals(runs.sort_values(RUN).reset_index(drop=True))
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from trialflow.plans import files as FP
 from trialflow.plans import readings as R
-from trialflow.schema import READING_COLUMNS, SAMPLES
+from trialflow.schema import READING_COLUMNS, RUN, SAMPLE_COLUMNS, SAMPLES
+from trialflow.sources.store import sample_store
 from trialflow.sources.tables import read_table
 
 
@@ -39,20 +40,32 @@ def test_validation_splits_every_reading_once(spark, data_root, tmp_path):
 
 
 def test_upsert_replaces_whole_runs_and_is_idempotent(spark, tmp_path):
-    target = str(tmp_path / "samples")
+    samples = sample_store(spark, str(tmp_path / "samples"))
     old = spark.createDataFrame(
         [("c", "r1", i, float(i), 1.0, None, None, None, False) for i in range(5)]
         + [("c", "r2", i, float(i), 2.0, None, None, None, False) for i in range(3)],
         SAMPLES,
     )
-    old.write.partitionBy("cohort", "run_id").parquet(target)
+    assert samples.update(old)
     new = spark.createDataFrame([("c", "r1", i, float(i), 9.0, None, None, None, False) for i in range(2)], SAMPLES)
-    FP.merge_runs(spark, target, new)
-    once = _rows(FP.read_partitioned_samples(spark, target))
-    FP.merge_runs(spark, target, new)
-    twice = _rows(FP.read_partitioned_samples(spark, target))
-    assert once == twice
+    assert samples.update(new)
+    once = _rows(samples.read())
+    assert not samples.update(new)
+    assert once == _rows(samples.read())
     r1 = [r for r in once if r[1] == "r1"]
     r2 = [r for r in once if r[1] == "r2"]
     assert [r[4] for r in r1] == [9.0, 9.0]
     assert [r[4] for r in r2] == [2.0, 2.0, 2.0]
+    # As the whole table, the new rows also remove the other run.
+    assert samples.update(new, complete=True) and _rows(samples.read()) == r1
+
+
+def test_merged_samples_hold_whole_runs_of_either_side(spark, data_root, tmp_path):
+    root, out = os.path.join(data_root, "odd"), str(tmp_path / "merged")
+    read = FP.import_samples(read_table(spark, root, "trial_files"))
+    kept = read_table(spark, root, "trial_samples").join(read.select(*RUN).distinct(), RUN, "left_anti")
+    as_text = lambda df: sorted(map(str, df.select(*SAMPLE_COLUMNS).collect()))
+    want = as_text(read.unionByName(kept))
+    assert as_text(FP.merge_run_samples(spark, root, out)) == want
+    files = sorted(os.listdir(f"{out}/_snapshots"))
+    assert as_text(FP.merge_run_samples(spark, root, out)) == want and sorted(os.listdir(f"{out}/_snapshots")) == files

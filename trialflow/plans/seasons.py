@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from trialflow import schema as S
 from trialflow.operators import drilling
 from trialflow.operators.metrics import run_metrics
+from trialflow.operators.sessions import materialize
 from trialflow.plans import files, readings
 from trialflow.schema import RUN, SAMPLE_COLUMNS
 from trialflow.session import work_dir
 from trialflow.sources.run_files import audit_run_files
+from trialflow.sources.store import KeyedStore
 from trialflow.sources.tables import read_table
 
 
@@ -57,42 +63,63 @@ def thermal_exposure(spark: SparkSession, root: str, limit_c: float = 47.0) -> D
     return drilling.thermal_exposure(season_samples(spark, root), limit_c)
 
 
-def refresh_run_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Nightly refresh of the run store; returns its table of runs.
+RUNS = T.StructType(
+    [T.StructField(c, T.StringType()) for c in (*RUN, "source", "material")]
+    + [T.StructField("n_rows", T.LongType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("peak_force", "peak_temp", "temp_rise", "onset_s", "stop_s", "drill_time_s")]
+)
+QUARANTINE = T.StructType(
+    [T.StructField("acq_id", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("reason", T.StringType())]
+)
+BAD_FILES = T.StructType(
+    [T.StructField(c, T.StringType()) for c in (*RUN, "path", "layout", "status")] + [T.StructField("missing_columns", T.ArrayType(T.StringType()))]
+)
 
-    Runs come from run files, raw readings, the later and the earlier season, in
-    this order: a run found in several is taken whole from the first.  Each
-    refresh writes a whole new store to ``out``, which must not exist yet, so the
-    same input gives the same store and earlier ones stay as they are:
 
-    * ``samples`` - the sample rows of all runs, by source
+def run_store(spark: SparkSession, out: str) -> dict[str, KeyedStore]:
+    """The tables of the run store at ``out``:
+
+    * ``samples`` - the sample rows of all runs, with the run's source
     * ``runs`` - source, material and metrics of each run
     * ``quarantine`` - readings that failed validation, with the reason
     * ``bad_files`` - run files without data or without a needed column
     """
-    out = out or work_dir(spark, "run-store")
+    samples = T.StructType([*S.SAMPLES.fields, T.StructField("source", T.StringType())])
+    return {
+        "samples": KeyedStore(spark, f"{out}/samples", samples, RUN),
+        "runs": KeyedStore(spark, f"{out}/runs", RUNS, RUN),
+        "quarantine": KeyedStore(spark, f"{out}/quarantine", QUARANTINE, ["acq_id", "seq"]),
+        "bad_files": KeyedStore(spark, f"{out}/bad_files", BAD_FILES, ["path"]),
+    }
+
+
+def refresh_run_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Nightly refresh of the run store at ``out``; returns its table of runs.
+
+    Runs come from run files, raw readings, the later and the earlier season, in
+    this order: a run found in several is taken whole from the first.  Only runs, readings
+    and files that changed are written, and each table changes in one step.  So the
+    same input changes nothing, and a refresh that stops midway leaves every
+    table readable for the next one to finish.
+    """
+    tables = run_store(spark, out or work_dir(spark, "run-store"))
     captured = read_table(spark, root, "readings"), read_table(spark, root, "acquisitions")
     sources = {
-        "file": files.import_samples(read_table(spark, root, "trial_files")),
-        "readings": readings.ingest_samples(*captured),
+        "file": materialize(files.import_samples(read_table(spark, root, "trial_files"))),
+        "readings": materialize(readings.ingest_samples(*captured)),
         "followup": read_table(spark, root, "followup_samples"),
         "trial": read_table(spark, root, "trial_samples"),
     }
-    known = None
-    for source, samples in sources.items():
-        if known is not None:
-            samples = samples.join(known, RUN, "left_anti")
-        path = f"{out}/samples/source={source}"
-        samples.select(*SAMPLE_COLUMNS).write.parquet(path)
-        found = spark.read.schema(samples.select(*SAMPLE_COLUMNS).schema).parquet(path).select(*RUN).distinct()
-        known = found if known is None else known.unionByName(found)
-
-    stored = spark.read.parquet(f"{out}/samples")
+    ranked = [rows.select(*RUN, F.struct(F.lit(i).alias("rank"), F.lit(name).alias("source")).alias("found")) for i, (name, rows) in enumerate(sources.items())]
+    first = reduce(DataFrame.unionByName, ranked).groupBy(*RUN).agg(F.min("found")["source"].alias("source"))
+    every = reduce(DataFrame.unionByName, [rows.select(*SAMPLE_COLUMNS).withColumn("source", F.lit(name)) for name, rows in sources.items()])
+    tables["samples"].update(every.join(materialize(first), [*RUN, "source"], "left_semi"), complete=True)
+
+    stored = tables["samples"].read()
     origin = stored.groupBy(*RUN).agg(F.first("source").alias("source"))
     runs = run_metrics(stored).join(origin, RUN).join(single_materials(season_materials(spark, root)), RUN, "left")
-    runs.select(
-        *RUN, "source", "material", "n_rows", "peak_force", "peak_temp", "temp_rise", "onset_s", "stop_s", "drill_time_s"
-    ).write.parquet(f"{out}/runs")
-    readings.failing_readings(captured[0]).write.parquet(f"{out}/quarantine")
-    audit_run_files(read_table(spark, root, "trial_files")).filter(F.col("status") != "ok").write.parquet(f"{out}/bad_files")
-    return spark.read.parquet(f"{out}/runs")
+    tables["runs"].update(materialize(runs.select(*RUNS.names)), complete=True)
+    tables["quarantine"].update(readings.failing_readings(captured[0]), complete=True)
+    bad = audit_run_files(read_table(spark, root, "trial_files")).filter(F.col("status") != "ok")
+    tables["bad_files"].update(bad, complete=True)
+    return tables["runs"].read()

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trialflow import schema as S
+from trialflow.operators.sessions import materialize
+from trialflow.sources.snapshots import SnapshotTable, newest
 
 
 def write_samples(samples: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -33,3 +39,40 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
+
+
+class KeyedStore:
+    """A stored table whose rows are replaced key by key (such as run by run), in one step.
+
+    ``keys`` are never null.  Readers see the rows before or after a change, never a mix,
+    and a change that stops midway leaves the table as it was."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+        self.keys, self.columns = list(keys), schema.names
+        self._table = SnapshotTable(spark, path, T.StructType([*schema.fields, T.StructField("gone", T.BooleanType())]), newest(*keys))
+
+    def read(self) -> DataFrame:
+        return self._table.read().where("not gone").select(*self.columns)
+
+    def update(self, rows: DataFrame, complete: bool = False) -> bool:
+        """Replace the rows of every key in ``rows``; if ``complete``, other keys go.
+
+        Only keys whose rows differ from the stored ones are written.  Returns whether
+        there were any, so the same rows again change nothing."""
+        rows = rows.select(*self.columns)
+        digest = lambda df: df.groupBy(*self.keys).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*self.columns)).alias("digest"))
+        new, old = digest(rows), digest(self.read())
+        changed = new.join(old, [*self.keys, "n", "digest"], "left_anti").select(*self.keys, F.lit(False).alias("gone"))
+        if complete:
+            changed = changed.unionByName(old.join(new, self.keys, "left_anti").select(*self.keys, F.lit(True).alias("gone")))
+        changed = materialize(changed)
+        if changed.isEmpty():
+            return False
+        self._table.compact()
+        self._table.append(changed.join(rows, self.keys, "left"))
+        return True
+
+
+def sample_store(spark: SparkSession, path: str) -> KeyedStore:
+    """Sample rows that are replaced by whole runs."""
+    return KeyedStore(spark, path, S.SAMPLES, S.RUN)
