@@ -15,14 +15,18 @@ reading is paired with more than the handful of runs overlapping its bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialflow.functions.values import micros, utc_format
 from trialflow.operators.ordered import carry_last, number_rows
 from trialflow.operators import signals as SG
 from trialflow.schema import SAMPLE_COLUMNS
-from trialflow.session import ensure_checkpoint_dir
+from trialflow.session import work_dir
 
 TAIL_S = 11.0
 JOIN_BUCKET_S = 60.0
@@ -211,12 +215,34 @@ def feed_latch(force: DataFrame, feed: DataFrame, bucket_s: float = SCAN_BUCKET_
     )
 
 
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a table that several branches read: it is written
-    once to the shared checkpoint folder, so branches neither recompute it
-    nor depend on executors that may be lost."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store a table that several branches read in the shared work folder, so that they
+    neither work it out again nor depend on executors that may be lost.  Later steps read
+    only the columns they need."""
+    path = work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    if (steps := _STEPS.get()) is not None:
+        steps.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialize`` stores inside this block when it ends.
+
+    For jobs that write their result before then; without it, such tables stay for
+    whoever reads the returned DataFrame."""
+    steps: list[str] = []
+    token = _STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _STEPS.reset(token)
+        for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, steps):
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def session_rows(readings: DataFrame, acquisitions: DataFrame, layouts=("A", "B")) -> DataFrame:

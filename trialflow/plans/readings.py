@@ -119,8 +119,9 @@ def ingest_samples(readings: DataFrame, acquisitions: DataFrame) -> DataFrame:
 
 def _ingest(spark, root, layout, out):
     out = out or work_dir(spark, f"samples-{layout}")
-    samples = SE.sample_rows(_readings(spark, root), _acq(spark, root), (layout,))
-    store.write_samples(samples, out)
+    with SE.temporary_steps(spark):
+        samples = SE.sample_rows(_readings(spark, root), _acq(spark, root), (layout,))
+        store.write_samples(samples, out)
     return store.read_samples(spark, out)
 
 
@@ -138,8 +139,8 @@ def readings_cohort_report(spark: SparkSession, root: str, out: str | None = Non
     """Cohort summary end to end: ingest both layouts into stored samples,
     then per-run metrics and the folder-summary averages."""
     out = out or work_dir(spark, "samples")
-    samples = ingest_samples(_readings(spark, root), _acq(spark, root))
-    store.write_samples(samples, out)
+    with SE.temporary_steps(spark):
+        store.write_samples(ingest_samples(_readings(spark, root), _acq(spark, root)), out)
     stored = store.read_samples(spark, out)
     metrics = run_metrics(stored)
     return cohort_averages(metrics, read_table(spark, root, "cohorts")).select(*REPORT_COLUMNS)

@@ -53,14 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext knows the checkpoint folder, for ``DataFrame.checkpoint``."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/trialflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialflow import schema as S
-from trialflow.operators.sessions import materialize
+from trialflow.operators.sessions import materialize, temporary_steps
 from trialflow.sources.snapshots import SnapshotTable, newest
 
 
@@ -48,7 +48,7 @@ class KeyedStore:
     and a change that stops midway leaves the table as it was."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
-        self.keys, self.columns = list(keys), schema.names
+        self.spark, self.keys, self.columns = spark, list(keys), schema.names
         self._table = SnapshotTable(spark, path, T.StructType([*schema.fields, T.StructField("gone", T.BooleanType())]), newest(*keys))
 
     def read(self) -> DataFrame:
@@ -65,11 +65,12 @@ class KeyedStore:
         changed = new.join(old, [*self.keys, "n", "digest"], "left_anti").select(*self.keys, F.lit(False).alias("gone"))
         if complete:
             changed = changed.unionByName(old.join(new, self.keys, "left_anti").select(*self.keys, F.lit(True).alias("gone")))
-        changed = materialize(changed)
-        if changed.isEmpty():
-            return False
-        self._table.compact()
-        self._table.append(changed.join(rows, self.keys, "left"))
+        with temporary_steps(self.spark):
+            changed = materialize(changed)
+            if changed.isEmpty():
+                return False
+            self._table.compact()
+            self._table.append(changed.join(rows, self.keys, "left"))
         return True
 
 

@@ -42,6 +42,16 @@ def _prepare(spark: SparkSession) -> None:
             pass
 
 
+def _each_batch(rows: DataFrame, sink):
+    """Pass micro-batches to ``sink`` and delete what its steps stored in between."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with SE.temporary_steps(rows.sparkSession):
+            sink(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(run)
+
+
 def _run(query_writer, checkpoint: str, trigger: dict | None = None) -> None:
     q = query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     if not trigger:
@@ -87,7 +97,7 @@ def stream_thinned_readings(
         latest = SG.thinning_window(batch, layouts).groupBy("acq_id", "kind", "_w").agg(SG.latest_in_window())
         table.append(latest.select("_w", *[F.col(f"_r.{c}").alias(c) for c in S.READING_COLUMNS]), batch_id)
 
-    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    _run(_each_batch(_source(spark, root, source, files_per_batch), sink), f"{out}/_checkpoint", trigger)
     return thinned_readings(spark, out)
 
 
@@ -232,7 +242,7 @@ def stream_force_feed(
         table.append(calibrated.withColumn("force_n", F.when(F.col("seq") != F.col("tare_seq"), newtons)), batch_id)
 
     rows = _source(spark, root, source, files_per_batch).filter((F.col("kind") == "force") & F.col("ts").isNotNull())
-    _run(rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    _run(_each_batch(rows, sink), f"{out}/_checkpoint", trigger)
     return force_feed(spark, out)
 
 
@@ -270,7 +280,7 @@ def stream_run_intervals(
         live_runs.track_runs(spark, signals, batch_id, out, tail_s)
 
     rows = _source(spark, root, source, files_per_batch).filter((F.col("kind") == "control") & F.col("ts").isNotNull())
-    _run(rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    _run(_each_batch(rows, sink), f"{out}/_checkpoint", trigger)
     return live_run_intervals(spark, out)
 
 
@@ -294,7 +304,7 @@ def stream_ingest(
     def sink(batch: DataFrame, batch_id: int) -> None:
         run_ingest.process_batch(spark, batch, batch_id, out, acquisitions)
 
-    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    _run(_each_batch(_source(spark, root, source, files_per_batch), sink), f"{out}/_checkpoint", trigger)
     return run_ingest.stored_samples(spark, out)
 
 
@@ -337,7 +347,7 @@ def stream_run_metrics(
     arrive; each micro-batch recomputes only the runs it affects."""
     out = out or work_dir(spark, "stream-run-metrics")
     sink = _update_metrics(spark, read_table(spark, root, "acquisitions"), out)
-    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    _run(_each_batch(_source(spark, root, source, files_per_batch), sink), f"{out}/_checkpoint", trigger)
     return closed_run_metrics(spark, out)
 
 
@@ -392,5 +402,5 @@ def stream_cohort_report(
         change = _sums(now.where("stop_at is not null"), 1).unionByName(_sums(before.where("stop_at is not null"), -1))
         cohorts.append(added("cohort")(change), batch_id)
 
-    _run(_source(spark, root, source, files_per_batch).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    _run(_each_batch(_source(spark, root, source, files_per_batch), sink), f"{out}/_checkpoint", trigger)
     return live_cohort_report(spark, out)
