@@ -25,11 +25,11 @@ FILTER_BITS = 1 << 27
 BITMAP_BITS = 32_768
 
 
-def keep_likely(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``column`` may be in the only column of ``wanted``.
+def mark_likely(df: DataFrame, column: str, wanted: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether ``column`` may be in the only column of ``wanted``.
 
-    The filter has a fixed size, drops no row that is wanted, and lets more
-    others through as it fills.  It spares wide rows a shuffle before a join.
+    The filter has a fixed size, is never false for a value that is wanted, and is
+    true for more others as it fills.
     """
     bit = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
     part = lambda name: F.floor(bit(name) / BITMAP_BITS)
@@ -39,4 +39,13 @@ def keep_likely(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     at = F.pmod(bit(column), F.lit(BITMAP_BITS)).cast("int")
     byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     held = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
-    return df.withColumn("_part", part(column)).join(F.broadcast(bits), "_part").where(held).select(*df.columns)
+    marked = df.withColumn("_part", part(column)).join(F.broadcast(bits), "_part", "left")
+    return marked.select(*df.columns, F.coalesce(held, F.lit(False)).alias(name))
+
+
+def keep_likely(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` may be in the only column of ``wanted``.
+
+    This spares most other rows, which may be wide, a shuffle before a join.
+    """
+    return mark_likely(df, column, wanted, "_likely").where("_likely").drop("_likely")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import stored
+from trialflow.llm.tables import keep_likely, mark_likely, stored
 
 _MAGIC = "WARC/1.0\r\n"
 _END = "\r\n\r\n"
@@ -31,7 +31,13 @@ def write_archives(pages: DataFrame, path: str, page: str = "html", key: str = "
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), body.alias("body"))
     rows = rows.withColumns({"digest": F.sha1("body"), "size": F.octet_length("body")})
     keepers = rows.where(F.col("size") >= least).groupBy(F.col("digest").alias("of")).agg(F.max("key").alias("keeper"), F.count("*").alias("n"))
-    rows = rows.join(keepers.where("n > 1"), F.col("digest") == F.col("of"), "left")
+    keepers = stored(keepers.where("n > 1").select("of", "keeper"), "repeated-pages")
+    # Only repeated pages are shuffled, and of these only the payloads that are written.
+    rows = mark_likely(rows, "digest", keepers.select("of"), "repeated").withColumn("copy", F.xxhash64("digest", "key"))
+    rows = mark_likely(rows, "copy", keepers.select(F.xxhash64("of", "keeper").alias("copy")), "kept")
+    repeated = rows.where("repeated").withColumn("body", F.when(F.col("kept") | F.col("key").isNull(), F.col("body")))
+    repeated = repeated.join(keepers, F.col("digest") == F.col("of"), "left").drop("of")
+    rows = rows.where("not repeated").withColumn("keeper", F.lit(None).cast(keepers.schema["keeper"].dataType)).unionByName(repeated)
     revisit = F.coalesce(F.col("key") < F.col("keeper"), F.lit(False))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record_id = lambda k: F.concat(F.lit("<urn:page:"), F.coalesce(k.cast("string"), F.lit("")), F.lit(">"))
@@ -91,7 +97,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     declared = head_bytes + len(_END) + F.col("length") + len(_END)
     pieces = stored(
         pieces.select(
-            "file", "block", "at", size.cast("long").alias("size"),
+            "file", "block", "at", size.cast("long").alias("size"), F.sha1("data").alias("print"),
             F.when(F.col("length") >= 0, declared.cast("long")).alias("declared"),
             head_bytes.alias("head_bytes"), "length",
             header("WARC-Record-ID").alias("record_id"), header("WARC-Target-URI").alias("url"), header("WARC-Type").alias("record_type"),
@@ -112,12 +118,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     placed = placed.withColumn("owner", owner)
     records = placed.where("reached")
 
-    # Payloads that quote the magic were cut and are put together again.
+    # Payloads that quote the magic were cut and are put together again.  Their pieces
+    # are found by content, as another read may cut files into other blocks.
     cut = records.where("digest is null").select("file", F.col("start").alias("owner"), "head_bytes", "length")
     if not cut.isEmpty():
-        parts = placed.select("file", "block", "at", "start", "owner").join(cut, ["file", "owner"])
-        data = _pieces(spark, path).select("file", "block", "at", "data")
-        parts = parts.join(data, ["file", "block", "at"])
+        parts = stored(placed.select("file", "print", "start", "owner").join(cut, ["file", "owner"]), "warc-parts")
+        data = keep_likely(_pieces(spark, path).select(F.sha1("data").alias("print"), "data"), "print", parts.select("print"))
+        parts = parts.join(data.groupBy("print").agg(F.first("data").alias("data")), "print")
         whole = parts.groupBy("file", "owner", "head_bytes", "length").agg(F.sort_array(F.collect_list(F.struct("start", "data"))).alias("parts"))
         joined = F.aggregate(
             "parts",
