@@ -8,10 +8,11 @@ with a probability equal to the weighted Jaccard similarity of the bags.
 Signatures meet in bands.  Within a band every text is first compared with a few
 leaders instead of with all others, and pairs that look alike are checked on
 the bags themselves.  The links found make connected components.  Bands that
-still hold texts of several components are then searched for the most alike
-pairs between these, until no pair is left that could join any.  A large band is
-searched in blocks that together hold every such pair.  Equal texts are one node
-throughout, however many there are.
+still hold texts of several components are then searched for pairs between
+these.  First the texts that look like one of another component are found; then
+their bags are brought together and compared, and a pair is returned only if it
+joins two components.  A large band is searched in blocks that together hold every
+such pair.  Equal texts are one node throughout, however many there are.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import keep_likely, stored
+from trialflow.llm.tables import drop_stored, free_name, keep_likely, stored
 from trialflow.llm.text import mix, split_words, window_hashes, word_hashes
 
 WORDS = 5
@@ -32,11 +33,8 @@ SIMILARITY = 0.8
 #: Bands of signature places: a pair at the threshold shares one in 99.997 %.
 BANDS, ROWS = 20, 4
 #: Texts of a band that are compared with their leaders at a time, and texts on
-#: either side of a block.
-PIECE = 2_000
-#: Pairs that lead out of a component and are checked first, per band and pass.
-#: Each further pass lets more through, until none is held back.
-PARTNERS = 3
+#: either side of a block.  There a long text counts once more per ``LONG`` windows.
+PIECE, LONG = 2_000, 2_000
 #: Agreement of signatures from which a pair is checked: four standard deviations
 #: of the estimate below the threshold.
 ALIKE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
@@ -111,7 +109,8 @@ def _read_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(
                 {
                     "key": batch["key"].array,
-                    "node": digests,
+                    "digest": digests,
+                    "windows": [len(b) for b in bags],
                     "bands": [b if len(bag) else [] for b, bag in zip(band.view(np.int64), bags, strict=True)],
                     "signature": [s.tobytes() for s in signature.astype(np.uint8)],
                     "bag": [np.sort((b >> np.uint64(32)).astype(np.uint32)).tobytes() for b in bags],
@@ -124,7 +123,7 @@ def _compare_with_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
     Rows come sorted by group.  The first text of a group that resembles no
     earlier leader becomes one itself, and all others are compared with it.
-    Leaders are also returned alone (``b`` null), for groups cut into pieces.
+    Leaders are also returned alone (``b`` is -1), for groups cut into pieces.
     """
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         group = np.cumsum(np.concatenate([[0], (np.diff(rows["bucket"]) != 0) | (np.diff(rows["piece"]) != 0)]))
@@ -148,7 +147,7 @@ def _compare_with_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         lone = np.concatenate(leaders)
         lone = lone[pieces[lone] > 1]
         pairs = pd.DataFrame({"bucket": bucket[led], "a": node[nearest[led]], "b": node[led]})
-        return pd.concat([pairs, pd.DataFrame({"bucket": bucket[lone], "a": node[lone], "b": None})])
+        return pd.concat([pairs, pd.DataFrame({"bucket": bucket[lone], "a": node[lone], "b": -1})])
 
     yield from map(link, _whole_groups(batches))
 
@@ -186,8 +185,7 @@ def bin_sketch(bag: np.ndarray) -> np.ndarray:
 def _sketch_bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         bags = [np.frombuffer(b, np.uint32) for b in batch["bag"]]
-        sketches = [bin_sketch(b).tobytes() for b in bags]
-        yield batch[["node", "signature"]].assign(sketch=sketches, windows=[len(b) for b in bags])
+        yield batch[["node", "signature", "bands"]].assign(sketch=[bin_sketch(b).tobytes() for b in bags])
 
 
 def likely_overlap(sketch: np.ndarray, windows: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -205,59 +203,73 @@ def likely_overlap(sketch: np.ndarray, windows: np.ndarray, i: np.ndarray, j: np
     return found
 
 
-def strongest_pairs(i: np.ndarray, j: np.ndarray, overlap: np.ndarray, root: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The pairs among the ``width`` strongest of either component, and whether
-    any was held back."""
-    order = np.argsort(-overlap, kind="stable")[: np.count_nonzero(overlap)]
-    i, j = i[order], j[order]
-    ends = np.stack([root[i], root[j]], axis=1).ravel()
-    rank = pd.Series(ends).groupby(ends).cumcount().to_numpy().reshape(-1, 2).min(axis=1)
-    return i[rank < width], j[rank < width], bool((rank >= width).any())
-
-
-def _compare_components(width: int):
-    """Most alike pairs between the components of each group: texts that ``seek``
-    against those ``sought``.  A null pair tells that a group holds more pairs
-    than ``width`` let through."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_groups(batches):
-            signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-            sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-            node, windows, root = rows["node"].to_numpy(), rows["windows"].to_numpy(), pd.factorize(rows["root"])[0]
-            seek, sought, largest = (rows[c].to_numpy(bool) for c in ("seek", "sought", "largest"))
-            cuts = np.flatnonzero((np.diff(rows["bucket"]) != 0) | (np.diff(rows["piece"]) != 0)) + 1
-            out, more = [], False
-            for at in np.split(np.arange(len(rows)), cuts):
-                x, y = np.flatnonzero(seek[at]), np.flatnonzero(sought[at])
-                same = np.zeros((len(x), len(y)), np.uint8)
-                for place in signature[at].T:
-                    same += place[x, None] == place[y]
-                # Two texts that both seek meet twice; the lesser one's search counts.
-                names, order = root[at], np.argsort(np.argsort(node[at]))
-                apart = (names[x, None] != names[y]) & (largest[at[y]] | (order[x, None] < order[y]))
-                i, j = np.nonzero((same >= ALIKE * signature.shape[1]) & apart)
-                i, j = x[i], y[j]
-                overlap = likely_overlap(sketch[at], windows[at], i, j)
-                i, j, held = strongest_pairs(i, j, overlap, names, width)
-                out.append(pd.DataFrame({"a": node[at[i]], "b": node[at[j]]}))
-                more |= held
-            if more:
-                out.append(pd.DataFrame({"a": [None], "b": [None]}))
-            yield pd.concat(out)
-
-    return compare
+def _alike_pairs(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one group (bucket and piece) that look alike and are of
+    different components, most alike first: texts that ``seek`` against those
+    ``sought``."""
+    signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+    sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+    node, windows, root, seek, sought, largest = (rows[c].to_numpy() for c in ("node", "windows", "root", "seek", "sought", "largest"))
+    cuts = np.flatnonzero((np.diff(rows["bucket"]) != 0) | (np.diff(rows["piece"]) != 0)) + 1
+    for at in np.split(np.arange(len(rows)), cuts):
+        x, y = at[seek[at]], at[sought[at]]
+        same = np.zeros((len(x), len(y)), np.uint8)
+        for place in signature.T:
+            same += place[x, None] == place[y]
+        # Two texts that both seek meet twice; the lesser one's search counts.
+        apart = (root[x, None] != root[y]) & (largest[y] | (node[x, None] < node[y]))
+        i, j = np.nonzero((same >= ALIKE * signature.shape[1]) & apart)
+        i, j = x[i], y[j]
+        overlap = likely_overlap(sketch, windows, i, j)
+        order = np.argsort(-overlap, kind="stable")[: np.count_nonzero(overlap)]
+        yield i[order], j[order]
+
+
+def _find_alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows that look like one of another component in their group."""
+    for rows in _whole_groups(batches):
+        found = [np.concatenate(pair) for pair in _alike_pairs(rows)]
+        yield rows.iloc[np.unique(np.concatenate(found))].drop(columns=["signature", "sketch"])
+
+
+def _join_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Similar pairs that join the components of each group: fewer than it has rows.
+
+    A pair that shares several bands is compared in the first of them.
+    """
+    for rows in _whole_groups(batches):
+        bags = [tell_copies(np.frombuffer(b, np.uint32)) for b in rows["bag"]]
+        bands, bucket, node = np.stack(rows["bands"].to_list()), rows["bucket"].to_numpy(), rows["node"].to_numpy()
+        out = []
+        for i, j in _alike_pairs(rows):
+            first = np.argmax(bands[i] == bands[j], axis=1)
+            here = bands[i, first] == bucket[i]
+            # Each component points to one that it was joined to, or to itself.
+            joined = {root: root for root in rows["root"]} if here.any() else {}
+            of = rows["root"].to_numpy()
+            for x, y in zip(i[here], j[here], strict=True):
+                a, b = _top(joined, of[x]), _top(joined, of[y])
+                if a != b and similar(bags[x], bags[y]):
+                    joined[a] = b
+                    out.append((min(node[x], node[y]), max(node[x], node[y])))
+        yield pd.DataFrame(out, columns=["a", "b"], dtype=np.int64)
+
+
+def _top(joined: dict[int, int], name: int) -> int:
+    while joined[name] != name:
+        joined[name] = name = joined[joined[name]]
+    return name
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Members (bucket, node, root) of buckets with several components, dealt to blocks.
+    """Members (bucket, node, windows, root) of buckets with several components, dealt to blocks.
 
     Pairs within the largest component, often most of a bucket, need no search.
     Its other texts seek, and all are sought.  Either side is cut into parts of
     about ``PIECE``, and every part of one meets every part of the other in a block
     (``piece``).  While few texts seek, the rows stay below twice the members.
     """
-    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    parts = members.groupBy("bucket", "root").agg(F.sum(1 + F.floor(F.col("windows") / LONG)).alias("n"))
     mixed = parts.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("top")).where("top.n < size")
     mixed = mixed.select(
         "bucket",
@@ -271,16 +283,21 @@ def _blocks(members: DataFrame) -> DataFrame:
     as_sought = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda i: block(i, F.col("j"), ~F.col("largest") & (i == F.col("i")), F.lit(True)))
     elsewhere = F.filter(F.sequence(F.lit(0), F.col("down") - 1), lambda j: ~F.col("largest") & (j != F.col("j")))
     as_seeking = F.transform(elsewhere, lambda j: block(F.col("i"), j, F.lit(True), F.lit(False)))
-    return rows.select("bucket", "node", "root", "largest", F.explode(F.concat(as_sought, as_seeking)).alias("at")).select("bucket", "node", "root", "largest", "at.*")
+    columns = ["bucket", "node", "windows", "root", "largest"]
+    return rows.select(*columns, F.explode(F.concat(as_sought, as_seeking)).alias("at")).select(*columns, "at.*")
 
 
-def _bridges(members: DataFrame, sketches: DataFrame, roots: DataFrame, width: int) -> DataFrame:
-    """Pairs of nodes that look alike but belong to different components."""
+def _bridges(members: DataFrame, sketches: DataFrame, bags: DataFrame, roots: DataFrame) -> DataFrame:
+    """Similar pairs of nodes that join components which share a band."""
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rows = _blocks(members).join(sketches, "node").repartition("bucket", "piece").sortWithinPartitions("bucket", "piece")
-    pairs = rows.mapInPandas(_compare_components(width), "a binary, b binary")
-    # F.least skips nulls, so a null pair stays one.
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    blocks = _blocks(members)
+    together = lambda rows: rows.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece")
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in blocks.schema)
+    alike = together(blocks.join(sketches.drop("bands"), "node").select(*blocks.columns, "signature", "sketch"))
+    alike = stored(alike.mapInPandas(_find_alike, schema), "alike-texts")
+    wanted = alike.select("node").distinct()
+    found = keep_likely(bags, "node", wanted).join(keep_likely(sketches, "node", wanted), "node")
+    return together(alike.join(found, "node")).mapInPandas(_join_components, "a long, b long").distinct()
 
 
 def _candidates(members: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -295,12 +312,12 @@ def _candidates(members: DataFrame, signatures: DataFrame) -> DataFrame:
         # Every other bucket counts from the far end, which gives other leaders.
         turn = F.when(F.col("bucket") % 2 == 0, F.xxhash64("node")).otherwise(-F.xxhash64("node"))
         rows = rows.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece", turn)
-        found = stored(rows.mapInPandas(_compare_with_leaders, "bucket long, a binary, b binary"), "alike")
-        new = found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        found = stored(rows.mapInPandas(_compare_with_leaders, "bucket long, a long, b long"), "alike")
+        new = found.where("b >= 0").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = new if pairs is None else pairs.union(new)
         # Leaders of a bucket that was cut into pieces meet in the next pass,
         # unless the texts of the bucket are so unlike that leading them is no help.
-        leaders = found.where("b is null").select(F.col("a").alias("node"), "bucket")
+        leaders = found.where("b < 0").select(F.col("a").alias("node"), "bucket")
         before = sizes.where(F.col("size") > PIECE)
         fewer = leaders.groupBy("bucket").agg(F.count("*").alias("left")).join(before, "bucket").where("left * 2 <= size").select("bucket")
         members = stored(leaders.join(fewer, "bucket"), "leaders")
@@ -308,16 +325,27 @@ def _candidates(members: DataFrame, signatures: DataFrame) -> DataFrame:
             return pairs.distinct()
 
 
+def tell_copies(bag: np.ndarray) -> np.ndarray:
+    """The sorted bag as a set: repeats of a window count as further elements."""
+    first = np.flatnonzero(np.concatenate([[True], np.diff(bag) != 0])[: len(bag)])
+    copy = np.arange(len(bag)) - np.repeat(first, np.diff(np.append(first, len(bag))))
+    return (bag.astype(np.uint64) << np.uint64(32)) | copy.astype(np.uint64)
+
+
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted sets reach the similarity: shared over all elements."""
+    x, y = (x, y) if len(x) < len(y) else (y, x)
+    if not len(x) or len(x) < SIMILARITY * len(y):
+        return False
+    shared = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
+    return bool(shared >= SIMILARITY * (len(x) + len(y) - shared))
+
+
 def _overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep pairs whose bags reach the similarity: shared over total windows."""
+    """Keep pairs whose bags are similar."""
+    read = lambda bag: tell_copies(np.frombuffer(bag, np.uint32))
     for batch in batches:
-        keep = []
-        for x, y in zip(batch["x"], batch["y"], strict=True):
-            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-            (u, m), (v, n) = np.unique(x, return_counts=True), np.unique(y, return_counts=True)
-            _, i, j = np.intersect1d(u, v, assume_unique=True, return_indices=True)
-            shared = np.minimum(m[i], n[j]).sum()
-            keep.append(shared >= SIMILARITY * (len(x) + len(y) - shared))
+        keep = [similar(read(x), read(y)) for x, y in zip(batch["x"], batch["y"], strict=True)]
         yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
 
@@ -326,7 +354,7 @@ def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     left = keep_likely(bags, "node", pairs.select("a")).select(F.col("node").alias("a"), F.col("bag").alias("x"))
     right = keep_likely(bags, "node", pairs.select("b")).select(F.col("node").alias("b"), F.col("bag").alias("y"))
     both = pairs.join(right, "b").join(left, "a")
-    return both.select("a", "b", "x", "y").mapInPandas(_overlap, "a binary, b binary")
+    return both.select("a", "b", "x", "y").mapInPandas(_overlap, "a long, b long")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -337,13 +365,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(edges.select("a", "b"), "links")
     roots = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("root", F.col("node"))
+    roots = stored(roots, "roots")
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
         least = stored(both.groupBy(F.col("a").alias("root")).agg(F.least(F.col("root"), F.min("b")).alias("to")), "least")
-        roots = stored(roots.join(least, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
-        edges = edges.join(least.select(F.col("root").alias("a"), F.col("to").alias("x")), "a")
-        edges = edges.join(least.select(F.col("root").alias("b"), F.col("to").alias("y")), "b")
-        edges = stored(edges.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+        renamed = stored(roots.join(least, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
+        left = edges.join(least.select(F.col("root").alias("a"), F.col("to").alias("x")), "a")
+        left = left.join(least.select(F.col("root").alias("b"), F.col("to").alias("y")), "b")
+        left = stored(left.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+        drop_stored(edges, least, roots)
+        edges, roots = left, renamed
+    drop_stored(edges)
     return roots
 
 
@@ -359,44 +391,41 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = stored(rows.mapInPandas(_read_texts, f"key {kind}, node binary, bands array<long>, signature binary, bag binary"), "bags")
-    nodes = rows.groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("size"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
-    nodes = stored(nodes, "bag-nodes")
+    rows = stored(rows.mapInPandas(_read_texts, f"key {kind}, digest binary, windows int, bands array<long>, signature binary, bag binary"), "bags")
+    look = [F.first(c).alias(c) for c in ("windows", "bands", "signature")]
+    nodes = rows.groupBy("digest").agg(F.min("key").alias("least"), F.count("*").alias("size"), *look)
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "bag-nodes")
 
     # Only texts that share a band with another one matter from here on.
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    banded = nodes.select("node", "windows", F.explode("bands").alias("bucket"))
     crowded = stored(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "crowded-bands")
     banded = stored(keep_likely(banded, "bucket", crowded).join(crowded, "bucket"), "bands")
-    mates = banded.select("node").distinct()
-    signatures = stored(keep_likely(nodes.select("node", "signature"), "node", mates), "alike-signatures")
-    bags = keep_likely(rows.select("node", "bag"), "node", mates).join(mates.hint("merge"), "node")
-    bags = stored(bags.groupBy("node").agg(F.first("bag").alias("bag")), "alike-bags")
+    mates = nodes.select("node", "digest", "bands", "signature").join(banded.select("node").distinct(), "node", "left_semi")
+    mates = stored(mates, "alike-signatures")
+    bags = keep_likely(rows.select("digest", "bag"), "digest", mates.select("digest"))
+    bags = bags.groupBy("digest").agg(F.first("bag").alias("bag")).join(mates.select("digest", "node"), "digest")
+    bags = stored(bags.select("node", "bag"), "alike-bags")
 
-    tried = stored(_candidates(banded, signatures), "alike-pairs")
+    tried = stored(_candidates(banded, mates), "alike-pairs")
     links = stored(_similar(tried, bags), "links")
     roots = connected_components(links)
-    sketches = signatures.join(bags, "node").mapInPandas(_sketch_bags, "node binary, signature binary, sketch binary, windows int")
+    sketches = mates.join(bags, "node").mapInPandas(_sketch_bags, "node long, signature binary, bands array<long>, sketch binary")
     sketches = stored(sketches, "alike-sketches")
-    width = PARTNERS
-    while True:
-        found = stored(_bridges(banded, sketches, roots, width).join(tried, ["a", "b"], "left_anti"), "alike-pairs")
-        new = found.where("a is not null")
-        more = stored(_similar(new, bags), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            roots = connected_components(links)
-        if found.where("a is null").isEmpty():
-            break
-        tried, width = tried.union(new), width * 16
-    members = nodes.select("node", "least", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    bridges = stored(_bridges(banded, sketches, bags, roots), "links")
+    drop_stored(crowded, banded, mates, tried, bags, sketches)
+    if not bridges.isEmpty():
+        drop_stored(roots)
+        roots = connected_components(links.union(bridges))
+    members = nodes.select("digest", "node", "least", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = members.groupBy("root").agg(F.min("least").alias("group_id"), F.sum("size").alias("n")).where("n > 1")
-    shared = members.join(groups, "root").select("node", "group_id", F.lit(True).alias("shared"))
-    out = rows.select("key", "node").join(shared, "node", "left")
+    shared = members.join(groups, "root").select("digest", "group_id", F.lit(True).alias("shared"))
+    out = rows.select("key", "digest").join(shared, "digest", "left")
     return out.select(F.col("key").alias(key), F.when(F.col("shared"), F.col("group_id")).otherwise(F.col("key")).alias("group_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group; other rows all stay."""
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-docs")
-    kept = near_duplicate_groups(numbered, text, "_row").where("_row = group_id").select("_row")
-    return numbered.join(kept, "_row", "left_semi").drop("_row")
+    row = free_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-docs")
+    kept = near_duplicate_groups(numbered, text, row).where(F.col(row) == F.col("group_id")).select(row)
+    return numbered.join(kept, row, "left_semi").drop(row)
