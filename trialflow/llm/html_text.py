@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: Comments, declarations and tags.  What the page does not close reaches to its end.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟।]")
 
@@ -39,6 +41,8 @@ _INLINE = {
 }
 #: An opening tag ends these open elements (their end tags are optional).
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Block elements on a path; those nested deeper count as part of the last one.
+DEPTH = 100
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -54,23 +58,39 @@ class Block(NamedTuple):
     text: str
 
 
+class _Open(NamedTuple):
+    """An open element, with what it and the elements around it mean for a block."""
+
+    name: str
+    path: tuple[str, ...] = ()
+    elements: tuple[int, ...] = ()
+    furniture: bool = False
+    named: tuple[int, ...] = ()
+    in_article: bool = False
+    nearest: int = 0  # place of the innermost block element on the stack
+
+
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page in page order, with character references decoded."""
+    """The blocks of a page in page order, with character references decoded.
+
+    The page is read once from start to end, however its tags are nested.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool, int]] = []  # open elements: name, furniture, named like it, start
+    stack = [_Open("")]  # the page itself, which no tag closes
+    opened: Counter[str] = Counter()
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            around = [(name, start) for name, *_, start in stack if name not in _INLINE]
-            named = tuple(start for *_, named, start in stack if named)
-            blocks.append(Block(tuple(n for n, _ in around), tuple(i for _, i in around), any(off for _, off, *_ in stack), named, text))
+            top = stack[-1]
+            blocks.append(Block(top.path, top.elements, top.furniture, top.named, text))
 
     def close(upto: int) -> None:
-        if any(name not in _INLINE for name, *_ in stack[upto:]):
+        if stack[-1].nearest >= upto:
             end_block()
+        opened.subtract(element.name for element in stack[upto:])
         del stack[upto:]
 
     at = 0
@@ -85,40 +105,48 @@ def text_blocks(page: str) -> list[Block]:
             continue
         name = tag[2].lower()
         if tag[1]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    close(i)
-                    break
+            if opened[name] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name))
             continue
         if name == "br" or name == "hr":
             parts.append(" ")
         if name in _VOID:
             continue
-        if name not in _INLINE:
-            ends = _ENDS.get(name, set())
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ends or stack[i][0] == "p":
-                    close(i)
-                    break
-                if stack[i][0] not in _INLINE and stack[i][0] not in _ENDS:
-                    break
+        inline = name in _INLINE
+        if not inline:
+            ends = _ENDS.get(name, set()) | {"p"}
+            i = stack[-1].nearest
+            while i and stack[i].name not in ends and stack[i].name in _ENDS:
+                i = stack[i - 1].nearest
+            if i and stack[i].name in ends:
+                close(i)
             end_block()
         if name in _RAW:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
         names = {w for m in _NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+        top = stack[-1]
+        own = {"header"} if top.in_article else set()  # an article's header holds its headline
         root = name in ("html", "body", "main", "article")
-        own = {"header"} if _in_article(stack) else set()  # an article's header holds its headline
-        stack.append((name, name in _FURNITURE - own, not root and bool(names & _FURNITURE_NAMES - own), at))
+        named = not root and not names.isdisjoint(_FURNITURE_NAMES - own)
+        on_path = not inline and len(top.path) < DEPTH
+        stack.append(
+            _Open(
+                name,
+                (*top.path, name) if on_path else top.path,
+                (*top.elements, at) if on_path else top.elements,
+                top.furniture or name in _FURNITURE - own,
+                (*top.named, at) if named and len(top.named) < DEPTH else top.named,
+                top.in_article or name in ("article", "main"),
+                top.nearest if inline else len(stack),
+            )
+        )
+        opened[name] += 1
     end_block()
     return blocks
 
 
-def _in_article(stack: list[tuple[str, bool, bool, int]]) -> bool:
-    return any(name in ("article", "main") for name, *_ in stack)
-
-
 def path_ratios(blocks: list[Block]) -> np.ndarray:
     """Fused ratio of each block: text per node and punctuation per node of its
     path, each smoothed over the neighbouring blocks."""
