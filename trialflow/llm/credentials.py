@@ -132,6 +132,17 @@ class FormatAutomaton:
         return total / max(1, len(text))
 
 
+def uncovered_runs(text: str, spans: list[tuple[int, str, int]]) -> Iterator[re.Match[str]]:
+    """The candidates in ``text`` that overlap none of its ``spans`` (by start)."""
+    at, reach = 0, 0
+    for run in CANDIDATE.finditer(text):
+        while at < len(spans) and spans[at][0] < run.end():
+            reach = max(reach, spans[at][2])
+            at += 1
+        if reach <= run.start():
+            yield run
+
+
 class CredentialFormats:
     """Known formats against ordinary words, with the score that a format
     gives to nearly all of its own examples as the bar for new ones."""
@@ -154,11 +165,8 @@ class CredentialFormats:
     def spans(self, text: str) -> list[tuple[int, str, int]]:
         """Fixed matches, and runs outside of them that read like a credential."""
         found = fixed_spans(text)
-        taken = [(s, e) for s, _, e in found]
         if self.format is not None:
-            for m in CANDIDATE.finditer(text):
-                if self.matches(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken):
-                    found.append((m.start(), "format", m.end()))
+            found += [(m.start(), "format", m.end()) for m in uncovered_runs(text, found) if self.matches(m[0])]
         return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
@@ -183,7 +191,7 @@ def learn_formats(docs: DataFrame, text: str = "text", examples: int = 400) -> C
             for t in batch["text"]:
                 spans = fixed_spans(t or "")
                 add(known, [ASSIGN.match(t, s)[2] if kind == "assign" else t[s:e] for s, kind, e in spans])
-                add(plain, [m[0] for m in CANDIDATE.finditer(t or "") if not any(s < m.end() and m.start() < e for s, _, e in spans)])
+                add(plain, [m[0] for m in uncovered_runs(t or "", spans)])
         rows = [(v, h, secret) for values, secret in ((known, True), (plain, False)) for v, h in values.items()]
         yield pd.DataFrame(rows, columns=["value", "hash", "secret"]).astype({"value": str, "hash": "int64", "secret": bool})
 
