@@ -52,19 +52,20 @@ def _unpacked(data: bytes, dtype) -> np.ndarray:
 
 
 def discounts(counts_of_counts: dict[int, int], k: int = DISCOUNTED) -> np.ndarray:
-    """Good-Turing factors for counts 0..k (Katz's form, which leaves counts
-    above ``k`` alone).  Where the counts of counts are too few or uneven for
-    factors between 0 and 1, every count up to ``k`` loses the same fraction
-    of one instead.
+    """Good-Turing factors for counts 0..k in Katz's form, which leaves counts
+    above ``k`` alone.
+
+    The counts of counts are smoothed first by a power law through those up to
+    ``k + 1``, each weighted by its size.  A law that falls faster than 1/r gives
+    factors between 0 and 1, so one that does not is made to.  Where fewer than
+    two are known, the law is Zipf's, 1/r^2.
     """
-    n = np.array([0, *(counts_of_counts.get(r, 0) for r in range(1, k + 2))], float)
+    known = np.array([(r, counts_of_counts[r]) for r in range(1, k + 2) if counts_of_counts.get(r)], float).reshape(-1, 2)
+    slope = np.polyfit(*np.log(known.T), 1, w=np.sqrt(known[:, 1]))[0] if len(known) > 1 else -2.0
+    slope = min(slope, -1.01)
     r = np.arange(1, k + 1)
-    with np.errstate(all="ignore"):
-        top = (k + 1) * n[k + 1] / n[1]
-        factor = ((r + 1) * n[2 : k + 2] / (r * n[1 : k + 1]) - top) / (1 - top)
-    if not np.all((factor > 0) & (factor < 1)):
-        factor = 1 - (n[1] + 1) / (n[1] + 2 * n[2] + 2) / r
-    return np.concatenate([[0.0], factor])
+    top = (k + 1) ** (slope + 1)
+    return np.concatenate([[0.0], ((1 + 1 / r) ** (slope + 1) - top) / (1 - top)])
 
 
 def _discounted(counts: np.ndarray, factor: np.ndarray) -> np.ndarray:
