@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialflow.llm.tables import BITMAP_BITS, FILTER_BITS, stored
+from trialflow.llm.tables import BITMAP_BITS, FILTER_BITS, free_name, stored
 from trialflow.llm.text import split_words, window_hashes, word_hashes
 
 #: Words of the shortest tile, and the share of an item that counts as a leak.
@@ -144,6 +144,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", key: str =
 
 def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, whether they have a key or not."""
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-docs")
-    leaks = find_leaks(numbered, items, text, "_row", **options).select("_row").distinct()
-    return numbered.join(leaks, "_row", "left_anti").drop("_row")
+    row = free_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-docs")
+    leaks = find_leaks(numbered, items, text, row, **options).select(row).distinct()
+    return numbered.join(leaks, row, "left_anti").drop(row)
