@@ -15,6 +15,7 @@ from trialflow.llm.contamination import remove_leaks
 from trialflow.llm.credentials import mask_secrets
 from trialflow.llm.near_duplicates import drop_near_duplicates
 from trialflow.llm.queries import labelled_documents, vocabulary_path
+from trialflow.llm.tables import free_name
 from trialflow.llm.toxicity import fit_toxicity, score_toxicity
 from trialflow.session import work_dir
 from trialflow.sources.tables import read_table
@@ -25,7 +26,8 @@ TOXIC_FROM = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     model = fit_toxicity(labelled_documents(docs, read_table(spark, sf_dir, "labels")))
-    return score_toxicity(docs, model, out="_toxicity").where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    score = free_name(docs, "_toxicity")
+    return score_toxicity(docs, model, out=score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
