@@ -1,8 +1,8 @@
-"""Katz back-off bigram model: counts, discounts and text scores on Spark.
+"""Katz back-off n-gram model: counts, discounts and text scores on Spark.
 
 Texts are packed into blocks of a few million tokens.  A block asks for each
-of its distinct words, and then for each of its distinct word pairs, only
-once, so the traffic follows the distinct n-grams of a block and not its
+of its distinct words, then for each of its distinct word pairs, then triples,
+only once, so the traffic follows the distinct n-grams of a block and not its
 tokens, and a very frequent word or pair sends one entry per block.
 
 Steps:
@@ -11,12 +11,14 @@ Steps:
 2. The vocabulary is counted and numbered by falling count.  The count of a
    number is then a step function with at most sqrt(2 x tokens) steps, which
    is small enough to hand to every task at any corpus size.
-3. Word pairs go to buckets by their first word; a very frequent first word
-   is spread over many buckets.  Each bucket stores its pair counts.
+3. N-grams go to buckets by their context, the number of the n-gram one word
+   shorter; a very frequent context is spread over several buckets.  A bucket adds
+   up the counts of all blocks, numbers the n-grams and answers every block.
 4. Good-Turing discounts come from the counts of counts.  What they free in a
-   context goes to the words not seen there, in proportion to their unigram
-   probability, so each context sums to exactly one.
-5. Blocks get the log-probability of their distinct pairs and sum it by text.
+   context goes to the words not seen there, in proportion to their
+   probability in the next shorter context, so each context sums to exactly one.
+5. Steps 3 and 4 repeat with n-grams one word longer, up to the model's order.
+   Then blocks sum the log-probabilities of their tokens by text.
 """
 
 from __future__ import annotations
@@ -31,24 +33,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trialflow.llm.tables import stored
+from trialflow.llm.tables import drop_stored, stored
 from trialflow.llm.text import mix
 
 #: Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
-#: Bytes of text per block and word pairs per bucket: what one task holds.
-BLOCK_BYTES = 32 << 20
-BUCKET_PAIRS = 2_000_000
+#: Bytes of text per block and n-grams per bucket: what one task holds.
+BLOCK_BYTES = 16 << 20
+BUCKET_GRAMS = 2_000_000
 _CODEC = "zstd"
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return len(values).to_bytes(8, "little") + pa.compress(values.tobytes(), codec=_CODEC, asbytes=True)
+    """Compressed numbers, first bytes first: the high bytes of most are equal."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec=_CODEC, asbytes=True)
 
 
 def _unpacked(data: bytes, dtype) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little") * np.dtype(dtype).itemsize
-    return np.frombuffer(pa.decompress(data[8:], size, codec=_CODEC, asbytes=True) if size else b"", dtype)
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(dtype).itemsize
+    if not size:
+        return np.empty(0, dtype)
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, codec=_CODEC, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(dtype).ravel()
 
 
 def discounts(counts_of_counts: dict[int, int], k: int = DISCOUNTED) -> np.ndarray:
@@ -171,59 +178,159 @@ def _vocabulary(blocks: DataFrame) -> tuple[DataFrame, _Counts]:
     return words, _Counts(*(steps[c].to_numpy(np.int64) for c in ("start", "count", "size")))
 
 
-def _pairs(codes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (previous, next) code pairs of a block, as word numbers, and
-    the pair of every token.  The end of a text precedes the next one's first
-    word, so it also stands for the start."""
-    keys = np.concatenate([[0], codes[:-1]]).astype(np.int64) * len(numbers) + codes
-    keys, where = np.unique(keys, return_inverse=True)
-    return numbers[keys // len(numbers)], numbers[keys % len(numbers)], where
-
-
-def _buckets(before: np.ndarray, after: np.ndarray, counts: _Counts, n: int) -> np.ndarray:
-    """Bucket of each pair: one for all pairs of a context, or, for contexts
-    that alone could fill much of a bucket, one of ``n`` more by both words.
-    Pairs with an unknown word have none (-1): no bucket can know them."""
-    plain = mix(before.astype(np.uint64)) % np.uint64(n)
-    both = np.uint64(n) + mix(mix(before.astype(np.uint64)) + after.astype(np.uint64)) % np.uint64(n)
-    return np.where(before < 0, -1, np.where(counts.of(before) > BUCKET_PAIRS // 4, both, plain).astype(np.int64))
-
-
-def _numbers_of(block: pd.Series, found: pd.DataFrame) -> np.ndarray:
-    numbers = np.full(int(block["n_words"]), -1, np.int64)
-    numbers[found["pos"].to_numpy()] = found["number"].to_numpy()
-    return numbers
-
-
-def _split_pairs(block: pd.Series, numbers: np.ndarray, counts: _Counts, n: int):
-    before, after, where = _pairs(_unpacked(block["codes"], np.int32), numbers)
-    bucket = _buckets(before, after, counts, n)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-    return before, after, where, [(int(bucket[p[0]]), p) for p in np.split(order, cuts) if len(p)]
-
-
-def _merge(asks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Training counts of the distinct pairs that the blocks of a bucket sent."""
-    parts = [np.concatenate([_unpacked(x, np.int64) for x in asks[c]]) for c in ("before", "after", "n")]
-    keep = parts[2] > 0
-    before, after, n = (p[keep] for p in parts)
+#: Answers to a block: its word numbers (length 1), or what a bucket knows of its
+#: longer n-grams.  ``context`` and ``sums`` hold a context spread over buckets.
+_ANSWER = "block long, length int, bucket long, number binary, n binary, types binary, seen binary, spread array<long>, context long, sums array<double>"
+_ASK = "bucket long, block long, contexts binary, sizes binary, after binary, n binary, lower binary, spread array<long>"
+_ANSWER_COLUMNS, _ASK_COLUMNS = ([c.split()[0] for c in schema.split(", ")] for schema in (_ANSWER, _ASK))
+#: Stands for the context of a bucket's own counts of counts.
+_ALL = -1
+
+
+def _answers(rows: list[dict]) -> pd.DataFrame:
+    """Rows of answers; what a row does not name is null."""
+    return pd.DataFrame({c: pd.Series([row.get(c) for row in rows], dtype=object) for c in _ANSWER_COLUMNS})
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+
+
+class _BlockGrams:
+    """The distinct n-grams of a block: words at first, then one word longer
+    with each call of ``lengthen``, whose probabilities ``learn`` fills in."""
+
+    def __init__(self, block: pd.Series, answers: pd.DataFrame, counts: _Counts, buckets: int, bucket_grams: int):
+        self.answers, self.buckets, self.spread_from = answers, buckets, max(1, bucket_grams // 4)
+        self.codes = _unpacked(block["codes"], np.int32)
+        self.words = np.full(int(block["n_words"]), -1, np.int64)
+        for data in answers.loc[answers["length"] == 1, "number"]:
+            known = _unpacked(data, np.int64)
+            self.words[: len(known)] = known
+        self.length, self.where, self.number = 1, self.codes, self.words
+        self.n, self.p = counts.of(self.words), counts.probability(self.words)
+
+    def lengthen(self) -> None:
+        """The end of a text precedes the next one's first word, so it stands for
+        the start; contexts of more than one word don't reach across it."""
+        before = np.concatenate([[0], self.where[:-1]]).astype(np.int64)
+        if self.length > 1:
+            before[np.concatenate([[True], self.codes[:-1] == 0])] = -1
+        _, first, where = np.unique((before + 1) * len(self.words) + self.codes, return_index=True, return_inverse=True)
+        context, self.lower = before[first], self.p[self.where[first]]
+        self.total = np.where(context >= 0, self.n[context], 0)
+        self.context = np.where(self.total > 0, self.number[context], -1)
+        self.after = self.words[self.codes[first]]
+        self.where, self.length = where, self.length + 1
+
+    def parts(self) -> list[tuple[int, np.ndarray]]:
+        """Buckets and the places of their n-grams.  Those in contexts never seen
+        have none: their probability is that in the shorter context."""
+        asked = np.flatnonzero(self.total > 0)
+        pieces = (self.total[asked] // self.spread_from + 1).astype(np.uint64)
+        piece = mix(self.after[asked].astype(np.uint64)) % pieces
+        bucket = (mix(mix(self.context[asked].astype(np.uint64)) + piece) % np.uint64(self.buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        return [(int(bucket[p[0]]), asked[p]) for p in np.split(order, _run_starts(bucket[order])[1:]) if len(p)]
+
+    def asks(self, block: pd.Series) -> pd.DataFrame:
+        """What to ask each bucket, with the counts in the block's training texts."""
+        trained = np.repeat(np.asarray(block["train"], bool), np.asarray(block["lengths"]))
+        n = np.bincount(self.where[trained], minlength=len(self.total))
+        rows = []
+        for bucket, at in self.parts():
+            starts = _run_starts(self.context[at])
+            spread = self.context[at[starts]][self.total[at[starts]] >= self.spread_from]
+            lower = self.lower[at[n[at] > 0]] if self.length > 2 else np.empty(0)
+            sizes = np.diff(np.append(starts, len(at)))
+            rows.append((bucket, block["at"], *map(_packed, (self.context[at[starts]], sizes, self.after[at], n[at], lower)), spread.tolist()))
+        return pd.DataFrame(rows, columns=_ASK_COLUMNS)
+
+    def learn(self, factor: np.ndarray) -> None:
+        """Numbers, counts and probabilities of the n-grams, from the answers."""
+        answers = self.answers[self.answers["length"] == self.length]
+        told = answers[answers["context"].notna()].sort_values("context")
+        spread = told["context"].to_numpy(np.int64)
+        sums = np.stack(told["sums"].to_numpy()).astype(float) if len(told) else np.empty((0, DISCOUNTED + 1))
+        by_bucket = answers[answers["context"].isna()].set_index("bucket")
+        freed = np.arange(1, DISCOUNTED + 1) * (1 - factor[1:])
+        number, count, p = np.full(len(self.total), -1, np.int64), np.zeros(len(self.total), np.int64), self.lower.copy()
+        for bucket, at in self.parts():
+            row = by_bucket.loc[bucket]
+            starts = _run_starts(self.context[at])
+            types, seen = _unpacked(row["types"], np.int64).reshape(-1, DISCOUNTED).astype(float), _unpacked(row["seen"], np.float64).copy()
+            total = self.total[at[starts]].astype(float)
+            for run in np.flatnonzero(total >= self.spread_from):
+                *types[run], seen[run] = sums[np.searchsorted(spread, self.context[at[starts[run]]])]
+            kept = total - types @ freed
+            below = _denominator(total, kept)
+            weight = (below - kept) / below / np.maximum(1 - seen, 1e-300)
+            run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(at))))
+            n = _unpacked(row["n"], np.int64)
+            count[at], known = n, n > 0
+            number[at[known]] = (bucket << 32) + _unpacked(row["number"], np.int64)
+            p[at] = np.where(known, _discounted(n, factor) / below[run], self.lower[at] * weight[run])
+        self.number, self.n, self.p = number, count, p
+
+
+def _count_bucket(asks: pd.DataFrame, length: int, counts: _Counts) -> pd.DataFrame:
+    """Add up a bucket's n-grams over all blocks and answer each of them.
+
+    An answer holds the n-grams' counts and numbers, and for each context how many
+    words follow it once, twice and so on, and the probability that those seen
+    after it have in the shorter context.
+    """
+    column = lambda name, dtype=np.int64: [_unpacked(x, dtype) for x in asks[name]]
+    contexts, sizes, afters = column("contexts"), column("sizes"), column("after")
+    before, after, n = np.repeat(np.concatenate(contexts), np.concatenate(sizes)), np.concatenate(afters), np.concatenate(column("n"))
     order = np.lexsort((after, before))
-    before, after, n = before[order], after[order], n[order]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(before) != 0) | (np.diff(after) != 0)])[: len(n)])
-    return before[first], after[first], np.add.reduceat(n, first) if len(first) else n
-
-
-def _context_sums(before, after, n, counts: _Counts, factor: np.ndarray) -> pd.DataFrame:
-    """Per context: discounted counts kept, and unigram mass of the words seen."""
-    first = np.flatnonzero(np.concatenate([[True], np.diff(before) != 0])[: len(before)])
-    add = lambda x: np.add.reduceat(x, first) if len(first) else np.empty(0)
-    return pd.DataFrame({"before": before[first], "kept": add(_discounted(n, factor)), "seen": add(counts.probability(after))})
+    change = np.concatenate([[True], (np.diff(before[order]) != 0) | (np.diff(after[order]) != 0)])
+    first = np.flatnonzero(change)
+    gram = np.empty(len(order), np.int64)
+    gram[order] = np.cumsum(change) - 1
+    total = np.add.reduceat(n[order], first)
+    if length == 2:
+        lower = counts.probability(after[order[first]])
+    else:
+        sent = np.zeros(len(n))
+        sent[n > 0] = np.concatenate(column("lower", np.float64))
+        lower = np.maximum.reduceat(sent[order], first)
+    of_context = before[order[first]]
+    runs = _run_starts(of_context)
+    types = np.stack([np.add.reduceat((total == r).astype(np.int64), runs) for r in range(1, DISCOUNTED + 1)], axis=1)
+    seen = np.add.reduceat(np.where(total > 0, lower, 0.0), runs)
+    known, rows, at = of_context[runs], [], 0
+    bucket = asks["bucket"].iloc[0]
+    for block, context, size, words, spread in zip(asks["block"], contexts, sizes, afters, asks["spread"], strict=True):
+        mine = gram[at : at + len(words)]
+        at += len(words)
+        n, run = total[mine], np.searchsorted(known, context)
+        # Only n-grams that back off need the probability of those seen.
+        backs_off = np.minimum.reduceat(n, np.cumsum(size) - size) == 0
+        row = {"number": mine[n > 0], "n": n, "types": types[run].ravel(), "seen": np.where(backs_off, seen[run], 0.0)}
+        rows.append({"block": block, "spread": spread} | {name: _packed(values) for name, values in row.items()})
+    for context in sorted({c for spread in asks["spread"] for c in spread}):
+        run = np.searchsorted(known, context)
+        rows.append({"context": context, "sums": [*types[run].astype(float), seen[run]]})
+    rows.append({"context": _ALL, "sums": [float((total == r).sum()) for r in range(1, DISCOUNTED + 2)]})
+    return _answers([row | {"length": length, "bucket": asks["bucket"].iloc[0]} for row in rows])
+
+
+def _number_words(found: pd.DataFrame) -> pd.DataFrame:
+    numbers = np.full(int(found["pos"].max()) + 1, -1, np.int64)
+    numbers[found["pos"].to_numpy()] = found["number"].to_numpy()
+    return _answers([{"block": found["block"].iloc[0], "length": 1, "number": _packed(numbers)}])
 
 
-def katz_scores(docs: DataFrame, train: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+def katz_scores(
+    docs: DataFrame, train: str, text: str = "text", key: str = "doc_id", order: int = 3, bucket_grams: int = BUCKET_GRAMS
+) -> DataFrame:
     """Score every text of ``docs`` with a model of the rows where ``train`` holds.
 
+    ``order`` is the length of the longest n-grams, and ``bucket_grams`` about how
+    many of them one task counts.
+
     Returns one row per input row: ``key``, ``held_out``, ``n_tokens``,
     ``n_known``, ``train_tokens``, ``base_score`` (add-one unigram model) and
     ``score``, both log10.  A null or empty text is one end token.  A null
@@ -248,9 +355,8 @@ def katz_scores(docs: DataFrame, train: str, text: str = "text", key: str = "doc
 
     blocks = stored(rows.mapInArrow(_pack_blocks(to_arrow_type(id_type)), pack_schema), "katz-blocks")
     words, counts = _vocabulary(blocks)
-    n_buckets = max(1, -(-counts.total // BUCKET_PAIRS))
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(counts)
+    buckets = max(1, -(-counts.total // bucket_grams))
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     texts = blocks.select(F.col("block").alias("at"), "ids", "train", "lengths", "codes", F.size("words").alias("n_words"))
     numbers = (
@@ -258,94 +364,45 @@ def katz_scores(docs: DataFrame, train: str, text: str = "text", key: str = "doc
         .join(words.select("word", "number"), "word")
         .select("block", "pos", "number")
     )
-
-    def ask(found: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.iloc[0]
-        numbers = _numbers_of(block, found)
-        before, after, where, parts = _split_pairs(block, numbers, shared.value, n_buckets)
-        trained = np.repeat(np.asarray(block["train"], bool), np.asarray(block["lengths"]))
-        n = np.bincount(where[trained], minlength=len(before))
-        rows = [(b, block["at"], _packed(before[p]), _packed(after[p]), _packed(n[p]), None) for b, p in parts if b >= 0]
-        rows.append((-1, block["at"], b"", b"", b"", _packed(numbers)))
-        return pd.DataFrame(rows, columns=["bucket", "block", "before", "after", "n", "numbers"])
-
-    asks = stored(
-        numbers.groupBy("block")
-        .cogroup(texts.groupBy("at"))
-        .applyInPandas(ask, "bucket long, block long, before binary, after binary, n binary, numbers binary"),
-        "katz-asks",
-    )
-    asked = asks.where("bucket >= 0").select("bucket", "block", "before", "after", "n")
-
-    def count_pairs(asks: pd.DataFrame) -> pd.DataFrame:
-        before, after, n = _merge(asks)
-        of = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-        return pd.DataFrame([(asks["bucket"].iloc[0], _packed(before), _packed(after), _packed(n), of.tolist())], columns=["bucket", "before", "after", "n", "of"])
-
-    pairs = stored(
-        asked.groupBy("bucket").applyInPandas(count_pairs, "bucket long, before binary, after binary, n binary, of array<long>"),
-        "katz-pairs",
-    )
-    of = pairs.agg(*[F.sum(F.col("of")[r]).alias(str(r + 1)) for r in range(DISCOUNTED + 1)]).first()
-    factor = discounts({r: of[str(r)] or 0 for r in range(1, DISCOUNTED + 2)})
-
-    def spread_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                sums = _context_sums(*(_unpacked(x, np.int64) for x in (row.before, row.after, row.n)), shared.value, factor)
-                yield sums.assign(bucket=row.bucket)[["bucket", "before", "kept", "seen"]]
-
-    # Contexts spread over several buckets need their sums over all of them.
-    parts = pairs.where(F.col("bucket") >= n_buckets).select("bucket", "before", "after", "n")
-    parts = parts.mapInPandas(spread_sums, "bucket long, before long, kept double, seen double")
-    totals = parts.groupBy("before").agg(F.sum("kept").alias("kept"), F.sum("seen").alias("seen"), F.collect_set("bucket").alias("buckets"))
-    totals = totals.select(F.explode("buckets").alias("bucket"), F.struct("before", "kept", "seen").alias("sums"))
-    spread = totals.groupBy("bucket").agg(F.collect_list("sums").alias("sums"))
-    known = pairs.select("bucket", "before", "after", "n").join(spread, "bucket", "left").withColumnRenamed("bucket", "of")
-
-    def answer(asks: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        counts, row = shared.value, table.iloc[0]
-        before, after, n = (_unpacked(row[c], np.int64) for c in ("before", "after", "n"))
-        if row["sums"] is None:
-            sums = _context_sums(before, after, n, counts, factor)
-        else:
-            sums = pd.DataFrame([tuple(x.values()) if isinstance(x, dict) else tuple(x) for x in row["sums"]], columns=["before", "kept", "seen"]).sort_values("before")
-        contexts = sums["before"].to_numpy(np.int64)
-        kept, seen = sums["kept"].to_numpy(float), sums["seen"].to_numpy(float)
-        total = counts.of(contexts).astype(float)
-        below = _denominator(total, kept)
-        weight = (below - kept) / below / np.maximum(1 - seen, 1e-300)
-        find = _finder(np.searchsorted(contexts, before), after)
-        out = []
-        for ask in asks.itertuples():
-            b, a = _unpacked(ask.before, np.int64), _unpacked(ask.after, np.int64)
-            at = np.minimum(np.searchsorted(contexts, b), max(len(contexts) - 1, 0))
-            has = (contexts[at] == b) if len(contexts) else np.zeros(len(b), bool)
-            p = counts.probability(a)
-            if len(contexts):
-                p = np.where(has, p * weight[at], p)
-                hit = find(at, a)
-                yes = has & (hit >= 0)
-                p[yes] = _discounted(n[hit[yes]], factor) / below[at[yes]]
-            out.append((ask.block, ask.bucket, _packed(np.log10(p).astype(np.float64))))
-        return pd.DataFrame(out, columns=["block", "bucket", "logs"])
-
-    answers = asked.select("bucket", "block", "before", "after").groupBy("bucket").cogroup(known.groupBy("of"))
-    answers = answers.applyInPandas(answer, "block long, bucket long, logs binary")
-    numbered = texts.join(asks.where("bucket = -1").select(F.col("block").alias("at"), "numbers"), "at")
+    answers = stored(numbers.groupBy("block").applyInPandas(_number_words, _ANSWER), "katz-numbers")
+    drop_stored(words)
+
+    def known_grams(answers: pd.DataFrame, block: pd.Series, factors: tuple) -> _BlockGrams:
+        grams = _BlockGrams(block, answers, shared.value, buckets, bucket_grams)
+        for factor in factors:
+            grams.lengthen()
+            grams.learn(factor)
+        return grams
+
+    def asker(factors: tuple):
+        def ask(answers: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+            grams = known_grams(answers, block.iloc[0], factors)
+            grams.lengthen()
+            return grams.asks(block.iloc[0])
+
+        return ask
+
+    def counter(length: int):
+        return lambda asks: _count_bucket(asks, length, shared.value)
+
+    factors: tuple[np.ndarray, ...] = ()
+    for length in range(2, order + 1):
+        asks = answers.groupBy("block").cogroup(texts.drop("ids").groupBy("at")).applyInPandas(asker(factors), _ASK)
+        found = stored(asks.groupBy("bucket").applyInPandas(counter(length), _ANSWER), "katz-counts")
+        sums = found.where("block is null").groupBy("context").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(DISCOUNTED + 1))).alias("sums"))
+        of = sums.where(F.col("context") == _ALL).first()
+        factors += (discounts({r: int(n) for r, n in enumerate(of["sums"], 1)} if of else {}),)
+        # Contexts spread over several buckets need their sums over all of them.
+        spread = found.where("block is not null").select("block", "length", F.explode("spread").alias("context")).distinct().join(sums, "context")
+        answers = answers.unionByName(found.where("block is not null")).unionByName(spread, allowMissingColumns=True)
 
     def add_up(answers: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         counts, block = shared.value, block.iloc[0]
-        numbers = _unpacked(block["numbers"], np.int64)
-        before, after, where, parts = _split_pairs(block, numbers, counts, n_buckets)
-        logs = np.log10(counts.probability(after))
-        by_bucket = dict(zip(answers["bucket"], answers["logs"], strict=True))
-        for bucket, places in parts:
-            if bucket >= 0:
-                logs[places] = _unpacked(by_bucket[bucket], np.float64)
+        grams = known_grams(answers, block, factors)
+        logs = np.log10(grams.p)
         lengths = np.asarray(block["lengths"])
         starts = np.cumsum(lengths) - lengths
-        count = counts.of(numbers)[_unpacked(block["codes"], np.int32)]
+        count = counts.of(grams.words)[grams.codes]
         base = np.log10((count + 1) / (counts.total + 1.0 * (counts.words + 1)))
         return pd.DataFrame(
             {
@@ -355,7 +412,7 @@ def katz_scores(docs: DataFrame, train: str, text: str = "text", key: str = "doc
                 "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
                 "train_tokens": counts.total,
                 "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(logs[where], starts),
+                "score": np.add.reduceat(logs[grams.where], starts),
             }
         )
 
@@ -367,19 +424,5 @@ def katz_scores(docs: DataFrame, train: str, text: str = "text", key: str = "doc
             *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score")),
         ]
     )
-    out = answers.groupBy("block").cogroup(numbered.groupBy("at")).applyInPandas(add_up, scored)
+    out = answers.groupBy("block").cogroup(texts.groupBy("at")).applyInPandas(add_up, scored)
     return out.withColumnRenamed("id", key)
-
-
-def _finder(place: np.ndarray, after: np.ndarray):
-    """Lookup of the row, or -1, of (context place, next word) in sorted pairs."""
-    values, column = np.unique(after, return_inverse=True)
-    keys = place.astype(np.int64) * len(values) + column
-
-    def find(at: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        column = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-        sought = at.astype(np.int64) * len(values) + column
-        row = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
-        return np.where((values[column] == wanted) & (keys[row] == sought), row, -1)
-
-    return find
