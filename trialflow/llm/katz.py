@@ -125,12 +125,12 @@ def _pack_blocks(id_type: pa.DataType):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            if batch.num_rows:
-                held.append(batch)
-                size += batch.nbytes
-            if size >= BLOCK_BYTES:
-                yield flush(held)
-                held, size = [], 0
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                held.append(part)
+                size += part.nbytes
+                if size >= BLOCK_BYTES:
+                    yield flush(held)
+                    held, size = [], 0
         if held:
             yield flush(held)
 
@@ -197,6 +197,15 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, in order, and which of them every key is."""
+    order = np.argsort(keys)
+    starts = _run_starts(keys[order])
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+    return order[starts], which
+
+
 class _BlockGrams:
     """The distinct n-grams of a block: words at first, then one word longer
     with each call of ``lengthen``, whose probabilities ``learn`` fills in."""
@@ -217,11 +226,11 @@ class _BlockGrams:
         before = np.concatenate([[0], self.where[:-1]]).astype(np.int64)
         if self.length > 1:
             before[np.concatenate([[True], self.codes[:-1] == 0])] = -1
-        _, first, where = np.unique((before + 1) * len(self.words) + self.codes, return_index=True, return_inverse=True)
-        context, self.lower = before[first], self.p[self.where[first]]
+        place, where = _distinct((before + 1) * len(self.words) + self.codes)
+        context, self.lower = before[place], self.p[self.where[place]]
         self.total = np.where(context >= 0, self.n[context], 0)
         self.context = np.where(self.total > 0, self.number[context], -1)
-        self.after = self.words[self.codes[first]]
+        self.after = self.words[self.codes[place]]
         self.where, self.length = where, self.length + 1
 
     def parts(self) -> list[tuple[int, np.ndarray]]:
@@ -231,7 +240,8 @@ class _BlockGrams:
         pieces = (self.total[asked] // self.spread_from + 1).astype(np.uint64)
         piece = mix(self.after[asked].astype(np.uint64)) % pieces
         bucket = (mix(mix(self.context[asked].astype(np.uint64)) + piece) % np.uint64(self.buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
+        # Numbers of two bytes are sorted in one pass.
+        order = np.argsort(bucket.astype(np.uint16) if self.buckets <= 1 << 16 else bucket, kind="stable")
         return [(int(bucket[p[0]]), asked[p]) for p in np.split(order, _run_starts(bucket[order])[1:]) if len(p)]
 
     def asks(self, block: pd.Series) -> pd.DataFrame:
@@ -283,29 +293,24 @@ def _count_bucket(asks: pd.DataFrame, length: int, counts: _Counts) -> pd.DataFr
     """
     column = lambda name, dtype=np.int64: [_unpacked(x, dtype) for x in asks[name]]
     contexts, sizes, afters = column("contexts"), column("sizes"), column("after")
-    before, after, n = np.repeat(np.concatenate(contexts), np.concatenate(sizes)), np.concatenate(afters), np.concatenate(column("n"))
-    order = np.lexsort((after, before))
-    change = np.concatenate([[True], (np.diff(before[order]) != 0) | (np.diff(after[order]) != 0)])
-    first = np.flatnonzero(change)
-    gram = np.empty(len(order), np.int64)
-    gram[order] = np.cumsum(change) - 1
-    total = np.add.reduceat(n[order], first)
+    after, n = np.concatenate(afters), np.concatenate(column("n"))
+    place, run = _distinct(np.concatenate(contexts))
+    known = np.concatenate(contexts)[place]
+    words, word = _distinct(after)
+    before = np.repeat(run, np.concatenate(sizes))
+    place, gram = _distinct(before * len(words) + word)
+    total = np.bincount(gram, n).astype(np.int64)
     if length == 2:
-        lower = counts.probability(after[order[first]])
+        lower = counts.probability(after[place])
     else:
-        sent = np.zeros(len(n))
-        sent[n > 0] = np.concatenate(column("lower", np.float64))
-        lower = np.maximum.reduceat(sent[order], first)
-    of_context = before[order[first]]
-    runs = _run_starts(of_context)
-    types = np.stack([np.add.reduceat((total == r).astype(np.int64), runs) for r in range(1, DISCOUNTED + 1)], axis=1)
-    seen = np.add.reduceat(np.where(total > 0, lower, 0.0), runs)
-    known, rows, at = of_context[runs], [], 0
-    bucket = asks["bucket"].iloc[0]
-    for block, context, size, words, spread in zip(asks["block"], contexts, sizes, afters, asks["spread"], strict=True):
-        mine = gram[at : at + len(words)]
-        at += len(words)
-        n, run = total[mine], np.searchsorted(known, context)
+        lower = np.zeros(len(total))
+        lower[gram[n > 0]] = np.concatenate(column("lower", np.float64))
+    before = before[place]
+    types = np.stack([np.bincount(before[total == r], minlength=len(known)) for r in range(1, DISCOUNTED + 1)], axis=1)
+    seen = np.bincount(before, np.where(total > 0, lower, 0.0))
+    rows, cut = [], lambda values, parts: np.split(values, np.cumsum([len(p) for p in parts])[:-1])
+    for block, mine, run, size, spread in zip(asks["block"], cut(gram, afters), cut(run, contexts), sizes, asks["spread"], strict=True):
+        n = total[mine]
         # Only n-grams that back off need the probability of those seen.
         backs_off = np.minimum.reduceat(n, np.cumsum(size) - size) == 0
         row = {"number": mine[n > 0], "n": n, "types": types[run].ravel(), "seen": np.where(backs_off, seen[run], 0.0)}
