@@ -181,7 +181,7 @@ def _vocabulary(blocks: DataFrame) -> tuple[DataFrame, _Counts]:
 #: Answers to a block: its word numbers (length 1), or what a bucket knows of its
 #: longer n-grams.  ``context`` and ``sums`` hold a context spread over buckets.
 _ANSWER = "block long, length int, bucket long, number binary, n binary, types binary, seen binary, spread array<long>, context long, sums array<double>"
-_ASK = "bucket long, block long, contexts binary, sizes binary, after binary, n binary, lower binary, spread array<long>"
+_ASK = "bucket long, block long, contexts binary, sizes binary, after binary, n binary, lower_n binary, lower_total binary, spread array<long>"
 _ANSWER_COLUMNS, _ASK_COLUMNS = ([c.split()[0] for c in schema.split(", ")] for schema in (_ANSWER, _ASK))
 #: Stands for the context of a bucket's own counts of counts.
 _ALL = -1
@@ -219,6 +219,7 @@ class _BlockGrams:
             self.words[: len(known)] = known
         self.length, self.where, self.number = 1, self.codes, self.words
         self.n, self.p = counts.of(self.words), counts.probability(self.words)
+        self.below = np.zeros(len(self.words), np.int64)
 
     def lengthen(self) -> None:
         """The end of a text precedes the next one's first word, so it stands for
@@ -227,7 +228,8 @@ class _BlockGrams:
         if self.length > 1:
             before[np.concatenate([[True], self.codes[:-1] == 0])] = -1
         place, where = _distinct((before + 1) * len(self.words) + self.codes)
-        context, self.lower = before[place], self.p[self.where[place]]
+        context, shorter = before[place], self.where[place]
+        self.lower, self.lower_n, self.lower_total = self.p[shorter], self.n[shorter], self.below[shorter]
         self.total = np.where(context >= 0, self.n[context], 0)
         self.context = np.where(self.total > 0, self.number[context], -1)
         self.after = self.words[self.codes[place]]
@@ -252,9 +254,11 @@ class _BlockGrams:
         for bucket, at in self.parts():
             starts = _run_starts(self.context[at])
             spread = self.context[at[starts]][self.total[at[starts]] >= self.spread_from]
-            lower = self.lower[at[n[at] > 0]] if self.length > 2 else np.empty(0)
             sizes = np.diff(np.append(starts, len(at)))
-            rows.append((bucket, block["at"], *map(_packed, (self.context[at[starts]], sizes, self.after[at], n[at], lower)), spread.tolist()))
+            # A seen n-gram's shorter one was seen too: its count and its context's
+            # total give its probability, and take less room.
+            shorter = (self.lower_n[at[n[at] > 0]], self.lower_total[at[starts]])
+            rows.append((bucket, block["at"], *map(_packed, (self.context[at[starts]], sizes, self.after[at], n[at], *shorter)), spread.tolist()))
         return pd.DataFrame(rows, columns=_ASK_COLUMNS)
 
     def learn(self, factor: np.ndarray) -> None:
@@ -265,7 +269,8 @@ class _BlockGrams:
         sums = np.stack(told["sums"].to_numpy()).astype(float) if len(told) else np.empty((0, DISCOUNTED + 1))
         by_bucket = answers[answers["context"].isna()].set_index("bucket")
         freed = np.arange(1, DISCOUNTED + 1) * (1 - factor[1:])
-        number, count, p = np.full(len(self.total), -1, np.int64), np.zeros(len(self.total), np.int64), self.lower.copy()
+        number, p = np.full(len(self.total), -1, np.int64), self.lower.copy()
+        count, self.below = np.zeros((2, len(self.total)), np.int64)
         for bucket, at in self.parts():
             row = by_bucket.loc[bucket]
             starts = _run_starts(self.context[at])
@@ -278,20 +283,21 @@ class _BlockGrams:
             weight = (below - kept) / below / np.maximum(1 - seen, 1e-300)
             run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(at))))
             n = _unpacked(row["n"], np.int64)
-            count[at], known = n, n > 0
+            count[at], self.below[at], known = n, below[run], n > 0
             number[at[known]] = (bucket << 32) + _unpacked(row["number"], np.int64)
             p[at] = np.where(known, _discounted(n, factor) / below[run], self.lower[at] * weight[run])
         self.number, self.n, self.p = number, count, p
 
 
-def _count_bucket(asks: pd.DataFrame, length: int, counts: _Counts) -> pd.DataFrame:
+def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray, ...]) -> pd.DataFrame:
     """Add up a bucket's n-grams over all blocks and answer each of them.
 
     An answer holds the n-grams' counts and numbers, and for each context how many
     words follow it once, twice and so on, and the probability that those seen
     after it have in the shorter context.
     """
-    column = lambda name, dtype=np.int64: [_unpacked(x, dtype) for x in asks[name]]
+    length = len(factors) + 2
+    column = lambda name: [_unpacked(x, np.int64) for x in asks[name]]
     contexts, sizes, afters = column("contexts"), column("sizes"), column("after")
     after, n = np.concatenate(afters), np.concatenate(column("n"))
     place, run = _distinct(np.concatenate(contexts))
@@ -304,7 +310,8 @@ def _count_bucket(asks: pd.DataFrame, length: int, counts: _Counts) -> pd.DataFr
         lower = counts.probability(after[place])
     else:
         lower = np.zeros(len(total))
-        lower[gram[n > 0]] = np.concatenate(column("lower", np.float64))
+        shorter = np.repeat(np.concatenate(column("lower_total")), np.concatenate(sizes))[n > 0]
+        lower[gram[n > 0]] = _discounted(np.concatenate(column("lower_n")), factors[-1]) / shorter
     before = before[place]
     types = np.stack([np.bincount(before[total == r], minlength=len(known)) for r in range(1, DISCOUNTED + 1)], axis=1)
     seen = np.bincount(before, np.where(total > 0, lower, 0.0))
@@ -387,13 +394,13 @@ def katz_scores(
 
         return ask
 
-    def counter(length: int):
-        return lambda asks: _count_bucket(asks, length, shared.value)
+    def counter(factors: tuple):
+        return lambda asks: _count_bucket(asks, shared.value, factors)
 
     factors: tuple[np.ndarray, ...] = ()
-    for length in range(2, order + 1):
+    for _ in range(2, order + 1):
         asks = answers.groupBy("block").cogroup(texts.drop("ids").groupBy("at")).applyInPandas(asker(factors), _ASK)
-        found = stored(asks.groupBy("bucket").applyInPandas(counter(length), _ANSWER), "katz-counts")
+        found = stored(asks.groupBy("bucket").applyInPandas(counter(factors), _ANSWER), "katz-counts")
         sums = found.where("block is null").groupBy("context").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(DISCOUNTED + 1))).alias("sums"))
         of = sums.where(F.col("context") == _ALL).first()
         factors += (discounts({r: int(n) for r, n in enumerate(of["sums"], 1)} if of else {}),)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from trialflow.session import work_dir
 
-
+#: Spark's setting to delete the shuffle files of a query when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -17,11 +18,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     The stored rows are fixed once, so a lost executor costs no earlier step
-    and later readers all see the same rows.
+    and later readers all see the same rows.  The shuffle files behind them are
+    deleted as soon as the table is written.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    cleanup = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, cleanup)
     table = spark.read.schema(df.schema).parquet(path)
     _PATHS[table] = path
     return table
