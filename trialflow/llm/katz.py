@@ -256,8 +256,8 @@ class _BlockGrams:
             spread = self.context[at[starts]][self.total[at[starts]] >= self.spread_from]
             sizes = np.diff(np.append(starts, len(at)))
             # A seen n-gram's shorter one was seen too: its count and its context's
-            # total give its probability, and take less room.
-            shorter = (self.lower_n[at[n[at] > 0]], self.lower_total[at[starts]])
+            # total give its probability, and take less room.  Buckets know those of words.
+            shorter = (self.lower_n[at[n[at] > 0]], self.lower_total[at[starts]]) if self.length > 2 else (np.empty(0, np.int64),) * 2
             rows.append((bucket, block["at"], *map(_packed, (self.context[at[starts]], sizes, self.after[at], n[at], *shorter)), spread.tolist()))
         return pd.DataFrame(rows, columns=_ASK_COLUMNS)
 
@@ -284,17 +284,18 @@ class _BlockGrams:
             run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(at))))
             n = _unpacked(row["n"], np.int64)
             count[at], self.below[at], known = n, below[run], n > 0
-            number[at[known]] = (bucket << 32) + _unpacked(row["number"], np.int64)
+            if row["number"] is not None:
+                number[at[known]] = (bucket << 32) + _unpacked(row["number"], np.int64)
             p[at] = np.where(known, _discounted(n, factor) / below[run], self.lower[at] * weight[run])
         self.number, self.n, self.p = number, count, p
 
 
-def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray, ...]) -> pd.DataFrame:
+def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray, ...], last: bool) -> pd.DataFrame:
     """Add up a bucket's n-grams over all blocks and answer each of them.
 
-    An answer holds the n-grams' counts and numbers, and for each context how many
-    words follow it once, twice and so on, and the probability that those seen
-    after it have in the shorter context.
+    An answer holds the n-grams' counts, and for each context how many words follow
+    it once, twice and so on, and the probability that those seen after it have in
+    the shorter context.  N-grams that will be contexts (not the ``last``) get numbers.
     """
     length = len(factors) + 2
     column = lambda name: [_unpacked(x, np.int64) for x in asks[name]]
@@ -320,7 +321,9 @@ def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray
         n = total[mine]
         # Only n-grams that back off need the probability of those seen.
         backs_off = np.minimum.reduceat(n, np.cumsum(size) - size) == 0
-        row = {"number": mine[n > 0], "n": n, "types": types[run].ravel(), "seen": np.where(backs_off, seen[run], 0.0)}
+        row = {"n": n, "types": types[run].ravel(), "seen": np.where(backs_off, seen[run], 0.0)}
+        if not last:
+            row["number"] = mine[n > 0]
         rows.append({"block": block, "spread": spread} | {name: _packed(values) for name, values in row.items()})
     for context in sorted({c for spread in asks["spread"] for c in spread}):
         run = np.searchsorted(known, context)
@@ -395,7 +398,7 @@ def katz_scores(
         return ask
 
     def counter(factors: tuple):
-        return lambda asks: _count_bucket(asks, shared.value, factors)
+        return lambda asks: _count_bucket(asks, shared.value, factors, last=len(factors) + 2 == order)
 
     factors: tuple[np.ndarray, ...] = ()
     for _ in range(2, order + 1):
