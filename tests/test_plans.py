@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from trialflow.operators import ordered
 from trialflow.plans import curves, files, readings, summaries
 
 JOBS = {
@@ -53,3 +54,17 @@ def test_plan_has_no_forbidden_steps(spark, data_root, name):
 def test_samples_are_scanned_no_more_than_needed(spark, data_root, job, scans):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"FileScan parquet \[[^\]]*run_id#", plan)) == scans
+
+
+def test_force_and_feed_are_ordered_in_one_stored_scan(spark, data_root):
+    """What is returned only reads stored rows: no task sorts or joins them again."""
+    df = readings.force_feed_join(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Window" not in plan
+
+
+def test_scans_of_many_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 10)
+    rows = spark.range(100).selectExpr("id % 50 AS k")
+    assert ordered.share_out(rows, 100, "k").rdd.getNumPartitions() == 10
+    assert ordered.share_out(rows, 10, "k") is rows

@@ -16,6 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that one task may have to sort, about.
+TASK_ROWS = 1_000_000
+
+
+def share_out(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` for a scan, to more tasks than usual if a task would
+    otherwise hold over ``TASK_ROWS`` of about ``n_rows``."""
+    tasks = -(-n_rows // TASK_ROWS)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 

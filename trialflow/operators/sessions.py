@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialflow.functions.values import micros, utc_format
-from trialflow.operators.ordered import carry_last, number_rows
+from trialflow.operators.ordered import share_out
 from trialflow.operators import signals as SG
 from trialflow.schema import SAMPLE_COLUMNS
 from trialflow.session import work_dir
@@ -139,34 +139,56 @@ def clock_segments(signals: DataFrame, tail_s: float = TAIL_S) -> DataFrame:
     )
 
 
-def assign_runs(readings: DataFrame, segments: DataFrame, bucket_s: float = JOIN_BUCKET_S) -> DataFrame:
-    """Readings inside a run, with ``run_id`` and ``seg_start_us`` (their clock
-    piece).  A reading belongs to a run when ``opened_at <= ts < closed_at``;
-    idle readings are dropped."""
+def piece_buckets(readings: DataFrame, segments: DataFrame, bucket_s: float = JOIN_BUCKET_S) -> DataFrame:
+    """The clock pieces in ``segments``, once per time bucket ``_b`` that they touch.  An
+    open piece ends with its session's last reading."""
     bucket_us = int(round(bucket_s * 1e6))
-    rows = readings.filter(F.col("ts").isNotNull()).withColumn("_us", micros("ts"))
-    last_us = rows.groupBy("acq_id").agg(F.max("_us").alias("_last_us"))
+    last_us = readings.groupBy("acq_id").agg(F.max(micros("ts")).alias("_last_us"))
     segs = segments.filter(F.col("seg_end_us").isNull() | (F.col("seg_end_us") > F.col("seg_start_us")))
     segs = segs.join(last_us, on="acq_id")
     end_us = F.coalesce(F.col("seg_end_us") - 1, F.col("_last_us"))
-    segs = segs.filter(end_us >= F.col("seg_start_us")).withColumn(
-        "_b",
+    return segs.filter(end_us >= F.col("seg_start_us")).select(
+        "acq_id",
         F.explode(
             F.sequence(
                 F.floor(F.col("seg_start_us") / F.lit(bucket_us)).cast("bigint"),
                 F.floor(end_us / F.lit(bucket_us)).cast("bigint"),
             )
-        ),
+        ).alias("_b"),
+        "run_id",
+        "seg_start_us",
+        "seg_end_us",
     )
+
+
+def in_pieces(readings: DataFrame, pieces: DataFrame, bucket_s: float = JOIN_BUCKET_S) -> DataFrame:
+    """Readings inside the clock pieces that ``piece_buckets`` gave."""
+    bucket_us = int(round(bucket_s * 1e6))
+    rows = readings.filter(F.col("ts").isNotNull()).withColumn("_us", micros("ts"))
     rows = rows.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us)).cast("bigint"))
     inside = (F.col("_us") >= F.col("seg_start_us")) & (
         F.col("seg_end_us").isNull() | (F.col("_us") < F.col("seg_end_us"))
     )
-    return (
-        rows.join(segs.select("acq_id", "_b", "run_id", "seg_start_us", "seg_end_us"), on=["acq_id", "_b"])
-        .filter(inside)
-        .drop("_b")
-    )
+    return rows.join(pieces, on=["acq_id", "_b"]).filter(inside).drop("_b")
+
+
+def assign_runs(readings: DataFrame, segments: DataFrame, bucket_s: float = JOIN_BUCKET_S) -> DataFrame:
+    """Readings inside a run, with ``run_id`` and ``seg_start_us`` (their clock
+    piece).  A reading belongs to a run when ``opened_at <= ts < closed_at``;
+    idle readings are dropped."""
+    return in_pieces(readings, piece_buckets(readings, segments, bucket_s), bucket_s)
+
+
+def run_values(readings: DataFrame, segments: DataFrame, bucket_s: float = JOIN_BUCKET_S) -> DataFrame:
+    """Store the values of the readings inside runs: ``acq_id, seq, ts, kind, z, feed_mm_s,
+    temp_ch1_c, temp_ch2_c, _us, run_id, seg_start_us``.
+
+    Only force readings with an axial count, temperatures and feed rates that are numbers
+    have any.  Copies stay.  As few bytes a row are left, the joins and sorts that follow
+    move and hold little; the pieces are stored first, so that a small table of them goes
+    to the readings and not the other way round."""
+    values = SG.reading_values(readings)
+    return materialize(in_pieces(values, materialize(piece_buckets(readings.filter(F.col("ts").isNotNull()), segments, bucket_s)), bucket_s).drop("seg_end_us"))
 
 
 def first_force_origins(assigned: DataFrame) -> DataFrame:
@@ -191,28 +213,57 @@ def with_clock(assigned: DataFrame, layouts: DataFrame) -> DataFrame:
     return rows.withColumn("t_s", t.cast("double"))
 
 
-def feed_latch(force: DataFrame, feed: DataFrame, bucket_s: float = SCAN_BUCKET_S) -> DataFrame:
+def follow_runs(rows: DataFrame, bucket_s: float = SCAN_BUCKET_S, n_rows: int = 0) -> DataFrame:
+    """The rows of each run in order: numbered from 0 (``_row``), and force rows with the
+    feed rate that came since the force row before them (``feed_mm_s``).
+
+    ``rows`` has ``run_id, _us, _marker, seq`` (which order a run), ``kind``, ``feed_mm_s``
+    and any others.  Rows of the kind ``feed`` hold a rate; they get no number and are not
+    returned.  Copies of a row count once.  A rate is used at most once and never crosses
+    runs.  ``n_rows``, about how many rows there are, lets many be dealt to more tasks.
+
+    One sort of each (run, time bucket) does all this; what came before a bucket is
+    then added from one row per bucket, so a long run is spread over several tasks."""
+    bucket_us, keys = int(round(bucket_s * 1e6)), ["run_id", "_b"]
+    rows = rows.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us)).cast("bigint"))
+    inside = Window.partitionBy(*keys).orderBy("_us", "_marker", "seq")
+    place = F.struct("_us", "_marker", "seq")
+    rows = share_out(rows, n_rows, *keys).withColumn("_copy", F.lag(place).over(inside).eqNullSafe(place)).filter(~F.col("_copy"))
+    is_feed = F.col("kind") == "feed"
+    sent = F.when(is_feed | (F.col("kind") == "force"), F.struct(F.when(is_feed, F.col("feed_mm_s")).alias("mm_s")))
+    rows = rows.drop("_copy").withColumn("_sent", sent).withColumns(
+        {
+            "_row": F.count(F.when(~is_feed, 1)).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
+            "_before": F.last("_sent", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1)),
+            "_end": F.lead("seq").over(inside).isNull(),
+        }
+    )
+    rows = materialize(rows.filter(~is_feed | F.col("_end")).drop("_us", "_marker"))
+
+    earlier = Window.partitionBy("run_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.filter("_end").select(*keys, "_row", F.coalesce("_sent", "_before").alias("_sent"))
+    carried = ends.select(
+        *keys, F.coalesce(F.sum("_row").over(earlier), F.lit(0)).alias("_offset"), F.last("_sent", ignorenulls=True).over(earlier).alias("_carried")
+    )
+    rows = rows.filter(~is_feed).join(materialize(carried), keys)
+    rate = F.when(F.col("kind") == "force", F.coalesce("_before", "_carried")["mm_s"])
+    return rows.withColumns({"_row": F.col("_row") - 1 + F.col("_offset"), "feed_mm_s": rate}).drop(
+        "_b", "_sent", "_before", "_end", "_offset", "_carried"
+    )
+
+
+def feed_latch(force: DataFrame, feed: DataFrame, bucket_s: float = SCAN_BUCKET_S, n_rows: int = 0) -> DataFrame:
     """Consume-once feed rate for each force reading of a run.
 
-    ``force`` has ``run_id, seq, _us``; ``feed`` has ``run_id, seq, _us,
+    ``force`` has ``run_id, seq, _us`` and any others; ``feed`` has ``run_id, seq, _us,
     feed_mm_s`` (non-null values).  A force reading gets the last feed value
     received after the previous force reading; a value is used at most once
-    and never crosses runs.  Returns ``run_id, seq, feed_mm_s`` of force rows.
+    and never crosses runs.  Returns the force rows with ``feed_mm_s`` and without ``_us``.
     """
-    bucket_us = int(round(bucket_s * 1e6))
-    f = force.select("run_id", "seq", "_us", F.struct("_us", "seq").alias("_key"))
-    d = feed.select("run_id", "seq", "_us", F.lit(None).cast(f.schema["_key"].dataType).alias("_key"), "feed_mm_s")
-    both = f.withColumn("feed_mm_s", F.lit(None).cast("double")).unionByName(d)
-    both = both.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us)).cast("bigint"))
-    nxt = carry_last(both, ["run_id"], "_b", ["_us", "seq"], "_key", "_next", reverse=True)
-    latched = (
-        nxt.filter(F.col("feed_mm_s").isNotNull() & F.col("_next").isNotNull())
-        .groupBy("run_id", F.col("_next._us").alias("_us"), F.col("_next.seq").alias("seq"))
-        .agg(F.max_by("feed_mm_s", F.struct("_us", "seq")).alias("feed_mm_s"))
-    )
-    return f.select("run_id", "seq", "_us").join(latched, on=["run_id", "_us", "seq"], how="left").select(
-        "run_id", "seq", "feed_mm_s"
+    rows = force.withColumn("kind", F.lit("force")).unionByName(
+        feed.select("run_id", "seq", "_us", "feed_mm_s", F.lit("feed").alias("kind")), allowMissingColumns=True
     )
+    return follow_runs(rows.withColumn("_marker", F.lit(0)), bucket_s, n_rows).drop("kind", "_row")
 
 
 _STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
@@ -223,7 +274,7 @@ def materialize(df: DataFrame) -> DataFrame:
     neither work it out again nor depend on executors that may be lost.  Later steps read
     only the columns they need."""
     path = work_dir(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     if (steps := _STEPS.get()) is not None:
         steps.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -245,15 +296,6 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def session_rows(readings: DataFrame, acquisitions: DataFrame, layouts=("A", "B")) -> DataFrame:
-    """Distinct timed readings of the sessions whose layout is in ``layouts``
-    (sessions missing from ``acquisitions`` count as A), with ``layout``."""
-    acq = acquisitions.select("acq_id", F.coalesce(F.col("layout"), F.lit("A")).alias("layout"))
-    rows = SG.distinct_readings(readings).filter(F.col("ts").isNotNull())
-    rows = rows.join(acq, on="acq_id", how="left").withColumn("layout", F.coalesce(F.col("layout"), F.lit("A")))
-    return rows.filter(F.col("layout").isin(*layouts))
-
-
 def sample_rows(
     readings: DataFrame,
     acquisitions: DataFrame,
@@ -273,107 +315,68 @@ def sample_rows(
     before it.  A session with a rejected tare gives nothing; repeated
     readings count once.
     """
-    # The de-duplicated readings feed every branch below: write them once.
-    rows = materialize(session_rows(readings, acquisitions, layouts))
     # Small per-session and per-run tables, each read by several branches.
-    tares = materialize(SG.acquisition_tares(rows))
-    rows = rows.join(tares.filter(F.col("status") == "rejected").select("acq_id"), on="acq_id", how="left_anti")
-    segments = materialize(clock_segments(SG.control_signals(rows, assume_distinct=True), tail_s))
-    samples = assemble_samples(rows, tares, segments, acquisitions, join_bucket_s, scan_bucket_s)
+    tares = materialize(SG.acquisition_tares(readings))
+    signals = SG.control_signals(readings).join(acquisitions.select("acq_id", "layout"), on="acq_id", how="left")
+    signals = signals.filter(F.coalesce("layout", F.lit("A")).isin(*layouts)).drop("layout")
+    signals = signals.join(tares.filter(F.col("status") == "rejected").select("acq_id"), on="acq_id", how="left_anti")
+    segments = materialize(clock_segments(signals, tail_s))
+    samples = assemble_samples(readings, tares, segments, acquisitions, join_bucket_s, scan_bucket_s)
     return samples.select(*SAMPLE_COLUMNS)
 
 
 def assemble_samples(
-    rows: DataFrame,
+    readings: DataFrame,
     tares: DataFrame,
     segments: DataFrame,
     acquisitions: DataFrame,
     join_bucket_s: float = JOIN_BUCKET_S,
     scan_bucket_s: float = SCAN_BUCKET_S,
 ) -> DataFrame:
-    """Sample rows of the runs in ``segments`` from session readings ``rows``
-    (distinct, timed, with ``layout``; rejected sessions already removed) and
-    the sessions' ``tares``.  Returns the samples columns plus ``acq_id``."""
-    acq = acquisitions.select("acq_id", F.coalesce(F.col("layout"), F.lit("A")).alias("layout"), "cohort")
-    assigned = assign_runs(rows, segments, join_bucket_s)
-    origins = first_force_origins(assigned)
-    clocked = assigned.join(origins.withColumnRenamed("origin_us", "_first_force_us"), on=["run_id", "seg_start_us"], how="left")
-    origin = F.when(F.col("layout") == "B", F.col("_first_force_us")).otherwise(F.col("seg_start_us"))
-    clocked = clocked.withColumn("origin_us", origin).withColumn(
-        "t_s", F.when(F.col("_us") >= F.col("origin_us"), (F.col("_us") - F.col("origin_us")) / F.lit(1e6))
-    )
-    clocked = materialize(
-        clocked.select(
-            "acq_id", "seq", "run_id", "layout", "kind", "_us", "t_s", "counts", "temps", "payload",
-            "seg_start_us", "_first_force_us",
-        )
-    )
-    origins = clocked.groupBy("run_id", "seg_start_us").agg(F.max("_first_force_us").alias("origin_us"))
-
-    force = (
-        clocked.filter((F.col("kind") == "force") & SG.has_axial())
-        .join(SG.accepted_tares(tares), on="acq_id")
-        .filter(F.col("seq") != F.col("tare_seq"))
-        .withColumn(
-            "force_n",
-            (F.col("tare_z") - F.get(F.col("counts"), SG.AXIAL)).cast("double") / F.lit(SG.COUNTS_PER_N),
-        )
-    )
-    feed = clocked.filter((F.col("kind") == "feed") & (F.col("layout") == "B") & (F.length("payload") == 4))
-    feed = feed.select("run_id", "seq", "_us", SG.nan_to_null(SG.float32_be("payload")).alias("feed_mm_s"))
-    latch = feed_latch(
-        force.filter(F.col("layout") == "B"), feed.filter(F.col("feed_mm_s").isNotNull()), scan_bucket_s
-    )
-    force = force.join(latch, on=["run_id", "seq"], how="left")
-
-    temps = clocked.filter(F.col("kind") == "temp").filter(
-        (F.col("layout") != "B") | F.col("t_s").isNotNull()
-    )
-
-    def slot(i):
-        return SG.nan_to_null(F.get(F.col("temps"), i).cast("double"))
-
-    null = F.lit(None).cast("double")
-    force_rows = force.select(
-        "acq_id", "run_id", "_us", "seq", F.lit(0).alias("_marker"), "t_s", "force_n", "feed_mm_s",
-        null.alias("temp_ch1_c"), null.alias("temp_ch2_c"),
+    """Sample rows of the runs in ``segments`` (without those of rejected sessions) from
+    ``readings``, whose copies count once, and the sessions' ``tares``.  Returns the
+    samples columns plus ``acq_id``."""
+    values = run_values(readings, segments, join_bucket_s)
+    first_force = values.filter(F.col("kind") == "force").groupBy("run_id", "seg_start_us").agg(F.min("_us").alias("first_force_us"))
+    # All that is known of a clock piece.  STARTs that waited in one tail open pieces
+    # at the same moment.
+    pieces = (
+        segments.select("acq_id", "run_id", "seg_start_us", micros("stop_at").alias("stop_us"))
+        .dropDuplicates(["run_id", "seg_start_us"])
+        .join(first_force, on=["run_id", "seg_start_us"], how="left")
+        .join(acquisitions.select("acq_id", "layout", "cohort"), on="acq_id", how="left")
+        .join(SG.accepted_tares(tares), on="acq_id", how="left")
+        .withColumn("regulated", F.coalesce(F.col("layout") == "B", F.lit(False)))
+        .withColumn("origin_us", F.when(F.col("regulated"), F.col("first_force_us")).otherwise(F.col("seg_start_us")))
     )
-    temp_rows = temps.select(
-        "acq_id", "run_id", "_us", "seq", F.lit(0).alias("_marker"), "t_s", null.alias("force_n"),
-        null.alias("feed_mm_s"), slot(SG.SPECIMEN_SLOT).alias("temp_ch1_c"), slot(SG.ROOM_SLOT).alias("temp_ch2_c"),
+    pieces = materialize(pieces)
+
+    elapsed = (F.col("_us") - F.col("origin_us")) / F.lit(1e6)
+    rows = values.join(
+        pieces.select("run_id", "seg_start_us", "regulated", "origin_us", "tare_seq", "tare_z"), on=["run_id", "seg_start_us"]
+    ).withColumn("t_s", F.when(F.col("_us") >= F.col("origin_us"), elapsed))
+    kind = F.col("kind")
+    rows = rows.filter(
+        F.when(kind == "force", F.col("seq") != F.col("tare_seq"))
+        .when(kind == "feed", F.col("regulated"))
+        .otherwise(~F.col("regulated") | F.col("t_s").isNotNull())
+    ).select(
+        "run_id", "_us", F.lit(0).alias("_marker"), "seq", "kind", "t_s", SG.newtons("z").alias("force_n"), "feed_mm_s", "temp_ch1_c", "temp_ch2_c"
     )
-
-    # Marker rows: at stop_at, on the clock of the run's last piece.
-    last_piece = Window.partitionBy("run_id")
-    pieces = (
-        segments.filter(F.col("stop_at").isNotNull())
-        .withColumn("_last", F.max("seg_start_us").over(last_piece))
-        .filter(F.col("seg_start_us") == F.col("_last"))
-        .withColumn("_us", micros("stop_at"))
-        .join(acq.select("acq_id", "layout"), on="acq_id", how="left")
-        .join(origins, on=["run_id", "seg_start_us"], how="left")
-        # STARTs that waited in one tail open pieces at the same moment.
-        .dropDuplicates(["run_id"])
+    # Marker rows: at the stop, on the clock of the run's last piece.
+    last = pieces.filter(F.col("stop_us").isNotNull()).groupBy("run_id", "stop_us", "regulated").agg(
+        F.max_by("origin_us", "seg_start_us").alias("origin_us")
     )
-    b_clock = F.when(
-        F.col("origin_us").isNotNull() & (F.col("origin_us") <= F.col("_us")),
-        (F.col("_us") - F.col("origin_us")) / F.lit(1e6),
-    ).otherwise(F.lit(0.0))
-    a_clock = (F.col("_us") - F.col("seg_start_us")) / F.lit(1e6)
-    marker_t = F.when(F.col("layout") == "B", b_clock).otherwise(a_clock)
-    marker_rows = pieces.select(
-        "acq_id", "run_id", "_us", F.lit(0).cast("bigint").alias("seq"), F.lit(1).alias("_marker"),
-        marker_t.cast("double").alias("t_s"), null.alias("force_n"), null.alias("feed_mm_s"),
-        null.alias("temp_ch1_c"), null.alias("temp_ch2_c"),
+    started = F.col("origin_us") <= F.col("stop_us")
+    marker_t = F.when(~F.col("regulated") | started, (F.col("stop_us") - F.col("origin_us")) / F.lit(1e6)).otherwise(F.lit(0.0))
+    markers = last.select(
+        "run_id", F.col("stop_us").alias("_us"), F.lit(1).alias("_marker"), F.lit(0).cast("bigint").alias("seq"), F.lit("stop").alias("kind"), marker_t.alias("t_s")
     )
-    allrows = force_rows.unionByName(temp_rows).unionByName(marker_rows)
-    scan_us = int(round(scan_bucket_s * 1e6))
-    allrows = allrows.withColumn("_b", F.floor(F.col("_us") / F.lit(scan_us)).cast("bigint"))
-    numbered = number_rows(allrows, ["run_id"], "_b", ["_us", "_marker", "seq"], "_row")
-    numbered = numbered.join(acq.select("acq_id", F.col("cohort").alias("_cohort")), on="acq_id", how="left")
-    return numbered.select(
+    ordered = follow_runs(rows.unionByName(markers, allowMissingColumns=True), scan_bucket_s, values.count())
+    runs = materialize(pieces.select("run_id", "acq_id", F.coalesce("cohort", "acq_id").alias("cohort")).distinct())
+    return ordered.join(runs, on="run_id").select(
         "acq_id",
-        F.coalesce(F.col("_cohort"), F.col("acq_id")).alias("cohort"),
+        "cohort",
         "run_id",
         F.col("_row").alias("seq"),
         "t_s",
@@ -381,5 +384,5 @@ def assemble_samples(
         "feed_mm_s",
         "temp_ch1_c",
         "temp_ch2_c",
-        (F.col("_marker") == 1).alias("is_stop"),
+        (kind == "stop").alias("is_stop"),
     )

@@ -49,17 +49,15 @@ def has_axial(counts="counts"):
 def acquisition_tares(readings: DataFrame) -> DataFrame:
     """Each session's zero: its first force reading by (ts, seq).  A tare
     without an axial component rejects the whole session."""
-    force = timed(readings, "force")
-    first = force.groupBy("acq_id").agg(
-        F.min_by(F.struct("seq", "ts", "counts"), F.struct("ts", "seq")).alias("_t")
-    )
-    ok = has_axial("_t.counts")
+    axial = F.when(has_axial(), F.get(F.col("counts"), AXIAL))
+    force = timed(readings, "force").select("acq_id", "ts", "seq", axial.alias("z"), has_axial().alias("ok"))
+    first = force.groupBy("acq_id").agg(F.min(F.struct("ts", "seq", "z", "ok")).alias("_t"))
     return first.select(
         "acq_id",
         F.col("_t.seq").alias("tare_seq"),
         F.col("_t.ts").alias("tare_ts"),
-        F.when(ok, F.get(F.col("_t.counts"), AXIAL)).alias("tare_z"),
-        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        F.col("_t.z").alias("tare_z"),
+        F.when(F.col("_t.ok"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
     )
 
 
@@ -87,6 +85,34 @@ def calibrated_force(readings: DataFrame, tares: DataFrame | None = None, assume
     )
 
 
+def newtons(z: str):
+    """Axial force of the count ``z`` against the tare ``tare_z``."""
+    return (F.col("tare_z") - F.col(z)).cast("double") / F.lit(COUNTS_PER_N)
+
+
+def reading_values(readings: DataFrame) -> DataFrame:
+    """What runs use of their readings: the axial count ``z``, the feed rate and the two
+    temperatures.  Readings that have none of these by their kind are left out."""
+    kind, slot = F.col("kind"), lambda i: F.when(F.col("kind") == "temp", nan_to_null(F.get(F.col("temps"), i).cast("double")))
+    rate = F.when((kind == "feed") & (F.length("payload") == 4), nan_to_null(float32_be("payload")))
+    values = timed(readings).filter((kind == "temp") | (kind == "force") & has_axial() | rate.isNotNull())
+    return values.select(
+        "acq_id", "seq", "ts", "kind", F.when(kind == "force", F.get(F.col("counts"), AXIAL)).alias("z"), rate.alias("feed_mm_s"),
+        slot(SPECIMEN_SLOT).alias("temp_ch1_c"), slot(ROOM_SLOT).alias("temp_ch2_c"),
+    )
+
+
+def used_parts(readings: DataFrame) -> DataFrame:
+    """Readings with only those slots that ``reading_values`` and tares use; others are null."""
+    null, counts, temps = F.lit(None), F.col("counts"), F.col("temps")
+    return readings.withColumns(
+        {
+            "counts": F.when(has_axial(), F.array(null, null, F.get(counts, AXIAL))).otherwise(counts),
+            "temps": F.when(temps.isNotNull(), F.array(null, F.get(temps, SPECIMEN_SLOT), F.get(temps, ROOM_SLOT))),
+        }
+    )
+
+
 def thermocouple_readings(readings: DataFrame, assume_distinct: bool = False) -> DataFrame:
     """Specimen (slot 1) and room (slot 2) temperature of each reading."""
     temps = distinct_of_kind(readings, "temp", assume_distinct)

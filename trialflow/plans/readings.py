@@ -91,17 +91,13 @@ def run_clock(spark: SparkSession, root: str) -> DataFrame:
 def force_feed_join(spark: SparkSession, root: str) -> DataFrame:
     """Each calibrated force reading of a run with the feed value received
     since the previous force reading (each value used at most once)."""
-    rows = SE.materialize(_distinct(spark, root))
-    assigned = SE.materialize(_assigned(spark, root, rows).select("acq_id", "seq", "run_id", "_us"))
-    force = SG.calibrated_force(rows, assume_distinct=True).join(
-        assigned.select("acq_id", "seq", "run_id", "_us"), on=["acq_id", "seq"]
-    )
-    feed = SG.feed_rate_frames(rows, assume_distinct=True).filter(F.col("feed_mm_s").isNotNull())
-    feed = feed.join(assigned.select("acq_id", "seq", "run_id", "_us"), on=["acq_id", "seq"])
-    latch = SE.feed_latch(force, feed)
-    return force.join(latch, on=["run_id", "seq"], how="left").select(
-        "acq_id", "seq", "run_id", "ts", "force_n", "feed_mm_s"
-    )
+    readings = _readings(spark, root)
+    values = SE.run_values(readings, SE.materialize(SE.clock_segments(SG.control_signals(readings))))
+    tares = SE.materialize(SG.accepted_tares(SG.acquisition_tares(readings)))
+    force = values.filter(F.col("kind") == "force").join(tares, on="acq_id").filter(F.col("seq") != F.col("tare_seq"))
+    force = force.select("acq_id", "seq", "run_id", "ts", "_us", SG.newtons("z").alias("force_n"))
+    latched = SE.feed_latch(force, values.filter(F.col("kind") == "feed"), n_rows=values.count())
+    return latched.select("acq_id", "seq", "run_id", "ts", "force_n", "feed_mm_s")
 
 
 def idle_readings(spark: SparkSession, root: str) -> DataFrame:

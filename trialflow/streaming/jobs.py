@@ -329,8 +329,11 @@ def closed_run_metrics(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _update_metrics(spark: SparkSession, acquisitions: DataFrame, out: str):
+    def build(rows: DataFrame, *of_runs: DataFrame) -> DataFrame:
+        return RV.run_metrics_of(SE.materialize(SG.distinct_readings(rows)), *of_runs)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        run_ingest.process_batch(spark, batch, batch_id, out, acquisitions, RV.run_metrics_of, METRICS, drop_rejected=False)
+        run_ingest.process_batch(spark, batch, batch_id, out, acquisitions, build, METRICS, drop_rejected=False)
 
     return sink
 

@@ -121,7 +121,6 @@ def process_batch(
     if drop_rejected:
         rejected = tares.filter(F.col("status") == "rejected").select("acq_id")
         wanted, rows = (x.join(rejected, "acq_id", "left_anti") for x in (wanted, rows))
-    rows = SE.materialize(SE.session_rows(rows, acquisitions))
     # Runs without rows now still replace what they had before.
     built = stale.join(build(rows, tares, wanted, acquisitions), ["acq_id", "run_id"], "left")
     derived.append(built, batch_id)
