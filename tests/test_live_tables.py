@@ -83,6 +83,20 @@ def test_todays_runs_open_only_todays_files(spark, scratch_dir):
     assert samples.groupBy("run_id").agg(F.count("*")).count() == 3 and samples.count() == 6
 
 
+def test_landed_readings_hold_only_what_runs_use(spark, scratch_dir):
+    acquisitions = spark.createDataFrame([("s", "rig01", "c", "A", _t(0), None)], S.ACQUISITIONS)
+    temps = ("s", 3, _t(13), "temp", None, [float(i) for i in range(9)], None)
+    rows = [("s", 0, _t(0), "force", [7, 8, 0, 9, 9, 9], None, None), _control(1, 10, START), _force(2, 12, -1_000_000), temps, _control(4, 20, STOP)]
+    # Copies of a reading count once.
+    run_ingest.process_batch(spark, spark.createDataFrame(rows + rows, S.READINGS), 0, scratch_dir, acquisitions)
+    landed = {r.seq: r for r in spark.read.parquet(f"{scratch_dir}/landing").collect()}
+    assert landed[0].counts == [None, None, 0] and landed[3].temps == [None, 1.0, 2.0]
+    samples = run_ingest.stored_samples(spark, scratch_dir).orderBy("seq").collect()
+    assert [(r.seq, r.force_n, r.temp_ch1_c, r.temp_ch2_c, r.is_stop) for r in samples] == [
+        (0, 1.0, None, None, False), (1, None, 1.0, 2.0, False), (2, None, None, None, True)
+    ]
+
+
 def test_thinning_keeps_no_state(spark, live):
     start, bring = live
     out = start(jobs.stream_thinned_readings)

@@ -98,19 +98,20 @@ def process_batch(
     """Land one micro-batch and bring the stored runs of its sessions up to date.
 
     ``build(rows, tares, segments, acquisitions)`` turns the readings of the
-    runs to rebuild into stored rows keyed by ``acq_id`` and ``run_id``.
+    runs to rebuild, which may hold copies, into stored rows keyed by ``acq_id`` and
+    ``run_id``.
     With ``drop_rejected`` a session whose tare is rejected has no runs."""
     derived = derived_table(spark, out, schema)
     derived.compact(batch_id)
-    fresh = SE.materialize(SG.distinct_readings(batch).filter(F.col("ts").isNotNull()))
+    fresh = SG.used_parts(batch.filter(F.col("ts").isNotNull()))
     LR.land(fresh, f"{out}/landing")
-    changed = LR.track_runs(spark, SG.control_signals(fresh, assume_distinct=True), batch_id, out)
+    changed = LR.track_runs(spark, SE.materialize(SG.control_signals(fresh)), batch_id, out)
     _, moved = update_tares(spark, SG.timed(fresh, "force"), batch_id, out)
 
     # Runs to rebuild: changed ones, those a reading falls into, all of a moved tare.
     touched = fresh.select("acq_id").distinct()
     segments = SE.materialize(LR.current_segments(spark, out).join(touched, "acq_id", "left_semi"))
-    hit = SE.assign_runs(fresh, segments).select("acq_id", "run_id")
+    hit = SE.in_pieces(fresh.select("acq_id", "ts"), SE.materialize(SE.piece_buckets(fresh, segments))).select("acq_id", "run_id")
     recalibrated = segments.join(moved, "acq_id", "left_semi").select("acq_id", "run_id")
     stale = SE.materialize(changed.union(hit).union(recalibrated).distinct())
     wanted = SE.materialize(segments.join(stale, ["acq_id", "run_id"], "left_semi"))
