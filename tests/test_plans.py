@@ -8,6 +8,7 @@ import pytest
 
 from trialflow.operators import ordered
 from trialflow.plans import curves, files, readings, summaries
+from trialflow.sources.tables import read_table
 
 JOBS = {
     **{n: getattr(summaries, n) for n in [
@@ -68,3 +69,10 @@ def test_scans_of_many_rows_get_more_tasks(spark, monkeypatch):
     rows = spark.range(100).selectExpr("id % 50 AS k")
     assert ordered.share_out(rows, 100, "k").rdd.getNumPartitions() == 10
     assert ordered.share_out(rows, 10, "k") is rows
+
+
+def test_only_failing_readings_are_freed_of_copies(spark, data_root):
+    """The values of a reading are judged before its copies are brought together."""
+    failing = readings.failing_readings(read_table(spark, os.path.join(data_root, "sf0.001"), "readings"))
+    after_exchange = failing._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert "reason#" in after_exchange and "counts#" not in after_exchange

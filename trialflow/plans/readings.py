@@ -157,7 +157,9 @@ def dedupe_readings(spark: SparkSession, root: str, out: str | None = None) -> D
 
 def failing_readings(readings: DataFrame) -> DataFrame:
     """Readings that fail validation, with the reason."""
-    return SG.classify(readings).filter(F.col("reason").isNotNull()).select("acq_id", "seq", "kind", "reason")
+    # Copies fail alike, so only failing readings need to be freed of them.
+    failing = readings.select("acq_id", "seq", "kind", SG.failure_reason().alias("reason")).filter(F.col("reason").isNotNull())
+    return SG.distinct_readings(failing)
 
 
 def quarantine_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -70,7 +70,9 @@ class KeyedStore:
             if changed.isEmpty():
                 return False
             self._table.compact()
-            self._table.append(changed.join(rows, self.keys, "left"))
+            # Keys that go have no rows; the others', often few, are sent to the rows.
+            kept = rows.join(changed.where("not gone"), self.keys)
+            self._table.append(kept.unionByName(changed.where("gone"), allowMissingColumns=True))
         return True
 
 
