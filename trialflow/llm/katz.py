@@ -14,6 +14,8 @@ Steps:
 3. N-grams go to buckets by their context, the number of the n-gram one word
    shorter; a very frequent context is spread over several buckets.  A bucket adds
    up the counts of all blocks, numbers the n-grams and answers every block.
+   An n-gram that only one block holds gets no number: that block counts what
+   follows it by itself and asks nobody.  Most long n-grams are so rare.
 4. Good-Turing discounts come from the counts of counts.  What they free in a
    context goes to the words not seen there, in proportion to their
    probability in the next shorter context, so each context sums to exactly one.
@@ -58,6 +60,15 @@ def _unpacked(data: bytes, dtype) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(dtype).ravel()
 
 
+def _packed_rising(values: np.ndarray) -> bytes:
+    """Compressed steps between numbers: short where most are small."""
+    return _packed(np.diff(values, prepend=0))
+
+
+def _unpacked_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.int64))
+
+
 def discounts(counts_of_counts: dict[int, int], k: int = DISCOUNTED) -> np.ndarray:
     """Good-Turing factors for counts 0..k in Katz's form, which leaves counts
     above ``k`` alone.
@@ -180,8 +191,8 @@ def _vocabulary(blocks: DataFrame) -> tuple[DataFrame, _Counts]:
 
 #: Answers to a block: its word numbers (length 1), or what a bucket knows of its
 #: longer n-grams.  ``context`` and ``sums`` hold a context spread over buckets.
-_ANSWER = "block long, length int, bucket long, number binary, n binary, types binary, seen binary, spread array<long>, context long, sums array<double>"
-_ASK = "bucket long, block long, contexts binary, sizes binary, after binary, n binary, lower_n binary, lower_total binary, spread array<long>"
+_ANSWER = "block long, length int, bucket long, number binary, alone binary, n binary, types binary, seen binary, spread array<long>, context long, sums array<double>"
+_ASK = "bucket long, block long, contexts binary, sizes binary, after binary, n binary, lower_n binary, lower_total binary, spread array<long>, own array<long>"
 _ANSWER_COLUMNS, _ASK_COLUMNS = ([c.split()[0] for c in schema.split(", ")] for schema in (_ANSWER, _ASK))
 #: Stands for the context of a bucket's own counts of counts.
 _ALL = -1
@@ -192,6 +203,18 @@ def _answers(rows: list[dict]) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([row.get(c) for row in rows], dtype=object) for c in _ANSWER_COLUMNS})
 
 
+def _times(n: np.ndarray) -> np.ndarray:
+    """How many n-grams occur once, twice and so on, as far as discounts need it."""
+    return np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
+
+
+def _after_contexts(run: np.ndarray, n: np.ndarray, lower: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each context, how many words follow it once, twice and so on, and the
+    probability that those seen after it have in the shorter context."""
+    types = np.stack([np.bincount(run[n == r], minlength=contexts) for r in range(1, DISCOUNTED + 1)], axis=1)
+    return types, np.bincount(run, np.where(n > 0, lower, 0.0), contexts)
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
@@ -213,20 +236,27 @@ class _BlockGrams:
     def __init__(self, block: pd.Series, answers: pd.DataFrame, counts: _Counts, buckets: int, bucket_grams: int):
         self.answers, self.buckets, self.spread_from = answers, buckets, max(1, bucket_grams // 4)
         self.codes = _unpacked(block["codes"], np.int32)
+        self.trained = np.repeat(np.asarray(block["train"], bool), np.asarray(block["lengths"]))
         self.words = np.full(int(block["n_words"]), -1, np.int64)
         for data in answers.loc[answers["length"] == 1, "number"]:
             known = _unpacked(data, np.int64)
             self.words[: len(known)] = known
+        # In the order of their numbers, n-grams of a bucket have rising numbers too.
+        order = np.argsort(self.words, kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        self.codes, self.words, self.end = place[self.codes], self.words[order], place[0]
         self.length, self.where, self.number = 1, self.codes, self.words
         self.n, self.p = counts.of(self.words), counts.probability(self.words)
         self.below = np.zeros(len(self.words), np.int64)
+        self.alone = np.zeros(len(self.words), bool)
 
     def lengthen(self) -> None:
         """The end of a text precedes the next one's first word, so it stands for
         the start; contexts of more than one word don't reach across it."""
-        before = np.concatenate([[0], self.where[:-1]]).astype(np.int64)
+        before = np.concatenate([[self.end], self.where[:-1]]).astype(np.int64)
         if self.length > 1:
-            before[np.concatenate([[True], self.codes[:-1] == 0])] = -1
+            before[np.concatenate([[True], self.codes[:-1] == self.end])] = -1
         place, where = _distinct((before + 1) * len(self.words) + self.codes)
         context, shorter = before[place], self.where[place]
         self.lower, self.lower_n, self.lower_total = self.p[shorter], self.n[shorter], self.below[shorter]
@@ -234,23 +264,34 @@ class _BlockGrams:
         self.context = np.where(self.total > 0, self.number[context], -1)
         self.after = self.words[self.codes[place]]
         self.where, self.length = where, self.length + 1
+        # What follows a context that no other block holds is counted here.
+        self.own = np.flatnonzero((self.total > 0) & self.alone[context])
+        self.asked = np.flatnonzero((self.total > 0) & ~self.alone[context])
+        self.own_context = context[self.own]
+
+    def counted(self) -> np.ndarray:
+        """How often each n-gram occurs in the block's training texts."""
+        return np.bincount(self.where[self.trained], minlength=len(self.total))
 
     def parts(self) -> list[tuple[int, np.ndarray]]:
         """Buckets and the places of their n-grams.  Those in contexts never seen
         have none: their probability is that in the shorter context."""
-        asked = np.flatnonzero(self.total > 0)
+        asked = self.asked
         pieces = (self.total[asked] // self.spread_from + 1).astype(np.uint64)
         piece = mix(self.after[asked].astype(np.uint64)) % pieces
-        bucket = (mix(mix(self.context[asked].astype(np.uint64)) + piece) % np.uint64(self.buckets)).astype(np.int64)
+        # Longer contexts stay in the bucket that numbered them, where their numbers are close.
+        context = self.context[asked].astype(np.uint64)
+        home = mix(context) if self.length == 2 else context >> np.uint64(32)
+        bucket = ((home % np.uint64(self.buckets) + piece) % np.uint64(self.buckets)).astype(np.int64)
         # Numbers of two bytes are sorted in one pass.
         order = np.argsort(bucket.astype(np.uint16) if self.buckets <= 1 << 16 else bucket, kind="stable")
         return [(int(bucket[p[0]]), asked[p]) for p in np.split(order, _run_starts(bucket[order])[1:]) if len(p)]
 
     def asks(self, block: pd.Series) -> pd.DataFrame:
         """What to ask each bucket, with the counts in the block's training texts."""
-        trained = np.repeat(np.asarray(block["train"], bool), np.asarray(block["lengths"]))
-        n = np.bincount(self.where[trained], minlength=len(self.total))
-        rows = []
+        n = self.counted()
+        nothing = (None,) * (len(_ASK_COLUMNS) - 3)
+        rows = [(block["at"] % self.buckets, block["at"], *nothing, _times(n[self.own]).tolist())] if len(self.own) else []
         for bucket, at in self.parts():
             starts = _run_starts(self.context[at])
             spread = self.context[at[starts]][self.total[at[starts]] >= self.spread_from]
@@ -258,7 +299,7 @@ class _BlockGrams:
             # A seen n-gram's shorter one was seen too: its count and its context's
             # total give its probability, and take less room.  Buckets know those of words.
             shorter = (self.lower_n[at[n[at] > 0]], self.lower_total[at[starts]]) if self.length > 2 else (np.empty(0, np.int64),) * 2
-            rows.append((bucket, block["at"], *map(_packed, (self.context[at[starts]], sizes, self.after[at], n[at], *shorter)), spread.tolist()))
+            rows.append((bucket, block["at"], _packed_rising(self.context[at[starts]]), *map(_packed, (sizes, self.after[at], n[at], *shorter)), spread.tolist(), None))
         return pd.DataFrame(rows, columns=_ASK_COLUMNS)
 
     def learn(self, factor: np.ndarray) -> None:
@@ -271,23 +312,38 @@ class _BlockGrams:
         freed = np.arange(1, DISCOUNTED + 1) * (1 - factor[1:])
         number, p = np.full(len(self.total), -1, np.int64), self.lower.copy()
         count, self.below = np.zeros((2, len(self.total)), np.int64)
-        for bucket, at in self.parts():
-            row = by_bucket.loc[bucket]
-            starts = _run_starts(self.context[at])
-            types, seen = _unpacked(row["types"], np.int64).reshape(-1, DISCOUNTED).astype(float), _unpacked(row["seen"], np.float64).copy()
+        alone = np.zeros(len(self.total), bool)
+
+        def fill(at, starts, n, types, seen) -> None:
             total = self.total[at[starts]].astype(float)
-            for run in np.flatnonzero(total >= self.spread_from):
-                *types[run], seen[run] = sums[np.searchsorted(spread, self.context[at[starts[run]]])]
             kept = total - types @ freed
             below = _denominator(total, kept)
             weight = (below - kept) / below / np.maximum(1 - seen, 1e-300)
             run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(at))))
+            count[at], self.below[at] = n, below[run]
+            p[at] = np.where(n > 0, _discounted(n, factor) / below[run], self.lower[at] * weight[run])
+
+        for bucket, at in self.parts():
+            row = by_bucket.loc[bucket]
+            starts = _run_starts(self.context[at])
+            types, seen = _unpacked(row["types"], np.int64).reshape(DISCOUNTED, -1).T.astype(float), _unpacked(row["seen"], np.float64).copy()
+            for run in np.flatnonzero(self.total[at[starts]] >= self.spread_from):
+                *types[run], seen[run] = sums[np.searchsorted(spread, self.context[at[starts[run]]])]
             n = _unpacked(row["n"], np.int64)
-            count[at], self.below[at], known = n, below[run], n > 0
+            fill(at, starts, n, types, seen)
             if row["number"] is not None:
-                number[at[known]] = (bucket << 32) + _unpacked(row["number"], np.int64)
-            p[at] = np.where(known, _discounted(n, factor) / below[run], self.lower[at] * weight[run])
+                known = at[n > 0]
+                alone[known] = _unpacked(row["alone"], bool)
+                number[known[~alone[known]]] = (bucket << 32) + _unpacked_rising(row["number"])
+        if len(self.own):
+            n, starts = self.counted()[self.own], _run_starts(self.own_context)
+            run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(n))))
+            fill(self.own, starts, n, *_after_contexts(run, n, self.lower[self.own], len(starts)))
+            alone[self.own] = True
+        self.alone = alone
         self.number, self.n, self.p = number, count, p
+        # Longer n-grams need none of these, and they take much memory.
+        del self.context, self.total, self.after, self.lower, self.lower_n, self.lower_total, self.asked, self.own, self.own_context
 
 
 def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray, ...], last: bool) -> pd.DataFrame:
@@ -295,11 +351,16 @@ def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray
 
     An answer holds the n-grams' counts, and for each context how many words follow
     it once, twice and so on, and the probability that those seen after it have in
-    the shorter context.  N-grams that will be contexts (not the ``last``) get numbers.
+    the shorter context.  N-grams that will be contexts (not the ``last``) get numbers
+    if several blocks hold them.
     """
-    length = len(factors) + 2
+    length, bucket = len(factors) + 2, asks["bucket"].iloc[0]
+    times = np.sum([np.zeros(DISCOUNTED + 1), *asks["own"].dropna()], axis=0)
+    asks = asks[asks["own"].isna()]
+    if asks.empty:
+        return _answers([{"length": length, "bucket": bucket, "context": _ALL, "sums": times}])
     column = lambda name: [_unpacked(x, np.int64) for x in asks[name]]
-    contexts, sizes, afters = column("contexts"), column("sizes"), column("after")
+    contexts, sizes, afters = [_unpacked_rising(x) for x in asks["contexts"]], column("sizes"), column("after")
     after, n = np.concatenate(afters), np.concatenate(column("n"))
     place, run = _distinct(np.concatenate(contexts))
     known = np.concatenate(contexts)[place]
@@ -314,22 +375,24 @@ def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray
         shorter = np.repeat(np.concatenate(column("lower_total")), np.concatenate(sizes))[n > 0]
         lower[gram[n > 0]] = _discounted(np.concatenate(column("lower_n")), factors[-1]) / shorter
     before = before[place]
-    types = np.stack([np.bincount(before[total == r], minlength=len(known)) for r in range(1, DISCOUNTED + 1)], axis=1)
-    seen = np.bincount(before, np.where(total > 0, lower, 0.0))
+    types, seen = _after_contexts(before, total, lower, len(known))
+    alone = np.bincount(gram) == 1
     rows, cut = [], lambda values, parts: np.split(values, np.cumsum([len(p) for p in parts])[:-1])
     for block, mine, run, size, spread in zip(asks["block"], cut(gram, afters), cut(run, contexts), sizes, asks["spread"], strict=True):
         n = total[mine]
         # Only n-grams that back off need the probability of those seen.
         backs_off = np.minimum.reduceat(n, np.cumsum(size) - size) == 0
-        row = {"n": n, "types": types[run].ravel(), "seen": np.where(backs_off, seen[run], 0.0)}
+        row = {"n": n, "types": types[run].T.ravel(), "seen": np.where(backs_off, seen[run], 0.0)}
         if not last:
-            row["number"] = mine[n > 0]
+            row["alone"] = alone[mine[n > 0]]
         rows.append({"block": block, "spread": spread} | {name: _packed(values) for name, values in row.items()})
+        if not last:
+            rows[-1]["number"] = _packed_rising(mine[(n > 0) & ~alone[mine]])
     for context in sorted({c for spread in asks["spread"] for c in spread}):
         run = np.searchsorted(known, context)
         rows.append({"context": context, "sums": [*types[run].astype(float), seen[run]]})
-    rows.append({"context": _ALL, "sums": [float((total == r).sum()) for r in range(1, DISCOUNTED + 2)]})
-    return _answers([row | {"length": length, "bucket": asks["bucket"].iloc[0]} for row in rows])
+    rows.append({"context": _ALL, "sums": times + _times(total)})
+    return _answers([row | {"length": length, "bucket": bucket} for row in rows])
 
 
 def _number_words(found: pd.DataFrame) -> pd.DataFrame:
