@@ -342,8 +342,6 @@ class _BlockGrams:
             alone[self.own] = True
         self.alone = alone
         self.number, self.n, self.p = number, count, p
-        # Longer n-grams need none of these, and they take much memory.
-        del self.context, self.total, self.after, self.lower, self.lower_n, self.lower_total, self.asked, self.own, self.own_context
 
 
 def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray, ...], last: bool) -> pd.DataFrame:
