@@ -26,6 +26,7 @@ Steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,8 @@ DISCOUNTED = 5
 #: Bytes of text per block and n-grams per bucket: what one task holds.
 BLOCK_BYTES = 16 << 20
 BUCKET_GRAMS = 2_000_000
+#: N-grams whose probabilities a block works out at once.
+OWN_GRAMS = 1 << 17
 _CODEC = "zstd"
 
 
@@ -62,7 +65,7 @@ def _unpacked(data: bytes, dtype) -> np.ndarray:
 
 def _packed_rising(values: np.ndarray) -> bytes:
     """Compressed steps between numbers: short where most are small."""
-    return _packed(np.diff(values, prepend=0))
+    return _packed(np.diff(values.astype(np.int64, copy=False), prepend=0))
 
 
 def _unpacked_rising(data: bytes) -> np.ndarray:
@@ -96,37 +99,37 @@ def _denominator(total, kept):
     return np.where(total - kept > 1e-9 * total, total, total + 1.0)
 
 
-def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Token codes, the end of each text in them, and the words of the codes.
+def _tokenise(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """How many tokens each text has, and the tokens of all.
 
     ASCII letters are lowered and ASCII white space parts words.  The empty
     string, which no text can hold as a word, marks the end of each text.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    # A copy, as Arrow splits slices of larger arrays in wrong places.
+    texts = pc.fill_null(texts, "").take(pa.array(np.arange(len(texts)))).cast(pa.large_string())
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     flat = lists.flatten()
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     ends = np.concatenate([[0], np.cumsum(real)])[lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()]
     coded = pa.concat_arrays([pa.array([""], flat.type), flat.filter(pa.array(real))]).dictionary_encode()
     codes = np.insert(coded.indices.to_numpy()[1:], ends, 0)
-    return codes.astype(np.int32), ends + np.arange(1, len(ends) + 1), coded.dictionary
+    return np.diff(ends, prepend=0) + 1, pa.DictionaryArray.from_arrays(pa.array(codes, pa.int32()), coded.dictionary)
 
 
 def _pack_blocks(id_type: pa.DataType):
-    def flush(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches).combine_chunks()
-        column = lambda name: pa.concat_arrays(table[name].chunks)
-        codes, ends, words = _tokenise(column("text"))
-        train = column("train").to_numpy(zero_copy_only=False).astype(bool)
-        lengths = np.diff(np.concatenate([[0], ends]))
+    def flush(parts: list[tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]]) -> pa.RecordBatch:
+        ids, train, lengths, tokens = zip(*parts)
+        train, lengths = np.concatenate(train), np.concatenate(lengths)
+        tokens = pa.chunked_array(tokens).unify_dictionaries()
+        words, codes = tokens.chunk(0).dictionary, np.concatenate([part.indices for part in tokens.chunks])
         counts = np.bincount(codes[np.repeat(train, lengths)], minlength=len(words))
         one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
         return pa.record_batch(
             {
                 "block": pa.array([int.from_bytes(np.random.default_rng().bytes(7), "little")], pa.int64()),
-                "ids": one(column("id").cast(id_type)),
+                "ids": one(pa.concat_arrays(ids).cast(id_type)),
                 "train": one(pa.array(train)),
-                "lengths": one(pa.array(lengths.astype(np.int64))),
+                "lengths": one(pa.array(lengths)),
                 "codes": pa.array([_packed(codes)], pa.binary()),
                 "words": one(words.cast(pa.string())),
                 "counts": one(pa.array(counts.astype(np.int64))),
@@ -137,7 +140,7 @@ def _pack_blocks(id_type: pa.DataType):
         held, size = [], 0
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                held.append(part)
+                held.append((part["id"], part["train"].to_numpy(zero_copy_only=False).astype(bool), *_tokenise(part["text"])))
                 size += part.nbytes
                 if size >= BLOCK_BYTES:
                     yield flush(held)
@@ -223,15 +226,22 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct key, in order, and which of them every key is."""
     order = np.argsort(keys)
-    starts = _run_starts(keys[order])
-    which = np.empty(len(keys), np.int64)
-    which[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+    keys = keys[order]
+    starts = _run_starts(keys)
+    del keys
+    which = np.empty(len(order), np.int32)
+    which[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(order)))
     return order[starts], which
 
 
 class _BlockGrams:
     """The distinct n-grams of a block: words at first, then one word longer
-    with each call of ``lengthen``, whose probabilities ``learn`` fills in."""
+    with each call of ``lengthen``, whose probabilities ``learn`` fills in.
+
+    A block has millions of n-grams, so each keeps only the places of its context, of
+    the n-gram without its first word and of its last word.  ``number``, ``n``,
+    ``below`` and ``alone`` are those of the contexts until ``learn`` replaces them.
+    """
 
     def __init__(self, block: pd.Series, answers: pd.DataFrame, counts: _Counts, buckets: int, bucket_grams: int):
         self.answers, self.buckets, self.spread_from = answers, buckets, max(1, bucket_grams // 4)
@@ -254,38 +264,46 @@ class _BlockGrams:
     def lengthen(self) -> None:
         """The end of a text precedes the next one's first word, so it stands for
         the start; contexts of more than one word don't reach across it."""
-        before = np.concatenate([[self.end], self.where[:-1]]).astype(np.int64)
+        before = np.concatenate([[self.end], self.where[:-1]], dtype=np.int32)
         if self.length > 1:
             before[np.concatenate([[True], self.codes[:-1] == self.end])] = -1
-        place, where = _distinct((before + 1) * len(self.words) + self.codes)
-        context, shorter = before[place], self.where[place]
-        self.lower, self.lower_n, self.lower_total = self.p[shorter], self.n[shorter], self.below[shorter]
-        self.total = np.where(context >= 0, self.n[context], 0)
-        self.context = np.where(self.total > 0, self.number[context], -1)
-        self.after = self.words[self.codes[place]]
+        place, where = _distinct((before + 1) * np.int64(len(self.words)) + self.codes)
+        self.context, self.shorter, self.last = before[place], self.where[place], self.codes[place]
+        del before, place
         self.where, self.length = where, self.length + 1
+        # The probability in the shorter context, until the one in this context is learnt.
+        self.p = self.p[self.shorter]
+        seen, alone = (self.context >= 0) & (self.n > 0)[self.context], self.alone[self.context]
         # What follows a context that no other block holds is counted here.
-        self.own = np.flatnonzero((self.total > 0) & self.alone[context])
-        self.asked = np.flatnonzero((self.total > 0) & ~self.alone[context])
-        self.own_context = context[self.own]
+        self.own = np.flatnonzero(seen & alone).astype(np.int32)
+        self.asked = np.flatnonzero(seen & ~alone).astype(np.int32)
 
     def counted(self) -> np.ndarray:
         """How often each n-gram occurs in the block's training texts."""
-        return np.bincount(self.where[self.trained], minlength=len(self.total))
+        return np.bincount(self.where[self.trained], minlength=len(self.context))
 
     def parts(self) -> list[tuple[int, np.ndarray]]:
         """Buckets and the places of their n-grams.  Those in contexts never seen
         have none: their probability is that in the shorter context."""
-        asked = self.asked
-        pieces = (self.total[asked] // self.spread_from + 1).astype(np.uint64)
-        piece = mix(self.after[asked].astype(np.uint64)) % pieces
         # Longer contexts stay in the bucket that numbered them, where their numbers are close.
-        context = self.context[asked].astype(np.uint64)
-        home = mix(context) if self.length == 2 else context >> np.uint64(32)
-        bucket = ((home % np.uint64(self.buckets) + piece) % np.uint64(self.buckets)).astype(np.int64)
+        number = self.number.astype(np.uint64)
+        home = (mix(number) if self.length == 2 else number >> np.uint64(32)) % np.uint64(self.buckets)
+        context = self.context[self.asked]
+        bucket = home.astype(np.int32)[context]
+        spread = np.flatnonzero((self.n >= self.spread_from)[context])
+        pieces = (self.n[context[spread]] // self.spread_from + 1).astype(np.uint64)
+        piece = mix(self.words[self.last[self.asked[spread]]].astype(np.uint64)) % pieces
+        bucket[spread] = (bucket[spread] + piece.astype(np.int64)) % self.buckets
         # Numbers of two bytes are sorted in one pass.
         order = np.argsort(bucket.astype(np.uint16) if self.buckets <= 1 << 16 else bucket, kind="stable")
-        return [(int(bucket[p[0]]), asked[p]) for p in np.split(order, _run_starts(bucket[order])[1:]) if len(p)]
+        bucket, at = bucket[order], self.asked[order]
+        return [(int(bucket[start]), at[start:end]) for start, end in pairwise([*_run_starts(bucket), len(at)])]
+
+    def own_parts(self) -> Iterator[np.ndarray]:
+        """Places of the n-grams that are counted here, some whole contexts at a time."""
+        starts = np.append(_run_starts(self.context[self.own]), len(self.own))
+        cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, len(self.own) + OWN_GRAMS, OWN_GRAMS).clip(max=len(self.own)))])
+        return (self.own[start:end] for start, end in pairwise(cuts))
 
     def asks(self, block: pd.Series) -> pd.DataFrame:
         """What to ask each bucket, with the counts in the block's training texts."""
@@ -294,54 +312,61 @@ class _BlockGrams:
         rows = [(block["at"] % self.buckets, block["at"], *nothing, _times(n[self.own]).tolist())] if len(self.own) else []
         for bucket, at in self.parts():
             starts = _run_starts(self.context[at])
-            spread = self.context[at[starts]][self.total[at[starts]] >= self.spread_from]
-            sizes = np.diff(np.append(starts, len(at)))
+            context = self.context[at[starts]]
+            spread = self.number[context[self.n[context] >= self.spread_from]]
+            sizes = np.diff(starts, append=len(at))
             # A seen n-gram's shorter one was seen too: its count and its context's
             # total give its probability, and take less room.  Buckets know those of words.
-            shorter = (self.lower_n[at[n[at] > 0]], self.lower_total[at[starts]]) if self.length > 2 else (np.empty(0, np.int64),) * 2
-            rows.append((bucket, block["at"], _packed_rising(self.context[at[starts]]), *map(_packed, (sizes, self.after[at], n[at], *shorter)), spread.tolist(), None))
+            shorter = (self.n[self.shorter[at[n[at] > 0]]], self.below[self.shorter[at[starts]]]) if self.length > 2 else (np.empty(0, np.int64),) * 2
+            after = self.words[self.last[at]]
+            rows.append((bucket, block["at"], _packed_rising(self.number[context]), *map(_packed, (sizes, after, n[at], *shorter)), spread.tolist(), None))
         return pd.DataFrame(rows, columns=_ASK_COLUMNS)
 
-    def learn(self, factor: np.ndarray) -> None:
-        """Numbers, counts and probabilities of the n-grams, from the answers."""
+    def learn(self, factor: np.ndarray, last: bool) -> None:
+        """Probabilities of the n-grams, from the answers, and unless they are the
+        ``last`` to be learnt, what is known of them as contexts."""
         answers = self.answers[self.answers["length"] == self.length]
         told = answers[answers["context"].notna()].sort_values("context")
         spread = told["context"].to_numpy(np.int64)
         sums = np.stack(told["sums"].to_numpy()).astype(float) if len(told) else np.empty((0, DISCOUNTED + 1))
         by_bucket = answers[answers["context"].isna()].set_index("bucket")
         freed = np.arange(1, DISCOUNTED + 1) * (1 - factor[1:])
-        number, p = np.full(len(self.total), -1, np.int64), self.lower.copy()
-        count, self.below = np.zeros((2, len(self.total)), np.int64)
-        alone = np.zeros(len(self.total), bool)
+        size = 0 if last else len(self.context)
+        number, alone = np.full(size, -1, np.int64), np.zeros(size, bool)
+        count, totals = np.zeros((2, size), np.int64)
 
         def fill(at, starts, n, types, seen) -> None:
-            total = self.total[at[starts]].astype(float)
+            total = self.n[self.context[at[starts]]].astype(float)
             kept = total - types @ freed
             below = _denominator(total, kept)
             weight = (below - kept) / below / np.maximum(1 - seen, 1e-300)
-            run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(at))))
-            count[at], self.below[at] = n, below[run]
-            p[at] = np.where(n > 0, _discounted(n, factor) / below[run], self.lower[at] * weight[run])
+            run = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(at)))
+            self.p[at] = np.where(n > 0, _discounted(n, factor) / below[run], self.p[at] * weight[run])
+            if not last:
+                count[at], totals[at] = n, below[run]
 
         for bucket, at in self.parts():
             row = by_bucket.loc[bucket]
             starts = _run_starts(self.context[at])
+            context = self.context[at[starts]]
             types, seen = _unpacked(row["types"], np.int64).reshape(DISCOUNTED, -1).T.astype(float), _unpacked(row["seen"], np.float64).copy()
-            for run in np.flatnonzero(self.total[at[starts]] >= self.spread_from):
-                *types[run], seen[run] = sums[np.searchsorted(spread, self.context[at[starts[run]]])]
+            for run in np.flatnonzero(self.n[context] >= self.spread_from):
+                *types[run], seen[run] = sums[np.searchsorted(spread, self.number[context[run]])]
             n = _unpacked(row["n"], np.int64)
             fill(at, starts, n, types, seen)
-            if row["number"] is not None:
+            if not last:
                 known = at[n > 0]
                 alone[known] = _unpacked(row["alone"], bool)
                 number[known[~alone[known]]] = (bucket << 32) + _unpacked_rising(row["number"])
         if len(self.own):
-            n, starts = self.counted()[self.own], _run_starts(self.own_context)
-            run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(n))))
-            fill(self.own, starts, n, *_after_contexts(run, n, self.lower[self.own], len(starts)))
-            alone[self.own] = True
-        self.alone = alone
-        self.number, self.n, self.p = number, count, p
+            counted = self.counted()
+            for at in self.own_parts():
+                n, starts = counted[at], _run_starts(self.context[at])
+                run = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(at)))
+                fill(at, starts, n, *_after_contexts(run, n, self.p[at], len(starts)))
+            if not last:
+                alone[self.own] = True
+        self.number, self.n, self.below, self.alone = number, count, totals, alone
 
 
 def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray, ...], last: bool) -> pd.DataFrame:
@@ -364,7 +389,7 @@ def _count_bucket(asks: pd.DataFrame, counts: _Counts, factors: tuple[np.ndarray
     known = np.concatenate(contexts)[place]
     words, word = _distinct(after)
     before = np.repeat(run, np.concatenate(sizes))
-    place, gram = _distinct(before * len(words) + word)
+    place, gram = _distinct(before * np.int64(len(words)) + word)
     total = np.bincount(gram, n).astype(np.int64)
     if length == 2:
         lower = counts.probability(after[place])
@@ -445,9 +470,9 @@ def katz_scores(
 
     def known_grams(answers: pd.DataFrame, block: pd.Series, factors: tuple) -> _BlockGrams:
         grams = _BlockGrams(block, answers, shared.value, buckets, bucket_grams)
-        for factor in factors:
+        for length, factor in enumerate(factors, 2):
             grams.lengthen()
-            grams.learn(factor)
+            grams.learn(factor, last=length == order)
         return grams
 
     def asker(factors: tuple):
@@ -475,20 +500,19 @@ def katz_scores(
     def add_up(answers: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         counts, block = shared.value, block.iloc[0]
         grams = known_grams(answers, block, factors)
-        logs = np.log10(grams.p)
         lengths = np.asarray(block["lengths"])
         starts = np.cumsum(lengths) - lengths
-        count = counts.of(grams.words)[grams.codes]
+        count = counts.of(grams.words)
         base = np.log10((count + 1) / (counts.total + 1.0 * (counts.words + 1)))
         return pd.DataFrame(
             {
                 "id": pd.Series(list(block["ids"]), dtype=object),
                 "held_out": ~np.asarray(block["train"], bool),
                 "n_tokens": lengths,
-                "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+                "n_known": np.add.reduceat((count > 0)[grams.codes], starts, dtype=np.int64),
                 "train_tokens": counts.total,
-                "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(logs[grams.where], starts),
+                "base_score": np.add.reduceat(base[grams.codes], starts),
+                "score": np.add.reduceat(np.log10(grams.p)[grams.where], starts),
             }
         )
 
